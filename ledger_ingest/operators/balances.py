@@ -9,6 +9,7 @@ therefore computed in two passes over range-partitioned data:
    over several partitions, and sorted within each partition.
 2. Each partition computes running sums of its own rows (a vectorised pandas
    cumulative sum over Arrow batches).
+   The result is checkpointed, so every later read sees the same partitions.
 3. The per-(partition, account) totals, a small aggregate, give each partition
    the amount carried in from earlier partitions of the same account.  Only the
    first account of a partition can carry anything in, so the carry table has at
@@ -29,6 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import sum_or_zero
 from ..schema import MONEY, MONEY_SUM
+from ..tables import checkpointed
 
 _NULL_KEY = "\u0000null-key"
 
@@ -99,9 +101,11 @@ def running_total(
     ranged = ranged.withColumn("_part", F.spark_partition_id())
 
     out_schema = StructType(ranged.schema.fields + [StructField("_local", LongType(), True)])
-    local = ranged.mapInPandas(_local_prefix_sums(key), out_schema)
+    # Materialised once, so the totals below and the rows they are added to come
+    # from the same partitioning.
+    local = checkpointed(ranged.mapInPandas(_local_prefix_sums(key), out_schema))
 
-    totals = ranged.groupBy("_part", key).agg(sum_or_zero(F.col("_v")).alias("_total"))
+    totals = local.groupBy("_part", key).agg(sum_or_zero(F.col("_v")).alias("_total"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         totals.withColumn("_carry", F.sum("_total").over(before))

@@ -66,3 +66,19 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame reliably in the shared checkpoint folder.
+
+    Used where a plan reads the same intermediate result twice and both reads
+    must see identical rows in identical partitions (a range shuffle samples its
+    bounds afresh each time it is planned).  The checkpoint survives executor
+    loss and cuts the lineage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
