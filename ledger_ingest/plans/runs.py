@@ -240,3 +240,99 @@ def compare_tables(original: DataFrame, copy: DataFrame, key: str, columns) -> D
     return joined.select(F.coalesce(F.col(f"a_{key}"), F.col(f"b_{key}")).alias(key), problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
+
+
+# --- synthetic test data ----------------------------------------------------------
+
+GENERATOR_SEED = 42
+
+
+def generate_accounts(spark: SparkSession, folder: str, n: int = 100_000, seed: int = GENERATOR_SEED) -> DataFrame:
+    """`n` synthetic accounts over the delivered branch lookup."""
+    from ..operators.generate import generate_accounts as gen
+
+    return gen(spark, Inputs(spark, folder).branch_codes, n, seed, RUN_CLOCK)
+
+
+def generate_transactions(spark: SparkSession, folder: str, months: int = 6, seed: int = GENERATOR_SEED) -> DataFrame:
+    """A synthetic history for every account of the delivered master."""
+    from ..operators.generate import generate_transactions as gen
+
+    inp = Inputs(spark, folder)
+    return gen(inp.acct_master, inp.merchant_profiles, months, seed, RUN_CLOCK)
+
+
+def generate_test_data(
+    spark: SparkSession,
+    folder: str,
+    n_accounts: int = 500,
+    months: int = 6,
+    seed: int = GENERATOR_SEED,
+) -> DataFrame:
+    """Generate accounts and transactions, write them as the two headed CSV
+    input files (transactions sorted by date) and return the summary row."""
+    from ..operators.generate import generate_accounts as gen_accounts
+    from ..operators.generate import generate_transactions as gen_txns
+    from ..operators.generate import summary
+
+    inp = Inputs(spark, folder)
+    out = new_run_folder(spark, "generated")
+    accounts = gen_accounts(spark, inp.branch_codes, n_accounts, seed, RUN_CLOCK)
+    txns = gen_txns(accounts, inp.merchant_profiles, months, seed, RUN_CLOCK)
+    csv_export(accounts, f"{out}/accounts", ["account_id"])
+    csv_export(txns, f"{out}/transactions", ["transaction_date", "transaction_id"])
+    return summary(spark.read.options(header="true").csv(f"{out}/accounts"),
+                   spark.read.options(header="true", multiLine="true", escape='"').csv(f"{out}/transactions"))
+
+
+# --- relational target ------------------------------------------------------------
+
+
+def _embedded_database_url(label: str) -> str:
+    """A private in-memory database inside this Spark application (embedded
+    Derby); a deployment passes the URL of its own database instead."""
+    import uuid
+
+    return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:10]};create=true"
+
+
+def _seed_ledger_table(spark: SparkSession, folder: str, url: str, table: str) -> None:
+    from ..sources.jdbc import ACCOUNT_PAGE, jdbc_write
+
+    ledger = Inputs(spark, folder).txn_ledger.select(*TRANSACTIONS.names)
+    jdbc_write(ledger, url, table, ACCOUNT_PAGE, mode="overwrite")
+
+
+def read_mark_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """The mark of a relational ledger table, computed by the database."""
+    from ..sources.jdbc import read_mark
+
+    url = url or _embedded_database_url("mark")
+    _seed_ledger_table(spark, folder, url, "TXN_LEDGER")
+    return read_mark(spark, url, "TXN_LEDGER")
+
+
+def write_transactions_jdbc(
+    spark: SparkSession, folder: str, url: str | None = None, as_of: str = RUN_CLOCK
+) -> DataFrame:
+    """Append today's new transactions to a relational ledger table in pages of
+    500 rows, with the mark read from the database; returns the table afterwards."""
+    from ..sources.jdbc import TRANSACTION_PAGE, append_new_rows, jdbc_table, read_mark
+
+    url = url or _embedded_database_url("ledger")
+    table = "TXN_LEDGER"
+    _seed_ledger_table(spark, folder, url, table)
+    mark = read_mark(spark, url, table).first()["mark"]
+    target = jdbc_table(spark, url, table).select("transaction_id")
+    rows = loads.rows_to_append(Inputs(spark, folder).txn_feed, target, TRANSACTIONS, as_of, mark)
+    append_new_rows(spark, rows, url, table, "transaction_id", TRANSACTION_PAGE)
+    out = jdbc_table(spark, url, table)
+    return out.select(
+        "transaction_id",
+        "account_id",
+        F.col("transaction_date").cast("timestamp_ntz").alias("transaction_date"),
+        F.col("amount").cast("decimal(12,2)").alias("amount"),
+        "transaction_type",
+        "status",
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    )
