@@ -51,12 +51,16 @@ def duplicate_count(key: str) -> Column:
     return F.count(F.lit(1)) - F.count_distinct(F.struct(F.col(key)))
 
 
-def defect_aggregates(as_of: object, key: str = "transaction_id") -> list[Column]:
-    """The batch profile as named aggregate columns (see PROFILE_COLUMNS)."""
+def defect_aggregates(as_of: object, key: str = "transaction_id", duplicates: bool = True) -> list[Column]:
+    """The batch profile as named aggregate columns (see PROFILE_COLUMNS).
+
+    Without `duplicates` the distinct count is left out, for callers that track
+    distinct ids themselves (across stream micro-batches)."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [count_where(F.col(c).isNull()).alias(short) for c, short in NULL_CHECKED]
+    if duplicates:
+        aggs.append(duplicate_count(key).alias("duplicate_ids"))
     aggs += [
-        duplicate_count(key).alias("duplicate_ids"),
         count_where(F.col("amount") < 0).alias("negative"),
         count_where(invalid_type(F.col("transaction_type"))).alias("invalid_types"),
         count_where(F.col("transaction_date") > ts_literal(as_of)).alias("future"),

@@ -336,3 +336,35 @@ def write_transactions_jdbc(
         "status",
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
     )
+
+
+# --- streams ----------------------------------------------------------------------
+
+
+def stream_quality_totals(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Read the transaction batch as a stream and keep its quality totals,
+    exact duplicate ids included, across micro-batches."""
+    from ..streaming.feed import parquet_stream, run_quality_stream
+
+    root = new_run_folder(spark, "stream-quality")
+    store = TableStore(spark, root)
+    stream = parquet_stream(spark, Inputs(spark, folder).path("txn_feed"))
+    return run_quality_stream(stream, store, f"{root}/checkpoint", as_of)
+
+
+def stream_append_idempotent(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Stream the transaction batch into the ledger, then replay the whole
+    stream from scratch; returns the rows appended (the replay adds none)."""
+    from ..streaming.feed import appended_since, parquet_stream, run_append_stream
+
+    inp, store = open_run(spark, folder, "stream-append")
+    start = store.version("txn_ledger")
+    path = inp.path("txn_feed")
+    run_append_stream(parquet_stream(spark, path), store, f"{store.root}/checkpoint", as_of)
+    after_first = store.version("txn_ledger")
+    run_append_stream(parquet_stream(spark, path), store, f"{store.root}/checkpoint-replay", as_of)
+    if store.version("txn_ledger") != after_first:
+        raise RuntimeError("a replayed stream appended rows")
+    return appended_since(store, "txn_ledger", start).select(
+        "transaction_id", "account_id", "transaction_date", "amount", "transaction_type", "status", "loaded_at"
+    )

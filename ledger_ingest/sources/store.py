@@ -127,6 +127,11 @@ class TableStore:
         """Publish a complete new snapshot of a table in place of the old one."""
         return self.publish(table, self.stage(table, df), REPLACE)
 
+    def ensure(self, table: str, schema: StructType) -> None:
+        """Publish an empty table with this schema unless the table exists."""
+        if not self.exists(table):
+            self.replace(table, self.spark.createDataFrame([], schema))
+
     def read_version_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
