@@ -101,6 +101,7 @@ def absent_from_target(
     target_keys: DataFrame,
     key: str,
     max_broadcast_rows: int = BROADCAST_ROWS,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Rows of a batch (one row per key) whose key the target does not hold.
 
@@ -110,7 +111,8 @@ def absent_from_target(
     uses a shuffle anti join, which is balanced because keys are unique on both
     sides.
     """
-    if batch.count() <= max_broadcast_rows:
+    n = batch.count() if batch_rows is None else batch_rows
+    if n <= max_broadcast_rows:
         hits = target_keys.select(key).join(F.broadcast(batch.select(key)), key, "left_semi")
         return batch.join(F.broadcast(hits), key, "left_anti")
     return batch.join(target_keys.select(key), key, "left_anti")

@@ -21,6 +21,7 @@ from ..functions.columns import ts_literal
 from ..operators import audit, loads, quality
 from ..schema import ACCOUNTS, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import require_inputs
+from ..operators.joins import absent_from_target
 from ..sources.store import TableStore
 
 LEDGER = "txn_ledger"
@@ -88,27 +89,46 @@ def load_transactions(
     """
     target = store.read(table)
     mark = loads.mark_value(target) if use_mark else None
-    considered = batch if mark is None else loads.filter_after_mark(batch, mark)
-    if considered.where(loads.too_long(spec)).limit(1).count() > 0:
-        raise LoadError(f"a value in the batch is longer than its declared length in {table}")
-
-    counts_mark = mark if mark is not None else "0001-01-01 00:00:00"
-    counts = loads.load_breakdown(batch, target, spec, counts_mark).first()
+    key = spec.key
+    # Without a mark (a backfill) every row is considered; an undated row is then
+    # rejected for its missing date rather than skipped.
+    after = F.lit(True) if mark is None else F.coalesce(loads.after_mark("transaction_date", mark), F.lit(False))
+    complete = loads.all_present(spec.required)
+    stats = batch.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(~after, 1)).alias("skipped"),
+        F.count(F.when(after & ~complete, 1)).alias("rejected"),
+        F.count(F.when(after & loads.too_long(spec), 1)).alias("too_long"),
+    ).first()
+    if stats["too_long"]:
+        raise LoadError(f"{stats['too_long']} rows hold a value longer than its declared length in {table}")
+
+    candidates = batch.where(after & complete)
+    firsts = loads.first_per_key(candidates, key, loads.FILE_ORDER, count_as="_n").persist()
+    first_stats = firsts.agg(F.count(F.lit(1)).alias("firsts"), F.sum("_n").alias("candidates")).first()
+    n_firsts = first_stats["firsts"]
+    n_candidates = first_stats["candidates"] or 0
+    new = absent_from_target(firsts.drop("_n"), target, key, batch_rows=n_firsts)
+    rows = new.select(*spec.file_names).withColumn("loaded_at", ts_literal(as_of)).persist()
+    new_stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("latest")).first()
+    inserted = new_stats["n"]
+    marks = [m for m in (mark, new_stats["latest"]) if m is not None]
     result = TransactionLoad(
-        rows_read=counts["rows_read"],
-        skipped=counts["skipped"],
-        rejected=counts["rejected"],
-        batch_conflicts=counts["batch_conflicts"],
-        target_conflicts=counts["target_conflicts"],
-        inserted=counts["inserted"],
+        rows_read=stats["rows_read"],
+        skipped=stats["skipped"],
+        rejected=stats["rejected"],
+        batch_conflicts=n_candidates - n_firsts,
+        target_conflicts=n_firsts - inserted,
+        inserted=inserted,
         mark=mark,
-        new_mark=counts["new_mark"],
+        new_mark=max(marks) if marks else None,
     )
     if quarantine and result.rejected:
         store.append(QUARANTINE, rejected_with_clock(batch, spec, mark, as_of))
-    if result.inserted > 0:
-        rows = loads.rows_to_append(batch, target, spec, as_of, mark)
+    if inserted > 0:
         result.version_path = store.append(table, rows).path
+    rows.unpersist()
+    firsts.unpersist()
     return result
 
 

@@ -51,12 +51,24 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[Commit] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/commit_log"
 
     def _commits(self) -> list[Commit]:
+        """Commits so far: read from the log once, then kept up to date by this
+        store's own commits (the single writer)."""
+        if self._known is None:
+            self._known = self._read_log()
+        return self._known
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another process committed."""
+        self._known = None
+
+    def _read_log(self) -> list[Commit]:
         try:
             rows = (
                 self.spark.read.schema(LOG_SCHEMA)
@@ -104,7 +116,9 @@ class TableStore:
             [(table, version, action, path, _dt.datetime.now())], LOG_SCHEMA
         )
         entry.coalesce(1).write.parquet(f"{self.log_path}/{table}-v{version:08d}-{uuid.uuid4().hex[:8]}")
-        return Commit(table, version, action, path)
+        commit = Commit(table, version, action, path)
+        self._commits().append(commit)
+        return commit
 
     def register(self, table: str, path: str) -> Commit:
         """Publish an existing folder or file as a new version (replace)."""
