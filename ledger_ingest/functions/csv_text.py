@@ -17,11 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: it starts the line or follows a comma, and is either a
-# quoted run (doubled quotes allowed, closed right before a comma or the end of
-# the line) or plain text up to the next comma.  Possessive quantifiers keep the
-# regex engine from backtracking over long quoted text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+# One field per match.  A field starts at the line start or right after a comma
+# (the comma itself is not consumed, so empty fields are never skipped) and is
+# either a quoted run (doubled quotes allowed, closed right before a comma or the
+# end of the line) or plain text up to the next comma.  Possessive quantifiers
+# keep the regex engine from backtracking over long quoted text.
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 
 # The only timestamp text a file may carry.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"

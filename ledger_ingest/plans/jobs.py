@@ -245,8 +245,7 @@ def daily_ingest(
 def bootstrap_store(spark: SparkSession, root: str, tables: dict[str, str]) -> TableStore:
     """A store whose tables start as the given existing Parquet paths."""
     store = TableStore(spark, root)
-    for name, path in tables.items():
-        store.register(name, path)
+    store.register_many(tables)
     return store
 
 

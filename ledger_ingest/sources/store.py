@@ -120,6 +120,18 @@ class TableStore:
         self._commits().append(commit)
         return commit
 
+    def register_many(self, tables: dict[str, str]) -> list[Commit]:
+        """Publish existing folders or files as new versions of several tables in
+        one log write."""
+        now = _dt.datetime.now()
+        commits = [Commit(t, self.version(t) + 1, REPLACE, p) for t, p in tables.items()]
+        entry = self.spark.createDataFrame(
+            [(c.table_name, c.version, c.action, c.path, now) for c in commits], LOG_SCHEMA
+        )
+        entry.coalesce(1).write.parquet(f"{self.log_path}/registered-{uuid.uuid4().hex[:8]}")
+        self._commits().extend(commits)
+        return commits
+
     def register(self, table: str, path: str) -> Commit:
         """Publish an existing folder or file as a new version (replace)."""
         return self._commit(table, REPLACE, path)
