@@ -21,8 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most lookup rows broadcast to every task.  Lookups are narrow (a key and a few
-# attributes), so this stays well inside executor memory.
+# Most lookup cells (rows x columns) broadcast to every task; a lookup of k
+# columns is broadcast up to BROADCAST_CELLS / k rows, which keeps the hash
+# table a few hundred megabytes at most for the narrow lookups used here.
+BROADCAST_CELLS = 8_000_000
 BROADCAST_ROWS = 2_000_000
 # A key is hot when it holds more than total / (HOT_FACTOR * partitions) rows,
 # so there are at most HOT_FACTOR * partitions hot keys.
@@ -52,9 +54,10 @@ def lookup_join(
     `how` is one of inner, left, left_semi, left_anti; `big` is the left side.
     """
     keys = _keys(on)
-    if lookup.count() <= max_broadcast_rows:
+    bound = min(max_broadcast_rows, BROADCAST_CELLS // max(1, len(lookup.columns)))
+    if lookup.count() <= bound:
         return big.join(F.broadcast(lookup), keys, how)
-    return skew_split_join(big, lookup, keys, how, max_broadcast_rows)
+    return skew_split_join(big, lookup, keys, how, bound)
 
 
 def skew_split_join(

@@ -37,9 +37,11 @@ def resent_conflicts(batch: DataFrame, target: DataFrame, spec: TableSpec) -> Da
     differing columns in table order (nulls equal, text exact)."""
     key = spec.key
     values = [c for c in spec.file_names if c != key]
-    known = present_in_target(batch, target, key)
-    tgt = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in values])
-    joined = lookup_join(known, tgt, key, how="inner")
+    # Only the target rows whose key the batch names take part: the target is
+    # scanned and semi-joined to the batch keys, never shuffled whole.
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    tgt = present_in_target(target, batch_keys, key).select(key, *[F.col(c).alias(f"_t_{c}") for c in values])
+    joined = lookup_join(batch.where(F.col(key).isNotNull()), tgt, key, how="inner")
     changed = names_where([(c, ~F.col(c).eqNullSafe(F.col(f"_t_{c}"))) for c in values])
     return joined.select("file_name", "line_no", key, changed.alias("changed")).where(F.size("changed") > 0)
 
@@ -112,11 +114,10 @@ def future_rows_blocking_mark(
     many whole days ahead they are."""
     appended = rows_to_append(batch, target, spec, as_of, mark)
     clock = ts_literal(as_of)
-    seconds = F.unix_seconds(F.col("transaction_date").cast("timestamp")) - F.unix_seconds(clock.cast("timestamp"))
     return appended.where(F.col("transaction_date") > clock).select(
         "transaction_id",
         "transaction_date",
-        F.floor(seconds / F.lit(86400)).cast("int").alias("days_ahead"),
+        F.timestamp_diff("DAY", clock, F.col("transaction_date")).cast("int").alias("days_ahead"),
     )
 
 
