@@ -52,11 +52,14 @@ def incomplete_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch.where(~all_present(spec.required)).withColumn("missing", missing_columns(spec.required))
 
 
-def violations(spec: TableSpec) -> Column:
+def violations(spec: TableSpec, present: Sequence[str] | None = None) -> Column:
     """Per row: 'COLUMN:null' for missing required values and 'COLUMN:length'
-    for text over its declared length, in table column order."""
+    for text over its declared length, in table column order.  With `present`,
+    only those columns are checked."""
     checks = []
     for name in spec.names:
+        if present is not None and name not in present:
+            continue
         if name in spec.required:
             checks.append((f"{name}:null", F.col(name).isNull()))
         if name in spec.max_lengths:

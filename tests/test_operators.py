@@ -302,3 +302,114 @@ def test_generated_accounts_do_not_depend_on_partitioning(spark):
     codes = {r.bsb for r in branches.collect()}
     assert all(r.bsb in codes for r in a)
     assert all((r.credit_limit is not None) == (r.account_type == "TRANSACTION") for r in a)
+
+
+# --- files: scan, export, round trip ------------------------------------------------
+
+
+def test_conform_defaults_and_constraints(spark):
+    from ledger_ingest.operators.conform import apply_defaults, conform, enforce_constraints, unconvertible
+
+    text = spark.createDataFrame(
+        [
+            ("T1", "A1", "062-001", "0012345678", "2024-12-21 10:00:00", "1.005", "DEBIT", "f.csv", 2),
+            ("T2", "A1", "062-001", "0012345678", "2024-02-30 10:00:00", "abc", "DEBIT", "f.csv", 3),
+            ("T3", None, "062-0011", "0012345678", "2024-12-21 10:00:00", "2", "DEBIT", "f.csv", 4),
+        ],
+        "transaction_id string, account_id string, bsb string, account_number string, transaction_date string, "
+        "amount string, transaction_type string, file_name string, line_no bigint",
+    )
+    assert {r.transaction_id for r in unconvertible(text, TRANSACTIONS).collect()} == {"T2"}
+    typed = apply_defaults(conform(text, TRANSACTIONS), TRANSACTIONS, "2025-01-01 00:00:00")
+    rows = {r.transaction_id: r for r in typed.collect()}
+    assert rows["T1"].amount == Decimal("1.01") and rows["T1"].status == "SETTLED"
+    assert rows["T1"].account_number == "0012345678"
+    assert rows["T1"].loaded_at == TS(2025, 1, 1)
+    assert rows["T2"].transaction_date is None and rows["T2"].amount is None
+    valid, broken = enforce_constraints(typed, TRANSACTIONS)
+    assert {r.transaction_id for r in valid.collect()} == {"T1"}
+    assert {r.transaction_id: r.violations for r in broken.collect()} == {
+        "T2": ["transaction_date:null", "amount:null"],
+        "T3": ["account_id:null", "bsb:length"],
+    }
+
+
+def test_csv_export_reads_back_unchanged(spark, scratch_dir):
+    from ledger_ingest.plans.runs import compare_tables
+    from ledger_ingest.sources.files import csv_export, csv_read_back
+
+    rows = [
+        txn("Q1", description='He said "hi", then left', merchant_name="Café Zoë"),
+        txn("Q2", description="two\r\nlines", account_number="0000000001"),
+        txn("Q3", description=None, amount="-0.50", status=None),
+        txn("Q4", description="", merchant_name=" padded "),
+    ]
+    table = ledger_df(spark, rows)
+    out = os.path.join(scratch_dir, "export")
+    assert csv_export(table, out, ["transaction_date", "transaction_id"])
+    back = csv_read_back(spark, out, TRANSACTIONS.struct)
+    diff = {r.transaction_id: r.problem for r in compare_tables(table, back, "transaction_id", TRANSACTIONS.names).collect()}
+    # An empty text field reads back as missing: the dialect has one empty value.
+    assert diff == {"Q4": "changed"}
+    q4 = back.where("transaction_id = 'Q4'").first()
+    assert q4.description is None and q4.merchant_name == " padded "
+    assert not csv_export(table.limit(0), os.path.join(scratch_dir, "empty"))
+    assert not os.path.exists(os.path.join(scratch_dir, "empty"))
+
+
+def test_csv_scan_refuses_a_reordered_header_and_reads_a_declared_one(spark, scratch_dir):
+    from ledger_ingest.sources.files import csv_scan
+
+    good = os.path.join(scratch_dir, "good")
+    os.makedirs(good)
+    header = ",".join(TRANSACTIONS.file_names)
+    line = 'T1,A1,062-001,0012345678,2024-12-21 10:00:00,12.5,DEBIT,"Shop, Inc",Retail,NSW,"say ""hi""",1.00,EFTPOS,'
+    with open(os.path.join(good, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(header + "\r\n" + line + "\r\n")
+    row = csv_scan(spark, good, TRANSACTIONS).first()
+    assert row.merchant_name == "Shop, Inc" and row.description == 'say "hi"'
+    assert row.account_number == "0012345678" and row.status is None and row.amount == Decimal("12.50")
+
+    bad = os.path.join(scratch_dir, "bad")
+    os.makedirs(bad)
+    names = TRANSACTIONS.file_names
+    with open(os.path.join(bad, "b.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join([names[1], names[0]] + names[2:]) + "\r\n" + line + "\r\n")
+    with pytest.raises(Exception):
+        csv_scan(spark, bad, TRANSACTIONS).collect()
+
+
+def test_generated_transactions_keep_the_generator_laws(spark):
+    from ledger_ingest.operators.generate import generate_transactions
+
+    folder = data_dir("sf0.001")
+    branches = spark.read.parquet(os.path.join(folder, "branch_codes.parquet"))
+    profiles = spark.read.parquet(os.path.join(folder, "merchant_profiles.parquet"))
+    accounts = generate_accounts(spark, branches, 600, 11, "2025-01-01 00:00:00")
+    txns = generate_transactions(accounts, profiles, 6, 11, "2025-01-01 00:00:00").persist()
+    n = txns.count()
+    assert 600 * 77 <= n <= 600 * 309
+    assert txns.select("transaction_id").distinct().count() == n
+    stats = txns.agg(
+        F.min("amount").alias("lo"),
+        F.min("transaction_date").alias("first"),
+        F.max("transaction_date").alias("last"),
+        F.count(F.when((F.col("transaction_type") == "CREDIT") != (F.col("merchant_category") == "Salary"), 1)).alias(
+            "bad_type"
+        ),
+    ).first()
+    assert stats.lo >= Decimal("0.50") and stats.bad_type == 0
+    assert stats.first >= TS(2024, 7, 5) and stats.last < TS(2025, 1, 1)
+    weights = {r.merchant_category: r.weight for r in profiles.collect()}
+    shares = {r.merchant_category: r["count"] / n for r in txns.groupBy("merchant_category").count().collect()}
+    assert all(abs(shares.get(c, 0) - w) <= 0.01 for c, w in weights.items())
+    status = {r.status: r["count"] / n for r in txns.groupBy("status").count().collect()}
+    assert abs(status["SETTLED"] - 0.97) <= 0.01 and abs(status["PENDING"] - 0.02) <= 0.01
+    acct = accounts.select("account_id", F.col("bsb").alias("a_bsb"), F.col("account_number").alias("a_number"))
+    joined = txns.join(acct, "account_id").where(
+        (F.col("bsb") != F.col("a_bsb")) | (F.col("account_number") != F.col("a_number"))
+    )
+    assert joined.count() == 0
+    again = generate_transactions(accounts, profiles, 6, 11, "2025-01-01 00:00:00")
+    assert again.exceptAll(txns).count() == 0
+    txns.unpersist()
