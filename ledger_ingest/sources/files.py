@@ -82,7 +82,18 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path` as (file_name, arrived_at, line_no, line).
+    """Every line of the files under `path` as (file_name, arrived_at, line_no, line)."""
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+    return number_split_lines(raw)
+
+
+def number_split_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of text-file splits (file_name, arrived_at, _block, line).
 
     Line numbers are computed without a shuffle of the lines: each file split
     is read in order, so a line's number is its split's offset in the file plus
@@ -90,13 +101,7 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     per split), so a file holding a large share of all lines is still read by
     many tasks.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     blocks = raw.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
     )

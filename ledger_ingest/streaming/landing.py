@@ -13,13 +13,13 @@ does not audit twice (the run is keyed by the file's arrival time).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import landing
-from ..operators.joins import lookup_join
 from ..plans import jobs
-from ..schema import RUNS, TRANSACTIONS
+from ..schema import RUNS
+from ..sources.files import number_split_lines
 from ..sources.store import TableStore
 
 LANDING_DAG = "ledger_landing_ingest"
@@ -39,19 +39,8 @@ def landing_stream(spark: SparkSession, landing_dir: str, file_name: Column | No
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
-    """(file_name, arrived_at, line_no, line) for a micro-batch of raw lines:
-    position within each split plus the split's offset in its file."""
-    raw = batch.withColumn("_pos", F.monotonically_increasing_id())
-    blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"))
-    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = lookup_join(raw, blocks, ["file_name", "_block"], how="inner")
-    return numbered.select(
-        "file_name",
-        "arrived_at",
-        (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).alias("line_no"),
-        "line",
-    )
+    """(file_name, arrived_at, line_no, line) for a micro-batch of raw lines."""
+    return number_split_lines(batch)
 
 
 def process_file(store: TableStore, batch: DataFrame, batch_id: int, dag_id: str = LANDING_DAG) -> None:
@@ -116,7 +105,3 @@ def run_landing_stream(
     )
     query.awaitTermination()
     return store.read(jobs.RUN_LOG).where(F.col("dag_id") == dag_id).select(*RUNS.names)
-
-
-def ledger_columns() -> list[str]:
-    return TRANSACTIONS.names
