@@ -40,11 +40,6 @@ def epoch() -> Column:
     return ts_literal(EPOCH)
 
 
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """True when two values differ, treating two nulls as equal."""
-    return ~a.eqNullSafe(b)
-
-
 def names_where(conditions: Sequence[tuple[str, Column]]) -> Column:
     """Array of the names whose condition holds, in the given order."""
     if not conditions:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import all_present, epoch, missing_columns, names_where, ts_literal
+from ..functions.columns import all_present, epoch, names_where, ts_literal
 from ..schema import TableSpec
 from .joins import absent_from_target
 
@@ -48,10 +48,6 @@ def complete_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch.where(all_present(spec.required))
 
 
-def incomplete_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    return batch.where(~all_present(spec.required)).withColumn("missing", missing_columns(spec.required))
-
-
 def violations(spec: TableSpec, present: Sequence[str] | None = None) -> Column:
     """Per row: 'COLUMN:null' for missing required values and 'COLUMN:length'
     for text over its declared length, in table column order.  With `present`,

@@ -8,8 +8,6 @@ that would move the mark past the clock.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,7 +151,3 @@ def row_counts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         n_acc.cast("long").alias("accounts"),
         F.when(n_acc > 0, F.floor(F.col("transactions") / n_acc)).cast("long").alias("avg_per_account"),
     )
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

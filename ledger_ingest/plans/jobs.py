@@ -249,11 +249,6 @@ def bootstrap_store(spark: SparkSession, root: str, tables: dict[str, str]) -> T
     return store
 
 
-def counts_frame(spark: SparkSession, values: dict, schema: str) -> DataFrame:
-    """A one-row DataFrame of job counts."""
-    return spark.createDataFrame([tuple(values.values())], schema)
-
-
 def create_tables(store: TableStore, specs=(TRANSACTIONS, ACCOUNTS, RUNS)) -> None:
     """Create the target tables, empty and typed, unless they exist."""
     for spec in specs:

@@ -160,8 +160,3 @@ class TableStore:
 
     def read_version_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
-
-
-def open_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root)
-

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..functions.columns import ts_literal
 from ..operators import loads, quality
 from ..operators.joins import absent_from_target
 from ..schema import TRANSACTIONS, TableSpec
@@ -128,7 +127,3 @@ def appended_since(store: TableStore, table: str, after_version: int) -> DataFra
     if not paths:
         return store.spark.createDataFrame([], store.read(table).schema)
     return store.spark.read.parquet(*paths)
-
-
-def stamp(df: DataFrame, as_of: object) -> DataFrame:
-    return df.withColumn("loaded_at", ts_literal(as_of))

@@ -14,7 +14,6 @@ from ledger_ingest.streaming.feed import (
     append_batch,
     appended_since,
     parquet_stream,
-    quality_totals,
     run_append_stream,
     run_quality_stream,
 )
