@@ -413,3 +413,34 @@ def test_generated_transactions_keep_the_generator_laws(spark):
     again = generate_transactions(accounts, profiles, 6, 11, "2025-01-01 00:00:00")
     assert again.exceptAll(txns).count() == 0
     txns.unpersist()
+
+
+def test_a_crashed_write_then_a_retry_leaves_the_clean_result(spark, scratch_dir):
+    from ledger_ingest.plans.jobs import load_transactions
+
+    ledger = [txn("L1", date=TS(2024, 12, 20))]
+    feed = feed_df(spark, [txn("N1", line=2), txn("N2", line=3), txn("N2", line=4)])
+    clean = _store(spark, os.path.join(scratch_dir, "clean"), ledger)
+    load_transactions(clean, feed, "2025-01-01 00:00:00")
+
+    crashed = _store(spark, os.path.join(scratch_dir, "crashed"), ledger)
+    # The first attempt dies after writing its rows and before publishing them.
+    crashed.stage("txn_ledger", ledger_df(spark, [txn("N1"), txn("N2")], loaded=TS(2025, 1, 1)))
+    load_transactions(crashed, feed, "2025-01-01 00:00:00")
+    assert sorted(map(tuple, crashed.read("txn_ledger").collect())) == sorted(map(tuple, clean.read("txn_ledger").collect()))
+
+
+@pytest.mark.parametrize("name", ["quality_report", "incremental_load", "running_balance", "duplicate_id_detail"])
+def test_results_do_not_depend_on_the_partition_count(spark, name):
+    from ledger_ingest.plans import reports
+
+    folder = data_dir("odd")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        a = getattr(reports, name)(spark, folder).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = getattr(reports, name)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert sorted(a, key=repr) == sorted(b, key=repr)
