@@ -54,31 +54,38 @@ def require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
             raise FileNotFoundError(f"required input is empty: {p}")
 
 
-def csv_scan(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read headed CSV files with the declared columns, typed, never inferred.
 
     Every file's header is checked against the declared column names before any
     row is bound, so a file with other or reordered columns is refused instead
-    of being loaded into the wrong columns (bind reordered files by name with
-    operators.landing).  Values are read as text and cast with try_cast, so a
-    bad value becomes null rather than failing the read; file_name and line
-    order are kept for first-row-wins rules.
+    of being loaded into the wrong columns (landed files with reordered columns
+    are bound by name with operators.landing).  Values are read as text and cast
+    with try_cast, so a bad value becomes null rather than failing the read.
+
+    Quoted fields may hold line breaks, so each file is read whole by one task;
+    the output carries file_name and line_no (the record's number in its file,
+    the header being 1), the file order that first-row-wins rules use.
     """
     text_schema = ", ".join(f"`{c}` STRING" for c in spec.file_names)
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
-        .option("multiLine", "true" if multi_line else "false")
+        .option("multiLine", "true")
         .schema(text_schema)
         .csv(path)
     )
     raw = raw.select(
         "*",
         F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("src_order"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
+    firsts = raw.groupBy("file_name").agg(F.min("_pos").alias("_first_pos"))
+    numbered = lookup_join(raw, firsts, "file_name", how="inner")
     typed = [F.col(c).try_cast(spec.type_of(c)).alias(c) for c in spec.file_names]
-    return raw.select(*typed, "file_name", "src_order")
+    return numbered.select(
+        *typed, "file_name", (F.col("_pos") - F.col("_first_pos") + 2).alias("line_no")
+    )
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:

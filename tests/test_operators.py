@@ -366,7 +366,14 @@ def test_csv_scan_refuses_a_reordered_header_and_reads_a_declared_one(spark, scr
     line = 'T1,A1,062-001,0012345678,2024-12-21 10:00:00,12.5,DEBIT,"Shop, Inc",Retail,NSW,"say ""hi""",1.00,EFTPOS,'
     with open(os.path.join(good, "a.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write(header + "\r\n" + line + "\r\n")
-    row = csv_scan(spark, good, TRANSACTIONS).first()
+    with open(os.path.join(good, "b.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(header + "\r\n" + line.replace("T1", "T2") + "\r\n" + line.replace('"say ""hi"""', '"two\nlines"') + "\r\n")
+    rows = csv_scan(spark, good, TRANSACTIONS).collect()
+    assert sorted((r.file_name, r.line_no, r.transaction_id) for r in rows) == [
+        ("a.csv", 2, "T1"), ("b.csv", 2, "T2"), ("b.csv", 3, "T1")
+    ]
+    assert [r.description for r in rows if r.line_no == 3] == ["two\nlines"]
+    row = [r for r in rows if r.file_name == "a.csv"][0]
     assert row.merchant_name == "Shop, Inc" and row.description == 'say "hi"'
     assert row.account_number == "0012345678" and row.status is None and row.amount == Decimal("12.50")
 
