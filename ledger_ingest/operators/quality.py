@@ -202,3 +202,21 @@ def account_feed_quality(accounts: DataFrame, branches: DataFrame, required: lis
             F.col("credit_limit").isNotNull() & ~F.coalesce(F.col("account_type") == "TRANSACTION", F.lit(False))
         ).alias("limit_without_transaction"),
     )
+
+
+def ledger_integrity(ledger: DataFrame, spec) -> DataFrame:
+    """One row of invariants a loaded ledger must keep: rows, repeated ids,
+    rows missing a required value, text over its declared width, and rows
+    dated after the time they were loaded."""
+    from .loads import too_long
+
+    missing = F.lit(False)
+    for c in spec.required:
+        missing = missing | F.col(c).isNull()
+    return ledger.agg(
+        F.count(F.lit(1)).alias("rows"),
+        duplicate_count(spec.key).alias("duplicate_ids"),
+        count_where(missing).alias("missing_required"),
+        count_where(too_long(spec)).alias("over_length"),
+        count_where(F.col("transaction_date") > F.col("loaded_at")).alias("dated_after_load"),
+    )

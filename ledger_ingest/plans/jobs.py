@@ -14,6 +14,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,6 +215,9 @@ def daily_ingest(
     """
     started = as_of
     run_date = str(as_of)[:10]
+    # The batch is read by the profile and by several load steps; keep it for the
+    # run (a lost block is recomputed from the source files).
+    txn_batch = txn_batch.persist(StorageLevel.MEMORY_AND_DISK)
     qres: QualityResult | None = None
     acct: AccountLoad | None = None
     txn: TransactionLoad | None = None
@@ -226,6 +230,7 @@ def daily_ingest(
         txn = load_transactions(store, txn_batch, as_of)
     except Exception as exc:
         error = exc
+    txn_batch.unpersist()
     failed = error is not None
     row = write_audit(
         store,

@@ -66,6 +66,12 @@ def account_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.account_feed_quality(inp.acct_feed, inp.branch_codes, list(ACCOUNTS.required))
 
 
+def ledger_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Invariants of the loaded ledger: unique ids, required values, widths,
+    and no transaction dated after its own load."""
+    return quality.ledger_integrity(Inputs(spark, folder).txn_ledger, TRANSACTIONS)
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return reconcile.row_counts(inp.txn_ledger, inp.acct_master)
