@@ -451,3 +451,43 @@ def test_results_do_not_depend_on_the_partition_count(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+# --- audit and the daily run ------------------------------------------------------------
+
+
+def test_audit_run_appends_the_next_row_and_keeps_the_rest(spark):
+    from ledger_ingest.plans import runs
+
+    folder = data_dir("sf0.001")
+    before = spark.read.parquet(os.path.join(folder, "run_log.parquet"))
+    after = runs.audit_run(spark, folder)
+    top = before.agg(F.max("run_id")).first()[0]
+    assert after.count() == before.count() + 1
+    assert after.where(f"run_id <= {top}").exceptAll(before).count() == 0
+    new = after.where(f"run_id = {top + 1}").first()
+    assert new.status == "SUCCESS_WITH_WARNINGS" and new.rows_ingested == 120 and new.rows_rejected == 0
+    assert new.quality_issues == "NULL values in amount: 2 rows\nNegative amounts: 1 rows"
+    assert new.started_at == TS(2025, 1, 1, 6) and new.completed_at is not None
+
+
+def test_a_failed_daily_run_is_audited_and_keeps_the_account_update(spark, scratch_dir):
+    from ledger_ingest.plans.jobs import bootstrap_store, daily_ingest
+
+    folder = data_dir("sf0.001")
+    store = bootstrap_store(
+        spark,
+        os.path.join(scratch_dir, "store"),
+        {t: os.path.join(folder, f"{t}.parquet") for t in ("txn_ledger", "acct_master", "run_log")},
+    )
+    feed = feed_df(spark, [txn("X1", date=TS(2030, 1, 1))])
+    feed = feed.withColumn("merchant_state", F.lit("TOOLONG"))
+    accounts = spark.read.parquet(os.path.join(folder, "acct_feed.parquet"))
+    run = daily_ingest(store, feed, accounts, "2025-01-01 00:00:00", "ledger_daily_ingest", raise_on_failure=False)
+    row = run.audit.first()
+    assert row.status == "FAILED" and row.rows_ingested == 0
+    assert run.accounts is not None and store.version("acct_master") == 2
+    assert store.read("txn_ledger").count() == spark.read.parquet(os.path.join(folder, "txn_ledger.parquet")).count()
+    with pytest.raises(Exception):
+        daily_ingest(store, feed, accounts, "2025-01-01 00:00:00", "ledger_daily_ingest")
+    assert store.read("run_log").where("status = 'FAILED'").count() >= 2
