@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import landing
+from ..operators.joins import lookup_join
 from ..plans import jobs
 from ..schema import RUNS
 from ..sources.files import number_split_lines
@@ -43,9 +44,22 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return number_split_lines(batch)
 
 
-def process_file(store: TableStore, batch: DataFrame, batch_id: int, dag_id: str = LANDING_DAG) -> None:
-    """One run for the file(s) of a micro-batch."""
-    lines = number_lines(batch).persist()
+def process_file(
+    store: TableStore,
+    batch: DataFrame,
+    batch_id: int,
+    dag_id: str = LANDING_DAG,
+    arrivals: DataFrame | None = None,
+) -> None:
+    """One run for the file(s) of a micro-batch.
+
+    `arrivals` (file_name, arrived_at), when given, holds the arrival times the
+    delivery system recorded; otherwise a file's modification time is its
+    arrival time."""
+    lines = number_lines(batch)
+    if arrivals is not None:
+        lines = lookup_join(lines.drop("arrived_at"), arrivals, "file_name", how="inner")
+    lines = lines.persist()
     files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).orderBy("arrived_at").collect()
     if not files:
         lines.unpersist()
@@ -93,12 +107,13 @@ def run_landing_stream(
     checkpoint: str,
     dag_id: str = LANDING_DAG,
     file_name: Column | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
-    """Process every file that landed since the last run, then stop; returns the
-    audit rows of this pipeline."""
+    """Process every file that landed since the last run, oldest first, then
+    stop; returns the audit rows of this pipeline."""
     stream = landing_stream(spark, landing_dir, file_name)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_file(store, df, bid, dag_id))
+        stream.writeStream.foreachBatch(lambda df, bid: process_file(store, df, bid, dag_id, arrivals))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
