@@ -153,6 +153,13 @@ class TableStore:
         """Publish a complete new snapshot of a table in place of the old one."""
         return self.publish(table, self.stage(table, df), REPLACE)
 
+    def compact(self, table: str) -> Commit:
+        """Rewrite a table's many appended folders as one folder and publish it in
+        their place.  The reader packs small files into splits of up to
+        spark.sql.files.maxPartitionBytes, so no shuffle is needed; old folders
+        stay as they are for readers still using them."""
+        return self.replace(table, self.read(table))
+
     def ensure(self, table: str, schema: StructType) -> None:
         """Publish an empty table with this schema unless the table exists."""
         if not self.exists(table):

@@ -491,3 +491,14 @@ def test_a_failed_daily_run_is_audited_and_keeps_the_account_update(spark, scrat
     with pytest.raises(Exception):
         daily_ingest(store, feed, accounts, "2025-01-01 00:00:00", "ledger_daily_ingest")
     assert store.read("run_log").where("status = 'FAILED'").count() >= 2
+
+
+def test_compaction_keeps_every_row_in_one_folder(spark, scratch_dir):
+    store = _store(spark, scratch_dir, [txn("L1")])
+    for i in range(3):
+        store.append("txn_ledger", ledger_df(spark, [txn(f"A{i}"), txn(f"B{i}")]))
+    before = sorted(map(tuple, store.read("txn_ledger").collect()))
+    assert len(store.current_paths("txn_ledger")) == 4
+    store.compact("txn_ledger")
+    assert len(store.current_paths("txn_ledger")) == 1
+    assert sorted(map(tuple, store.read("txn_ledger").collect())) == before
