@@ -207,7 +207,13 @@ def run_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.source_manifest(Inputs(spark, folder).txn_landing)
+    """Landed files with their arrival, line count and byte size; fails, naming
+    the path, when the landed-lines input is missing or empty."""
+    from ..sources.files import require_inputs
+
+    inp = Inputs(spark, folder)
+    require_inputs(spark, [inp.path("txn_landing")])
+    return landing.source_manifest(inp.txn_landing)
 
 
 def validate_file_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -502,3 +502,17 @@ def test_compaction_keeps_every_row_in_one_folder(spark, scratch_dir):
     store.compact("txn_ledger")
     assert len(store.current_paths("txn_ledger")) == 1
     assert sorted(map(tuple, store.read("txn_ledger").collect())) == before
+
+
+def test_missing_or_empty_inputs_fail_naming_the_path(spark, scratch_dir):
+    from ledger_ingest.sources.files import require_inputs
+
+    missing = os.path.join(scratch_dir, "nowhere.csv")
+    with pytest.raises(FileNotFoundError, match="nowhere.csv"):
+        require_inputs(spark, [missing])
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    open(os.path.join(empty, "a.csv"), "w").close()
+    with pytest.raises(FileNotFoundError, match="empty"):
+        require_inputs(spark, [empty])
+    require_inputs(spark, [os.path.join(data_dir("sf0.001"), "txn_feed.parquet")])
