@@ -54,35 +54,85 @@ def require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
             raise FileNotFoundError(f"required input is empty: {p}")
 
 
-def csv_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read headed CSV files with the declared columns, typed, never inferred.
-
-    Every file's header is checked against the declared column names before any
-    row is bound, so a file with other or reordered columns is refused instead
-    of being loaded into the wrong columns (landed files with reordered columns
-    are bound by name with operators.landing).  Values are read as text and cast
-    with try_cast, so a bad value becomes null rather than failing the read.
-
-    Quoted fields may hold line breaks, so each file is read whole by one task;
-    the output carries file_name and line_no (the record's number in its file,
-    the header being 1), the file order that first-row-wins rules use.
-    """
-    text_schema = ", ".join(f"`{c}` STRING" for c in spec.file_names)
-    raw = (
+def _read_csv_text(spark: SparkSession, paths, names: Sequence[str]) -> DataFrame:
+    """Headed CSV files whose header is exactly `names`, every column as text."""
+    text_schema = ", ".join(f"`{c}` STRING" for c in names)
+    return (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("multiLine", "true")
         .schema(text_schema)
-        .csv(path)
+        .csv(paths)
+        .withColumn("file_name", F.col("_metadata.file_name"))
     )
-    raw = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("_pos"),
+
+
+def file_headers_of(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The header (first line, split at commas) of every file under `path`.
+
+    Only the first split of each file is read, so the cost is bounded by one
+    split per file; the result has one entry per file.
+    """
+    first = (
+        spark.read.text(path)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.col("value"),
+        )
+        .where(F.col("block") == 0)
+        .groupBy("path")
+        .agg(F.min_by("value", "pos").alias("header"))
     )
+    return {r["path"]: r["header"].split(",") for r in first.collect()}
+
+
+def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_name: bool = False) -> DataFrame:
+    """Read headed CSV files with the declared columns, typed, never inferred.
+
+    By default every file's header must list the declared columns in declared
+    order; Spark checks each header before binding, so a file with other or
+    reordered columns is refused instead of being loaded into the wrong columns.
+    With `by_name`, headers are read first, files are grouped by header, and each
+    group is bound by column name: reordered files load, an omitted column with a
+    declared default takes it, and a file naming an unknown column, repeating
+    one or lacking another is refused, naming the file.
+
+    Values are read as text and cast with try_cast, so a bad value becomes null
+    rather than failing the read.  Quoted fields may hold line breaks, so each
+    file is read whole by one task; the output carries file_name and line_no
+    (the record's number in its file, the header being 1).
+    """
+    declared = spec.file_names
+    if not by_name:
+        raw = _read_csv_text(spark, path, declared)
+    else:
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for file_path, header in file_headers_of(spark, path).items():
+            unknown = [h for i, h in enumerate(header) if h not in declared or header.index(h) != i]
+            missing = [c for c in declared if c not in header and c not in spec.defaults]
+            if unknown or missing:
+                raise ValueError(f"{file_path}: header does not match the declared columns "
+                                 f"(unknown or repeated {unknown}, missing {missing})")
+            groups.setdefault(tuple(header), []).append(file_path)
+        parts = []
+        for header, files in groups.items():
+            part = _read_csv_text(spark, files, header)
+            for c in declared:
+                if c not in header:
+                    part = part.withColumn(c, F.lit(spec.defaults[c]).cast("string"))
+            parts.append(part.select(*declared, "file_name"))
+        if not parts:
+            return spark.createDataFrame([], spec.file_struct).withColumn("file_name", F.lit(None).cast("string")) \
+                .withColumn("line_no", F.lit(None).cast("long"))
+        raw = parts[0]
+        for part in parts[1:]:
+            raw = raw.unionByName(part)
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     firsts = raw.groupBy("file_name").agg(F.min("_pos").alias("_first_pos"))
     numbered = lookup_join(raw, firsts, "file_name", how="inner")
-    typed = [F.col(c).try_cast(spec.type_of(c)).alias(c) for c in spec.file_names]
+    typed = [F.col(c).try_cast(spec.type_of(c)).alias(c) for c in declared]
     return numbered.select(
         *typed, "file_name", (F.col("_pos") - F.col("_first_pos") + 2).alias("line_no")
     )

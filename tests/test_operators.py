@@ -516,3 +516,33 @@ def test_missing_or_empty_inputs_fail_naming_the_path(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="empty"):
         require_inputs(spark, [empty])
     require_inputs(spark, [os.path.join(data_dir("sf0.001"), "txn_feed.parquet")])
+
+
+def test_csv_scan_by_name_binds_reordered_files_and_refuses_broken_ones(spark, scratch_dir):
+    from ledger_ingest.sources.files import csv_scan
+
+    names = TRANSACTIONS.file_names
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    values = {
+        "transaction_id": "T1", "account_id": "A1", "bsb": "062-001", "account_number": "0012345678",
+        "transaction_date": "2024-12-21 10:00:00", "amount": "12.5", "transaction_type": "DEBIT",
+        "merchant_name": '"Shop, Inc"', "merchant_category": "Retail", "merchant_state": "NSW",
+        "description": "d", "balance_after": "1.00", "channel": "EFTPOS", "status": "PENDING",
+    }
+    reordered = list(reversed([n for n in names if n != "status"]))
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(names) + "\r\n" + ",".join(values[n] for n in names) + "\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as fh:
+        row = dict(values, transaction_id="T2")
+        fh.write(",".join(reordered) + "\r\n" + ",".join(row[n] for n in reordered) + "\r\n")
+    got = {r.transaction_id: r for r in csv_scan(spark, folder, TRANSACTIONS, by_name=True).collect()}
+    assert set(got) == {"T1", "T2"}
+    assert got["T2"].merchant_name == "Shop, Inc" and got["T2"].amount == Decimal("12.50")
+    assert got["T1"].status == "PENDING" and got["T2"].status == "SETTLED"
+    assert (got["T2"].file_name, got["T2"].line_no) == ("b.csv", 2)
+
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(names[1:]) + ",extra\r\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        csv_scan(spark, folder, TRANSACTIONS, by_name=True)
