@@ -31,6 +31,12 @@ BROADCAST_ROWS = 2_000_000
 HOT_FACTOR = 4
 
 
+def within(df: DataFrame, bound: int) -> bool:
+    """Whether a DataFrame has at most `bound` rows, reading no more than
+    bound + 1 of them."""
+    return df.limit(bound + 1).count() <= bound
+
+
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
@@ -55,7 +61,7 @@ def lookup_join(
     """
     keys = _keys(on)
     bound = min(max_broadcast_rows, BROADCAST_CELLS // max(1, len(lookup.columns)))
-    if lookup.count() <= bound:
+    if within(lookup, bound):
         return big.join(F.broadcast(lookup), keys, how)
     return skew_split_join(big, lookup, keys, how, bound)
 
@@ -114,8 +120,8 @@ def absent_from_target(
     uses a shuffle anti join, which is balanced because keys are unique on both
     sides.
     """
-    n = batch.count() if batch_rows is None else batch_rows
-    if n <= max_broadcast_rows:
+    small = within(batch, max_broadcast_rows) if batch_rows is None else batch_rows <= max_broadcast_rows
+    if small:
         hits = target_keys.select(key).join(F.broadcast(batch.select(key)), key, "left_semi")
         return batch.join(F.broadcast(hits), key, "left_anti")
     return batch.join(target_keys.select(key), key, "left_anti")
@@ -128,7 +134,7 @@ def present_in_target(
     max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows of a batch whose key the target holds (the complement of the above)."""
-    if batch.select(key).distinct().count() <= max_broadcast_rows:
+    if within(batch.select(key).distinct(), max_broadcast_rows):
         hits = target_keys.select(key).join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
         return batch.join(F.broadcast(hits), key, "left_semi")
     return batch.join(target_keys.select(key), key, "left_semi")
