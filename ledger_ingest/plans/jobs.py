@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ts_literal
 from ..operators import audit, loads, quality
-from ..schema import ACCOUNTS, RUNS, TRANSACTIONS, TableSpec
+from ..schema import ACCOUNTS, EPOCH, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import require_inputs
 from ..operators.joins import absent_from_target
 from ..sources.store import TableStore
@@ -89,7 +89,13 @@ def load_transactions(
     new, nothing is written; a rerun therefore appends nothing.
     """
     target = store.read(table)
-    mark = loads.mark_value(target) if use_mark else None
+    # The mark comes from the commit log where writers recorded it; only versions
+    # without a recorded value (such as a registered starting table) are scanned.
+    if use_mark:
+        latest = store.latest(table, "transaction_date")
+        mark = latest if latest is not None else _dt.datetime.fromisoformat(EPOCH)
+    else:
+        mark = None
     key = spec.key
     # Without a mark (a backfill) every row is considered; an undated row is then
     # rejected for its missing date rather than skipped.
@@ -127,7 +133,7 @@ def load_transactions(
     if quarantine and result.rejected:
         store.append(QUARANTINE, rejected_with_clock(batch, spec, mark, as_of))
     if inserted > 0:
-        result.version_path = store.append(table, rows).path
+        result.version_path = store.append(table, rows, max_ts=new_stats["latest"]).path
     rows.unpersist()
     firsts.unpersist()
     return result

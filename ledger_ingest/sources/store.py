@@ -30,6 +30,8 @@ LOG_SCHEMA = StructType(
         StructField("action", StringType(), False),
         StructField("path", StringType(), False),
         StructField("committed_at", TimestampNTZType(), False),
+        # Latest event time in the committed rows, when the writer knows it.
+        StructField("max_ts", TimestampNTZType(), True),
     ]
 )
 
@@ -43,6 +45,7 @@ class Commit:
     version: int
     action: str
     path: str
+    max_ts: _dt.datetime | None = None
 
 
 class TableStore:
@@ -81,18 +84,35 @@ class TableStore:
                 return []
             raise
         return sorted(
-            (Commit(r.table_name, r.version, r.action, r.path) for r in rows),
+            (Commit(r.table_name, r.version, r.action, r.path, r.max_ts) for r in rows),
             key=lambda c: (c.table_name, c.version),
         )
 
     def history(self, table: str) -> list[Commit]:
         return [c for c in self._commits() if c.table_name == table]
 
-    def current_paths(self, table: str) -> list[str]:
-        paths: list[str] = []
+    def current_commits(self, table: str) -> list[Commit]:
+        commits: list[Commit] = []
         for c in self.history(table):
-            paths = [c.path] if c.action == REPLACE else paths + [c.path]
-        return paths
+            commits = [c] if c.action == REPLACE else commits + [c]
+        return commits
+
+    def current_paths(self, table: str) -> list[str]:
+        return [c.path for c in self.current_commits(table)]
+
+    def latest(self, table: str, ts_col: str) -> _dt.datetime | None:
+        """The latest `ts_col` in the table.  Versions whose writer recorded it
+        answer from the commit log; only the others are scanned (one column)."""
+        commits = self.current_commits(table)
+        values = [c.max_ts for c in commits if c.max_ts is not None]
+        unknown = [c.path for c in commits if c.max_ts is None]
+        if unknown:
+            from pyspark.sql import functions as F
+
+            scanned = self.spark.read.parquet(*unknown).agg(F.max(ts_col)).first()[0]
+            if scanned is not None:
+                values.append(scanned)
+        return max(values) if values else None
 
     def exists(self, table: str) -> bool:
         return bool(self.history(table))
@@ -110,13 +130,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def _commit(self, table: str, action: str, path: str) -> Commit:
+    def _commit(self, table: str, action: str, path: str, max_ts: _dt.datetime | None = None) -> Commit:
         version = self.version(table) + 1
         entry = self.spark.createDataFrame(
-            [(table, version, action, path, _dt.datetime.now())], LOG_SCHEMA
+            [(table, version, action, path, _dt.datetime.now(), max_ts)], LOG_SCHEMA
         )
         entry.coalesce(1).write.parquet(f"{self.log_path}/{table}-v{version:08d}-{uuid.uuid4().hex[:8]}")
-        commit = Commit(table, version, action, path)
+        commit = Commit(table, version, action, path, max_ts)
         self._commits().append(commit)
         return commit
 
@@ -126,7 +146,7 @@ class TableStore:
         now = _dt.datetime.now()
         commits = [Commit(t, self.version(t) + 1, REPLACE, p) for t, p in tables.items()]
         entry = self.spark.createDataFrame(
-            [(c.table_name, c.version, c.action, c.path, now) for c in commits], LOG_SCHEMA
+            [(c.table_name, c.version, c.action, c.path, now, None) for c in commits], LOG_SCHEMA
         )
         entry.coalesce(1).write.parquet(f"{self.log_path}/registered-{uuid.uuid4().hex[:8]}")
         self._commits().extend(commits)
@@ -142,23 +162,27 @@ class TableStore:
         df.write.parquet(path)
         return path
 
-    def publish(self, table: str, path: str, action: str = APPEND) -> Commit:
-        return self._commit(table, action, path)
+    def publish(self, table: str, path: str, action: str = APPEND, max_ts: _dt.datetime | None = None) -> Commit:
+        return self._commit(table, action, path, max_ts)
 
-    def append(self, table: str, df: DataFrame) -> Commit:
-        """Add rows to a table; all of them become visible at once or none do."""
-        return self.publish(table, self.stage(table, df), APPEND)
+    def append(self, table: str, df: DataFrame, max_ts: _dt.datetime | None = None) -> Commit:
+        """Add rows to a table; all of them become visible at once or none do.
+        `max_ts`, the latest event time in the rows, lets later marks skip them."""
+        return self.publish(table, self.stage(table, df), APPEND, max_ts)
 
-    def replace(self, table: str, df: DataFrame) -> Commit:
+    def replace(self, table: str, df: DataFrame, max_ts: _dt.datetime | None = None) -> Commit:
         """Publish a complete new snapshot of a table in place of the old one."""
-        return self.publish(table, self.stage(table, df), REPLACE)
+        return self.publish(table, self.stage(table, df), REPLACE, max_ts)
 
     def compact(self, table: str) -> Commit:
         """Rewrite a table's many appended folders as one folder and publish it in
         their place.  The reader packs small files into splits of up to
         spark.sql.files.maxPartitionBytes, so no shuffle is needed; old folders
         stay as they are for readers still using them."""
-        return self.replace(table, self.read(table))
+        ts = None
+        if "transaction_date" in self.read(table).columns:
+            ts = self.latest(table, "transaction_date")
+        return self.replace(table, self.read(table), ts)
 
     def ensure(self, table: str, schema: StructType) -> None:
         """Publish an empty table with this schema unless the table exists."""

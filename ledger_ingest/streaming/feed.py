@@ -103,10 +103,10 @@ def append_batch(
     lacks.  Replaying the batch appends nothing: its ids are then in the ledger."""
     target = store.read(table)
     rows = loads.rows_to_append(batch, target, spec, as_of, mark=None)
-    n = rows.count()
-    if n:
-        store.append(table, rows)
-    return n
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("latest")).first()
+    if stats["n"]:
+        store.append(table, rows, max_ts=stats["latest"])
+    return stats["n"]
 
 
 def run_append_stream(
