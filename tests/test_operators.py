@@ -546,3 +546,70 @@ def test_csv_scan_by_name_binds_reordered_files_and_refuses_broken_ones(spark, s
         fh.write(",".join(names[1:]) + ",extra\r\n")
     with pytest.raises(ValueError, match="c.csv"):
         csv_scan(spark, folder, TRANSACTIONS, by_name=True)
+
+
+def test_twelve_row_batch_outcomes_and_warnings(spark, scratch_dir):
+    from ledger_ingest.plans.jobs import check_quality, load_transactions
+
+    T = TS
+    store = _store(spark, scratch_dir, [txn("t1", acct="A1", date=T(2024, 1, 10, 12))])
+    rows = [
+        txn("t2", acct="A1", date=T(2024, 1, 10, 12), amount="5.00"),
+        txn("t3", acct="A1", date=T(2024, 1, 9, 8), amount="5.00"),
+        txn("t4", acct="A1", date=T(2024, 1, 12, 9), amount="20.00"),
+        txn("t4", acct="A1", date=T(2024, 1, 11, 9), amount="99.00"),
+        txn("t1", acct="A1", date=T(2024, 1, 13, 9), amount="7.00", ttype="CREDIT"),
+        txn("t5", acct="A1", date=T(2024, 1, 14, 9), amount="-3.00"),
+        txn("t6", acct="A1", date=T(2024, 1, 15, 9), amount="0.00", ttype="debit"),
+        txn("t7", acct="A1", date=None, amount="1.00"),
+        txn("t8", acct="A1", date=T(2024, 1, 16, 9), amount="1.00", ttype=None),
+        txn("t9", acct="A1", date=T(2030, 1, 1), amount="1.00", ttype="CREDIT"),
+        txn(None, acct="A1", date=T(2024, 1, 17, 9), amount="1.00"),
+        txn(None, acct=None, date=T(2024, 1, 18, 9), amount=None),
+    ]
+    batch = feed_df(spark, [dict(r, line_no=i + 2) for i, r in enumerate(rows)])
+    issues = check_quality(batch, "2024-02-01 00:00:00").issues
+    assert issues == [
+        "NULL values in transaction_id: 2 rows",
+        "NULL values in account_id: 1 rows",
+        "NULL values in transaction_date: 1 rows",
+        "NULL values in amount: 1 rows",
+        "NULL values in transaction_type: 1 rows",
+        "Duplicate transaction_ids: 2",
+        "Negative amounts: 1 rows",
+        "Invalid transaction_type values: 2 rows",
+        "Future-dated transactions: 1 rows",
+    ]
+    res = load_transactions(store, batch, "2024-02-01 00:00:00")
+    assert (res.inserted, res.skipped, res.rejected, res.batch_conflicts + res.target_conflicts) == (4, 3, 3, 2)
+    assert res.rows_read == res.skipped + res.rejected + res.batch_conflicts + res.target_conflicts + res.inserted
+    loaded = {r.transaction_id: r for r in store.read("txn_ledger").collect()}
+    assert set(loaded) == {"t1", "t4", "t5", "t6", "t9"}
+    assert loaded["t4"].amount == Decimal("20.00") and loaded["t1"].amount == Decimal("10.00")
+    assert load_transactions(store, batch, "2024-02-01 00:00:00").inserted == 0
+    assert store.latest("txn_ledger", "transaction_date") == T(2030, 1, 1)
+
+
+def test_empty_target_mark_and_a_header_only_batch(spark, scratch_dir):
+    from ledger_ingest.plans.jobs import load_transactions
+
+    store = _store(spark, scratch_dir, [])
+    epoch = feed_df(spark, [txn("e1", date=TS(1970, 1, 1)), txn("e2", date=TS(1970, 1, 1, 0, 0, 1), line=3)])
+    res = load_transactions(store, epoch, "2025-01-01 00:00:00")
+    assert res.mark == TS(1970, 1, 1) and res.inserted == 1 and res.skipped == 1
+    empty = load_transactions(store, feed_df(spark, []), "2025-01-01 00:00:00")
+    assert (empty.rows_read, empty.inserted, empty.version_path) == (0, 0, None)
+
+
+def test_rounding_and_zone_free_times_survive_typing(spark):
+    from ledger_ingest.functions.csv_text import parse_decimal, parse_timestamp
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        df = spark.createDataFrame([("1.005", "2024-10-06 02:30:00"), ("-1.005", "2024-10-06 02:30:00")], "a string, t string")
+        got = df.select(parse_decimal(F.col("a")).alias("a"), parse_timestamp(F.col("t")).alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r.a for r in got] == [Decimal("1.01"), Decimal("-1.01")]
+    assert all(r.t == TS(2024, 10, 6, 2, 30) for r in got)
