@@ -5,29 +5,30 @@ Both run as Structured Streaming queries with foreachBatch.  Each micro-batch is
 processed with the batch operators and its effect is published through the
 table store in one commit, so a micro-batch replayed after a crash (same batch
 id) adds nothing twice: the append re-checks every key against the ledger, and
-the quality totals are keyed by batch id.
+the quality totals are keyed by batch id.  Exact duplicate ids across
+micro-batches are tracked in streaming state (dropDuplicates on the id), which
+grows with the number of distinct ids; at scale use the RocksDB state store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import loads, quality
-from ..operators.joins import absent_from_target
 from ..schema import TRANSACTIONS, TableSpec
 from ..sources.files import input_manifest
 from ..sources.store import TableStore
 
-SEEN_IDS = "stream_seen_ids"
 BATCH_TOTALS = "stream_quality_batches"
+BATCH_DISTINCT = "stream_new_ids"
 
-SEEN_SCHEMA = StructType([StructField("id_key", StringType(), True), StructField("batch_id", LongType(), True)])
+COUNTED = [c for c in quality.PROFILE_COLUMNS if c != "duplicate_ids"]
 TOTALS_SCHEMA = StructType(
-    [StructField("batch_id", LongType(), True)]
-    + [StructField(c, LongType(), True) for c in quality.PROFILE_COLUMNS]
+    [StructField("batch_id", LongType(), True)] + [StructField(c, LongType(), True) for c in COUNTED]
 )
+DISTINCT_SCHEMA = StructType([StructField("batch_id", LongType(), True), StructField("new_ids", LongType(), True)])
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -48,50 +49,64 @@ def _id_key(col: str = "transaction_id"):
     return F.coalesce(F.concat(F.lit("v:"), F.col(col)), F.lit("null"))
 
 
-def quality_batch(store: TableStore, batch: DataFrame, batch_id: int, as_of: object) -> None:
-    """Fold one micro-batch into the running quality totals.
+def _recorded(store: TableStore, table: str, batch_id: int) -> bool:
+    return store.read(table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    Distinct ids are tracked exactly across batches in a table of ids seen so
-    far; a batch's duplicates are its rows minus the ids it adds.
-    """
-    done = store.read(BATCH_TOTALS).where(F.col("batch_id") == batch_id).limit(1).count()
-    if done:
+
+def profile_batch(store: TableStore, batch: DataFrame, batch_id: int, as_of: object) -> None:
+    """Record one micro-batch's defect counts (all but duplicates), once per batch id."""
+    if _recorded(store, BATCH_TOTALS, batch_id):
         return
-    seen = store.read(SEEN_IDS).where(F.col("batch_id") != batch_id)
-    batch = batch.persist()
-    ids = batch.select(_id_key().alias("id_key")).distinct()
-    new_ids = absent_from_target(ids, seen, "id_key")
-    new_count = new_ids.count()
-    profile = batch.agg(*quality.defect_aggregates(as_of, duplicates=False)).withColumn("duplicate_ids", F.col("rows") - F.lit(new_count))
-    if new_count:
-        store.append(SEEN_IDS, new_ids.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    totals = profile.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        *[F.col(c).cast("long").alias(c) for c in quality.PROFILE_COLUMNS],
-    )
+    profile = batch.agg(*quality.defect_aggregates(as_of, duplicates=False))
+    totals = profile.select(F.lit(batch_id).cast("long").alias("batch_id"), *[F.col(c).cast("long") for c in COUNTED])
     store.append(BATCH_TOTALS, totals.coalesce(1))
-    batch.unpersist()
+
+
+def distinct_batch(store: TableStore, new_ids: DataFrame, batch_id: int) -> None:
+    """Record how many ids a micro-batch saw for the first time, once per batch id."""
+    if _recorded(store, BATCH_DISTINCT, batch_id):
+        return
+    n = new_ids.count()
+    store.append(BATCH_DISTINCT, store.spark.createDataFrame([(batch_id, n)], DISTINCT_SCHEMA).coalesce(1))
 
 
 def quality_totals(store: TableStore) -> DataFrame:
-    """The totals over every micro-batch committed so far."""
+    """Totals over every committed micro-batch; duplicates are all rows minus
+    the ids seen for the first time."""
     per_batch = store.read(BATCH_TOTALS).dropDuplicates(["batch_id"])
-    return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in quality.PROFILE_COLUMNS])
+    sums = per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNTED])
+    distinct = store.read(BATCH_DISTINCT).dropDuplicates(["batch_id"]).agg(F.coalesce(F.sum("new_ids"), F.lit(0)))
+    return sums.withColumn("duplicate_ids", (F.col("rows") - distinct.scalar()).cast("long")).select(
+        *quality.PROFILE_COLUMNS
+    )
+
 
+def run_quality_stream(stream: DataFrame, store: TableStore, checkpoint: str, as_of: object) -> DataFrame:
+    """Process everything available on the stream, then return the totals.
 
-def run_quality_stream(
-    stream: DataFrame, store: TableStore, checkpoint: str, as_of: object
-) -> DataFrame:
-    """Process everything available on the stream, then return the totals."""
-    store.ensure(SEEN_IDS, SEEN_SCHEMA)
+    Two streaming queries read the same source: one folds each micro-batch's
+    counts into per-batch rows, the other keeps the exact set of ids seen so far
+    in Structured Streaming state (dropDuplicates on the id, checkpointed) and
+    records how many new ids each micro-batch brought.  Each keeps its own
+    checkpoint, so both resume where they stopped.
+    """
     store.ensure(BATCH_TOTALS, TOTALS_SCHEMA)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: quality_batch(store, df, bid, as_of))
-        .option("checkpointLocation", checkpoint)
+    store.ensure(BATCH_DISTINCT, DISTINCT_SCHEMA)
+    rows = (
+        stream.writeStream.foreachBatch(lambda df, bid: profile_batch(store, df, bid, as_of))
+        .option("checkpointLocation", f"{checkpoint}/rows")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    rows.awaitTermination()
+    first_seen = stream.select(_id_key().alias("id_key")).dropDuplicates(["id_key"])
+    ids = (
+        first_seen.writeStream.foreachBatch(lambda df, bid: distinct_batch(store, df, bid))
+        .option("checkpointLocation", f"{checkpoint}/ids")
+        .trigger(availableNow=True)
+        .start()
+    )
+    ids.awaitTermination()
     return quality_totals(store)
 
 
