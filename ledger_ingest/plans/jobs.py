@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import ts_literal
+from ..functions.columns import missing_columns, ts_literal
 from ..operators import audit, loads, quality
 from ..schema import ACCOUNTS, EPOCH, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import require_inputs
@@ -140,11 +140,15 @@ def load_transactions(
 
 
 def rejected_with_clock(batch: DataFrame, spec: TableSpec, mark: object, as_of: object) -> DataFrame:
-    """Rows a load rejects for missing values, stamped with the run's clock."""
-    from ..operators.reconcile import rejected_rows
-
-    return rejected_rows(batch, mark if mark is not None else "0001-01-01 00:00:00", spec).withColumn(
-        "rejected_at", ts_literal(as_of)
+    """Rows a load rejects for missing values (after the mark, when there is
+    one), naming the missing columns, stamped with the run's clock."""
+    considered = batch if mark is None else loads.filter_after_mark(batch, mark)
+    return considered.where(~loads.all_present(spec.required)).select(
+        "file_name",
+        "line_no",
+        spec.key,
+        missing_columns(spec.required).alias("missing"),
+        ts_literal(as_of).alias("rejected_at"),
     )
 
 
@@ -233,7 +237,7 @@ def daily_ingest(
             require_inputs(store.spark, input_paths)
         qres = check_quality(txn_batch, as_of)
         acct = load_accounts(store, acct_batch, as_of)
-        txn = load_transactions(store, txn_batch, as_of)
+        txn = load_transactions(store, txn_batch, as_of, quarantine=True)
     except Exception as exc:
         error = exc
     txn_batch.unpersist()

@@ -613,3 +613,22 @@ def test_rounding_and_zone_free_times_survive_typing(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [r.a for r in got] == [Decimal("1.01"), Decimal("-1.01")]
     assert all(r.t == TS(2024, 10, 6, 2, 30) for r in got)
+
+
+def test_the_daily_run_sets_rejected_rows_aside(spark, scratch_dir):
+    from ledger_ingest.plans.jobs import QUARANTINE, bootstrap_store, daily_ingest
+
+    folder = data_dir("sf0.001")
+    store = bootstrap_store(
+        spark,
+        os.path.join(scratch_dir, "store"),
+        {t: os.path.join(folder, f"{t}.parquet") for t in ("txn_ledger", "acct_master", "run_log")},
+    )
+    feed = spark.read.parquet(os.path.join(folder, "txn_feed.parquet"))
+    run = daily_ingest(store, feed, spark.read.parquet(os.path.join(folder, "acct_feed.parquet")),
+                       "2025-01-01 00:00:00", "ledger_daily_ingest")
+    assert run.audit.first().rows_rejected == run.transactions.rejected
+    if run.transactions.rejected:
+        set_aside = store.read(QUARANTINE)
+        assert set_aside.count() == run.transactions.rejected
+        assert set_aside.where("size(missing) = 0").count() == 0
