@@ -151,3 +151,55 @@ def row_counts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         n_acc.cast("long").alias("accounts"),
         F.when(n_acc > 0, F.floor(F.col("transactions") / n_acc)).cast("long").alias("avg_per_account"),
     )
+
+
+def load_breakdown_by_file(batch: DataFrame, target: DataFrame, spec: TableSpec, mark: object) -> DataFrame:
+    """Per batch file: how today's load treats its rows (skipped, rejected,
+    conflicting with an earlier batch row or with the target, inserted), so a
+    bad delivery can be traced to its file.  The counts of a file add up to its
+    rows; a repeated id is charged to the file of the later row.
+    """
+    key = spec.key
+    after = F.coalesce(after_mark("transaction_date", mark), F.lit(False))
+    complete = all_present(spec.required)
+    stage = F.when(~after, F.lit("skipped")).when(~complete, F.lit("rejected")).otherwise(F.lit("candidate"))
+    tagged = batch.select(key, "file_name", "line_no", stage.alias("_stage"))
+    # Candidates collapse to one row per (id, position) first: copies share a position.
+    positions = (
+        tagged.where(F.col("_stage") == "candidate")
+        .groupBy(key, "file_name", "line_no")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    firsts = positions.groupBy(key).agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
+    known = present_in_target(firsts.select(key), target, key).withColumn("_known", F.lit(True))
+    firsts = lookup_join(firsts, known, key, how="left")
+    ranked = lookup_join(positions, firsts, key, how="inner")
+    is_first = (F.col("_first.file_name") == F.col("file_name")) & (F.col("_first.line_no") == F.col("line_no"))
+    in_target = F.coalesce(F.col("_known"), F.lit(False))
+    per_position = ranked.select(
+        "file_name",
+        F.when(is_first & ~in_target, 1).otherwise(0).alias("inserted"),
+        F.when(is_first & in_target, 1).otherwise(0).alias("target_conflicts"),
+        (F.col("_copies") - F.when(is_first, 1).otherwise(0)).alias("batch_conflicts"),
+    )
+    candidate_counts = per_position.groupBy("file_name").agg(
+        F.sum("batch_conflicts").cast("long").alias("batch_conflicts"),
+        F.sum("target_conflicts").cast("long").alias("target_conflicts"),
+        F.sum("inserted").cast("long").alias("inserted"),
+    )
+    stage_counts = tagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col("_stage") == "skipped", 1)).alias("skipped"),
+        F.count(F.when(F.col("_stage") == "rejected", 1)).alias("rejected"),
+    )
+    joined = stage_counts.join(candidate_counts, "file_name", "left")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "file_name",
+        "rows_read",
+        "skipped",
+        "rejected",
+        F.coalesce("batch_conflicts", zero).alias("batch_conflicts"),
+        F.coalesce("target_conflicts", zero).alias("target_conflicts"),
+        F.coalesce("inserted", zero).alias("inserted"),
+    )

@@ -135,6 +135,12 @@ def upsert_accounts(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) ->
 # --- reconciliation -------------------------------------------------------------
 
 
+def load_breakdown_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """How today's load treats each batch file's rows."""
+    inp = Inputs(spark, folder)
+    return reconcile.load_breakdown_by_file(inp.txn_feed, inp.txn_ledger, TRANSACTIONS, _mark(inp))
+
+
 def late_rows_skipped(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return reconcile.late_rows_skipped(inp.txn_feed, inp.txn_ledger, _mark(inp))
