@@ -21,6 +21,7 @@ from ledger_ingest.operators.balances import running_total
 from ledger_ingest.operators.generate import generate_accounts
 from ledger_ingest.schema import ACCOUNTS, TRANSACTIONS
 from ledger_ingest.sources.files import number_rows, text_lines
+from ledger_ingest.sources.store import TableStore
 
 from .conftest import data_dir
 
@@ -632,3 +633,26 @@ def test_the_daily_run_sets_rejected_rows_aside(spark, scratch_dir):
         set_aside = store.read(QUARANTINE)
         assert set_aside.count() == run.transactions.rejected
         assert set_aside.where("size(missing) = 0").count() == 0
+
+
+def test_generated_files_ingest_cleanly_through_the_command_line(spark, scratch_dir, capsys):
+    from ledger_ingest.__main__ import main
+
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch_dir, "generated")
+    store = os.path.join(scratch_dir, "store")
+    main(["generate", "--out", out, "--branches", os.path.join(folder, "branch_codes.parquet"),
+          "--profiles", os.path.join(folder, "merchant_profiles.parquet"), "--accounts", "40",
+          "--as-of", "2025-01-01 00:00:00"])
+    main(["daily", "--transactions", os.path.join(out, "transactions"), "--accounts", os.path.join(out, "accounts"),
+          "--store", store, "--as-of", "2025-01-01 00:00:00"])
+    tables = TableStore(spark, store)
+    runs_logged = tables.read("run_log").collect()
+    assert len(runs_logged) == 1 and runs_logged[0].status == "SUCCESS"
+    written = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(
+        os.path.join(out, "transactions"))
+    assert runs_logged[0].rows_ingested == written.count() == tables.read("txn_ledger").count()
+    assert tables.read("acct_master").count() == 40
+    main(["daily", "--transactions", os.path.join(out, "transactions"), "--accounts", os.path.join(out, "accounts"),
+          "--store", store, "--as-of", "2025-01-01 00:00:00"])
+    assert TableStore(spark, store).read("run_log").where("rows_ingested = 0").count() == 1
