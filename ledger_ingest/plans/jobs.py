@@ -101,29 +101,46 @@ def load_transactions(
     # rejected for its missing date rather than skipped.
     after = F.lit(True) if mark is None else F.coalesce(loads.after_mark("transaction_date", mark), F.lit(False))
     complete = loads.all_present(spec.required)
-    stats = batch.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(~after, 1)).alias("skipped"),
-        F.count(F.when(after & ~complete, 1)).alias("rejected"),
-        F.count(F.when(after & loads.too_long(spec), 1)).alias("too_long"),
+    candidate = after & complete
+    order = list(loads.FILE_ORDER)
+    rest = [c for c in batch.columns if c != key and c not in order]
+    # One aggregation keyed by id gives both the batch counts and the first
+    # candidate row per id (combined map-side, so a repeated id is reduced
+    # before the shuffle); the counts are then summed over the ids.
+    per_id = batch.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(~after, 1)).alias("_skipped"),
+        F.count(F.when(after & ~complete, 1)).alias("_rejected"),
+        F.count(F.when(after & loads.too_long(spec), 1)).alias("_too_long"),
+        F.count(F.when(candidate, 1)).alias("_n"),
+        F.min(F.when(candidate, F.struct(*order, *rest))).alias("_first"),
+    ).persist()
+    stats = per_id.agg(
+        F.sum("_rows").alias("rows_read"),
+        F.sum("_skipped").alias("skipped"),
+        F.sum("_rejected").alias("rejected"),
+        F.sum("_too_long").alias("too_long"),
+        F.sum("_n").alias("candidates"),
+        F.count("_first").alias("firsts"),
     ).first()
     if stats["too_long"]:
+        per_id.unpersist()
         raise LoadError(f"{stats['too_long']} rows hold a value longer than its declared length in {table}")
 
-    candidates = batch.where(after & complete)
-    firsts = loads.first_per_key(candidates, key, loads.FILE_ORDER, count_as="_n").persist()
-    first_stats = firsts.agg(F.count(F.lit(1)).alias("firsts"), F.sum("_n").alias("candidates")).first()
-    n_firsts = first_stats["firsts"]
-    n_candidates = first_stats["candidates"] or 0
-    new = absent_from_target(firsts.drop("_n"), target, key, batch_rows=n_firsts)
+    firsts = per_id.where(F.col("_first").isNotNull()).select(
+        key, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]]
+    )
+    n_firsts = stats["firsts"]
+    n_candidates = stats["candidates"] or 0
+    new = absent_from_target(firsts, target, key, batch_rows=n_firsts)
     rows = new.select(*spec.file_names).withColumn("loaded_at", ts_literal(as_of)).persist()
     new_stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("latest")).first()
     inserted = new_stats["n"]
     marks = [m for m in (mark, new_stats["latest"]) if m is not None]
     result = TransactionLoad(
-        rows_read=stats["rows_read"],
-        skipped=stats["skipped"],
-        rejected=stats["rejected"],
+        rows_read=stats["rows_read"] or 0,
+        skipped=stats["skipped"] or 0,
+        rejected=stats["rejected"] or 0,
         batch_conflicts=n_candidates - n_firsts,
         target_conflicts=n_firsts - inserted,
         inserted=inserted,
@@ -135,7 +152,7 @@ def load_transactions(
     if inserted > 0:
         result.version_path = store.append(table, rows, max_ts=new_stats["latest"]).path
     rows.unpersist()
-    firsts.unpersist()
+    per_id.unpersist()
     return result
 
 
