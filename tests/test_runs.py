@@ -71,3 +71,14 @@ def test_catch_up_runs_match_a_brute_force_replay(spark):
         day += dt.timedelta(days=1)
     got = [(r.run_day, r.mark, r.inserted) for r in runs.catch_up_daily_runs(spark, path).orderBy("run_day").collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_per_file_breakdown_adds_up_to_the_load(spark, folder):
+    from ledger_ingest.plans import reports
+
+    path = data_dir(folder)
+    cols = ["rows_read", "skipped", "rejected", "batch_conflicts", "target_conflicts", "inserted"]
+    per_file = reports.load_breakdown_by_file(spark, path).groupBy().sum(*cols).first()
+    total = runs.load_transactions_job(spark, path).first()
+    assert [per_file[f"sum({c})"] for c in cols] == [total[c] for c in cols]
