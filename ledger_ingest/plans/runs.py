@@ -297,10 +297,13 @@ def _embedded_database_url(label: str) -> str:
 
 
 def _seed_ledger_table(spark: SparkSession, folder: str, url: str, table: str) -> None:
-    from ..sources.jdbc import ACCOUNT_PAGE, jdbc_write
+    from ..sources.jdbc import ACCOUNT_PAGE, jdbc_execute, jdbc_write, q
 
     ledger = Inputs(spark, folder).txn_ledger.select(*TRANSACTIONS.names)
-    jdbc_write(ledger, url, table, ACCOUNT_PAGE, mode="overwrite")
+    key_type = f"transaction_id VARCHAR({TRANSACTIONS.max_lengths['transaction_id']})"
+    jdbc_write(ledger, url, table, ACCOUNT_PAGE, mode="overwrite", createTableColumnTypes=key_type)
+    # An index on the key lets the database check new keys without a table scan.
+    jdbc_execute(spark, url, f"CREATE INDEX {table}_KEY ON {table} ({q('transaction_id')})")
 
 
 def read_mark_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
