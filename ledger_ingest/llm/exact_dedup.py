@@ -56,7 +56,7 @@ def _named(pieces: DataFrame, content: list[str]) -> DataFrame:
     printed = pieces.withColumn("print", F.xxhash64(*content))
     again = saved(printed.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print", F.lit(True).alias("again")), "prints")
     met = saved(
-        printed.join(again, "print", "left").select(
+        printed.join(again.hint("merge"), "print", "left").select(
             *_DOC, "place", F.when(F.col("again"), F.struct(*content)).alias("content"), (-1 - F.monotonically_increasing_id()).alias("own")
         ),
         "blocks",
@@ -87,4 +87,4 @@ def drop_exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> Da
     gone = exact_duplicates(docs, block_chars).where("not kept").select(F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"))
     version = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     same = docs["doc_id"].cast("long").eqNullSafe(gone["gone_id"]) & (version == gone["gone_version"])
-    return docs.join(gone, same, "left_anti")
+    return docs.join(gone.hint("merge"), same, "left_anti")

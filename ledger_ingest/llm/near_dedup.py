@@ -9,8 +9,9 @@ band of coordinates meet in a bucket.  Nobody compares all pairs of a bucket:
 1. documents with equal shingle sets stand behind one representative;
 2. a bucket's members are checked against its best connected member only;
 3. where that leaves a bucket in several groups, its outsiders are checked against
-   the members of other groups, except pairs that cannot reach the threshold
-   because too many of their shingles occur nowhere else.
+   the member with the fewest shingles of its own;
+4. what is still outside is checked against the members of other groups, except pairs
+   that cannot reach the threshold because too many of their shingles occur nowhere else.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -97,14 +98,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     starred = met.join(pivots, "bucket").where("doc_id != pivot")
     pairs = saved(starred.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
-    members = saved(texts.join(met.select("doc_id").distinct(), "doc_id"), "candidates")
+    # The id side grows with the corpus: always a sort-merge join, never a broadcast.
+    members = saved(texts.join(met.select("doc_id").distinct().hint("merge"), "doc_id"), "candidates")
     stars = saved(_verified(pairs, members, words, percent), "links")
     groups = connected_components(stars)
-    rest = _open_pairs(met, groups, pairs, members, words, percent)
-    more = saved(_verified(rest, members, words, percent), "links")
-    groups = connected_components(
-        groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)
-    )
+    rated = _open_buckets(met, groups, members, words, percent)
+    closest = rated.groupBy("bucket").agg(F.max_by("doc_id", F.struct(F.col("common") / F.col("n_shingles"), "doc_id")).alias("closest"))
+    rated = rated.join(closest, "bucket")
+    nearer = rated.where("component != main").select(F.col("doc_id").alias("a"), F.col("closest").alias("b")).where("a != b").distinct()
+    groups = _joined_groups(groups, saved(_verified(nearer, members, words, percent), "links"))
+    rest = _open_pairs(rated, groups, pairs.unionByName(nearer), percent)
+    groups = _joined_groups(groups, saved(_verified(rest, members, words, percent), "links"))
     labelled = classes.select("set_a", "set_b", "n_shingles", F.col("doc_id").alias("id")).join(groups, "id", "left")
     labels = labelled.select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return (
@@ -148,7 +152,7 @@ def _verified(pairs: DataFrame, members: DataFrame, words: int, percent: int) ->
                 linked = [_similar(x, y, percent) for x, y in zip(first, second, strict=True)]
                 yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirmed, "a long, b long")
+    return pairs.hint("merge").join(left, "a").hint("merge").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(confirmed, "a long, b long")
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -161,14 +165,23 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (total - shared)
 
 
-def _open_pairs(met: DataFrame, groups: DataFrame, done: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Unchecked pairs of one bucket but different groups that could still reach the threshold."""
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups after new links between them."""
+    return connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
+def _open_buckets(met: DataFrame, groups: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Members of buckets that hold several groups, with the number of shingles each has in common with others.
+
+    A document whose other shingles alone keep it under the threshold has no links left
+    to find and is left out.
+    """
     placed = met.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
     per_group = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     main = per_group.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-    split = saved(placed.join(main.where("parts > 1").select("bucket", "main.component"). withColumnRenamed("component", "main"), "bucket"), "split")
+    split = saved(placed.join(main.where("parts > 1").select("bucket", "main.component").withColumnRenamed("component", "main"), "bucket"), "split")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,11 +196,23 @@ def _open_pairs(met: DataFrame, groups: DataFrame, done: DataFrame, members: Dat
         shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
         .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone"))
     )
-    rated = saved(
+    return saved(
         split.join(alone, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
         .where(f"100 * common >= {percent} * n_shingles"),
         "split",
     )
+
+
+def _open_pairs(rated: DataFrame, groups: DataFrame, done: DataFrame, percent: int) -> DataFrame:
+    """Unchecked pairs of one bucket but different groups that could still reach the threshold."""
+    now = groups.select(F.col("id").alias("doc_id"), F.col("component").alias("now"))
+    main = groups.select(F.col("id").alias("closest"), F.col("component").alias("main"))
+    rated = saved(
+        rated.drop("main").join(now, "doc_id", "left").join(main, "closest", "left").select(
+            "bucket", "doc_id", "n_shingles", "common", F.coalesce("now", "doc_id").alias("component"), F.coalesce("main", "closest").alias("main")
+        ),
+        "split",
+    )
     outside = rated.where("component != main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "component", "common")))
     shared = F.least("common", "common_a")
     pairs = (

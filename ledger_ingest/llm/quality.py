@@ -120,4 +120,4 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of docs that pass, all columns unchanged; rows that repeat a doc_id must repeat its text."""
     gone = judge_quality(docs).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
