@@ -21,7 +21,7 @@ from ledger_ingest.llm.tables import saved
 from ledger_ingest.llm.words import Words, slices, text_bytes
 
 PASSAGE_WORDS = 13
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 7
 
 
 class _Runs:
@@ -83,15 +83,18 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, anchor: int
             for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
                 runs = _Runs(part["text"], length, anchor)
-                rows = np.unique(runs.row[~runs.listed(runs.anchor, part["alone"])])
-                yield part.take(pa.array(rows))
+                near = ~runs.listed(runs.anchor, part["alone"])
+                rows, first = np.unique(runs.row[near], return_index=True)
+                shared = [pa.array(np.unique(anchors)) for anchors in np.split(runs.anchor[near], first[1:])] if len(rows) else []
+                some = part.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([some["doc_id"], some["text"], pa.array([x.to_pylist() for x in shared], pa.list_(pa.int64()))], ["doc_id", "text", "shared"])
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
                 runs = _Runs(part["text"], length, anchor)
-                near = ~runs.listed(runs.anchor, part["alone"])
+                near = runs.listed(runs.anchor, part["shared"])
                 yield _distinct(runs.row[near], runs.hash[near], part["doc_id"].to_numpy(), "run")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +102,7 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, anchor: int
             for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
                 runs = _Runs(part["text"], length, anchor)
-                near = ~runs.listed(runs.anchor, part["alone"])
+                near = runs.listed(runs.anchor, part["shared"])
                 yield _cut_rows(part["doc_id"], runs, near & ~runs.listed(runs.hash, part["owned"]), length)
 
     anchors = texts.mapInArrow(anchored, "doc_id long, anchor long")
@@ -108,10 +111,10 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS, anchor: int
         .groupBy("doc_id").agg(F.collect_list("anchor").alias("alone"))
     )
     seeds = texts.join(alone, "doc_id", "left")
-    seeded = saved(seeds.mapInArrow(sharing, seeds.schema), "seeded")
+    seeded = saved(seeds.mapInArrow(sharing, "doc_id long, text binary, shared array<long>"), "seeded")
     runs = seeded.mapInArrow(extended, "doc_id long, run long")
     owned = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("run").alias("owned"))
-    return seeded.join(owned, "doc_id", "left").select("doc_id", "text", "alone", "owned").mapInArrow(
+    return seeded.join(owned, "doc_id", "left").select("doc_id", "text", "shared", "owned").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, spans array<struct<start:long,stop:long>>, text string"
     )
 
