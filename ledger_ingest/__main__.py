@@ -23,7 +23,7 @@ from .sources.store import TableStore
 
 def _read_batch(spark: SparkSession, path: str, fmt: str, spec: TableSpec, by_name: bool) -> DataFrame:
     if fmt == "csv":
-        return csv_scan(spark, path, spec, by_name=by_name)
+        return csv_scan(spark, path, spec, by_name=by_name, strict=True)
     return spark.read.parquet(path)
 
 
@@ -42,11 +42,14 @@ def _open_store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _open_store(spark, args)
-    txns = _read_batch(spark, args.transactions, args.format, TRANSACTIONS, args.by_name)
-    accts = _read_batch(spark, args.accounts, args.format, ACCOUNTS, args.by_name)
     as_of = args.as_of or _dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
     run = jobs.daily_ingest(
-        store, txns, accts, as_of, args.dag_id, input_paths=[args.transactions, args.accounts]
+        store,
+        lambda: _read_batch(spark, args.transactions, args.format, TRANSACTIONS, args.by_name),
+        lambda: _read_batch(spark, args.accounts, args.format, ACCOUNTS, args.by_name),
+        as_of,
+        args.dag_id,
+        input_paths=[args.transactions, args.accounts],
     )
     run.audit.show(truncate=False)
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import ts_literal
 from ..schema import MONEY, TRANSACTIONS
-from .joins import lookup_join
 
 # Account types and their shares.
 ACCOUNT_TYPE_SHARES = (("SAVINGS", 0.4), ("TRANSACTION", 0.5), ("OFFSET", 0.1))
@@ -97,7 +96,7 @@ def generate_accounts(spark: SparkSession, branches: DataFrame, n: int, seed: in
     rows = spark.range(n).withColumnRenamed("id", "_i")
     key = F.col("_i")
     rows = rows.withColumn("state_idx", pick_index(draw(seed, "state", key), n_states))
-    rows = lookup_join(rows, by_state, "state_idx", how="inner")
+    rows = rows.join(by_state, "state_idx")
     clock = _midnight(as_of).date()
     oldest = clock - _dt.timedelta(days=OPEN_DATE_OLDEST_DAYS)
     span = OPEN_DATE_OLDEST_DAYS - OPEN_DATE_NEWEST_DAYS
@@ -165,7 +164,7 @@ def generate_transactions(
     u_cat = draw(seed, "category", row_key)
     bound_arr = F.array(*[F.lit(b) for b in bounds[:-1]])
     fan = fan.withColumn("cat_idx", F.size(F.filter(bound_arr, lambda b: b <= u_cat)))
-    fan = lookup_join(fan, cats, "cat_idx", how="inner")
+    fan = fan.join(cats, "cat_idx")
 
     u1 = draw(seed, "amount-1", row_key)
     u2 = draw(seed, "amount-2", row_key)

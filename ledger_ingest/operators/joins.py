@@ -1,140 +1,26 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Checking a batch of keys against a very large append-only target.
 
-Two situations recur in the pipeline:
-
-* A large table (transactions) is looked up against a keyed table (accounts,
-  branch codes, file headers).  The lookup side is broadcast when its row count
-  is under a checked bound.  Beyond the bound the join is split: keys that hold
-  many rows of the large side ("hot" keys, at most a few per shuffle partition by
-  construction) are joined against a broadcast of just their lookup rows, and the
-  remaining keys go through an ordinary shuffle join, where no key can dominate
-  a task.
-* A daily batch is checked against the keys of a very large append-only target.
-  When the batch is small the target's key column is scanned once and
-  semi-joined against the broadcast batch keys, so the target is never shuffled.
+Lookups elsewhere are ordinary joins: adaptive execution picks the strategy from the
+sizes it measures and splits partitions that one busy key fills.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most lookup cells (rows x columns) broadcast to every task; a lookup of k
-# columns is broadcast up to BROADCAST_CELLS / k rows, which keeps the hash
-# table a few hundred megabytes at most for the narrow lookups used here.
-BROADCAST_CELLS = 8_000_000
+# Most batch keys broadcast to every task (36-character ids: about 200 MB).
 BROADCAST_ROWS = 2_000_000
-# A key is hot when it holds more than total / (HOT_FACTOR * partitions) rows,
-# so there are at most HOT_FACTOR * partitions hot keys.
-HOT_FACTOR = 4
-
-
-def within(df: DataFrame, bound: int) -> bool:
-    """Whether a DataFrame has at most `bound` rows, reading no more than
-    bound + 1 of them."""
-    return df.limit(bound + 1).count() <= bound
-
-
-def _keys(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
-def _any_null(keys: list[str]):
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | F.col(k).isNull()
-    return cond
-
-
-def lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Join `big` to a lookup table that has at most one row per key.
 
-    `how` is one of inner, left, left_semi, left_anti; `big` is the left side.
-    """
-    keys = _keys(on)
-    bound = min(max_broadcast_rows, BROADCAST_CELLS // max(1, len(lookup.columns)))
-    if within(lookup, bound):
-        return big.join(F.broadcast(lookup), keys, how)
-    return skew_split_join(big, lookup, keys, how, bound)
-
-
-def skew_split_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Shuffle join with hot keys of `big` split off to a broadcast join.
-
-    Rows of `big` with a null key can match nothing; they are kept aside so they
-    do not pile up in one shuffle partition, and re-added for left and anti joins.
-    """
-    keys = _keys(on)
-    spark = big.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    valid = big.where(~_any_null(keys))
-    total = valid.count()
-    threshold = max(1, total // (HOT_FACTOR * parts))
-    # Bounded by construction: at most HOT_FACTOR * parts keys exceed the threshold.
-    hot_rows = valid.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys).collect()
-    hot = spark.createDataFrame(hot_rows, valid.select(*keys).schema) if hot_rows else None
 
-    if hot is None:
-        joined = valid.join(lookup, keys, how)
-    else:
-        hot_lookup = lookup.join(F.broadcast(hot), keys, "left_semi")
-        big_hot = valid.join(F.broadcast(hot), keys, "left_semi")
-        big_cold = valid.join(F.broadcast(hot), keys, "left_anti")
-        joined = big_hot.join(F.broadcast(hot_lookup), keys, how).unionByName(big_cold.join(lookup, keys, how))
-
-    if how in ("left", "left_outer", "left_anti"):
-        orphans = big.where(_any_null(keys))
-        if how != "left_anti":
-            for name, dtype in [(f.name, f.dataType) for f in lookup.schema.fields if f.name not in keys]:
-                orphans = orphans.withColumn(name, F.lit(None).cast(dtype))
-        joined = joined.unionByName(orphans.select(*joined.columns))
-    return joined
-
-
-def absent_from_target(
-    batch: DataFrame,
-    target_keys: DataFrame,
-    key: str,
-    max_broadcast_rows: int = BROADCAST_ROWS,
-    batch_rows: int | None = None,
-) -> DataFrame:
+def absent_from_target(batch: DataFrame, target_keys: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
     """Rows of a batch (one row per key) whose key the target does not hold.
 
-    For a batch under the bound, the target's keys are scanned and semi-joined
-    to the broadcast batch keys; only the hits (no more than the batch) meet the
-    batch again, so the target is read once and never shuffled.  A larger batch
-    uses a shuffle anti join, which is balanced because keys are unique on both
-    sides.
+    Where the caller already knows the batch's row count and it is small, the target's
+    key column is scanned against the broadcast batch keys and never shuffled.
+    Otherwise both key columns are shuffled, which is balanced because keys are unique.
     """
-    small = within(batch, max_broadcast_rows) if batch_rows is None else batch_rows <= max_broadcast_rows
-    if small:
+    if batch_rows is not None and batch_rows <= BROADCAST_ROWS:
         hits = target_keys.select(key).join(F.broadcast(batch.select(key)), key, "left_semi")
         return batch.join(F.broadcast(hits), key, "left_anti")
     return batch.join(target_keys.select(key), key, "left_anti")
-
-
-def present_in_target(
-    batch: DataFrame,
-    target_keys: DataFrame,
-    key: str,
-    max_broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Rows of a batch whose key the target holds (the complement of the above)."""
-    if within(batch.select(key).distinct(), max_broadcast_rows):
-        hits = target_keys.select(key).join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
-        return batch.join(F.broadcast(hits), key, "left_semi")
-    return batch.join(target_keys.select(key), key, "left_semi")

@@ -25,7 +25,6 @@ from ..functions.csv_text import (
     parse_timestamp,
 )
 from ..schema import TRANSACTIONS, TableSpec
-from .joins import lookup_join
 
 TIMESTAMP_COLUMNS = ("transaction_date",)
 DECIMAL_COLUMNS = ("amount", "balance_after")
@@ -75,7 +74,7 @@ def bind_lines(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
     """
     heads = file_headers(lines, spec)
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
-    bound = lookup_join(data, heads, "file_name", how="inner")
+    bound = data.join(heads, "file_name")
     fields = csv_fields(F.col("line"))
     bound = bound.withColumn("_fields", fields).withColumn(
         "count_ok", F.size("_fields") == F.size("header")
@@ -190,7 +189,7 @@ def detect_redelivered_files(lines: DataFrame) -> DataFrame:
     cands = fp.join(first, group, "inner").where(F.col("file_name") != F.col("_first.file_name")).select(
         "file_name", F.col("_first.file_name").alias("same_as"), "n_lines"
     )
-    mine = lookup_join(lines.select("file_name", "line_no", "line"), cands, "file_name", how="inner")
+    mine = lines.select("file_name", "line_no", "line").join(cands, "file_name")
     theirs = lines.select(
         F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_their_line")
     )

@@ -22,6 +22,14 @@ from .joins import absent_from_target
 FILE_ORDER = ("file_name", "line_no")
 
 
+class LoadError(RuntimeError):
+    """A batch that must not be loaded at all (nothing was written)."""
+
+    def __init__(self, message: str, rejected: int | None = None):
+        super().__init__(message)
+        self.rejected = rejected
+
+
 def high_water_mark(target: DataFrame, ts_col: str = "transaction_date") -> DataFrame:
     """One row, `mark`: the latest time in the whole target, epoch when empty."""
     return target.agg(F.coalesce(F.max(ts_col), epoch()).alias("mark"))
@@ -180,45 +188,3 @@ def upsert_counts(merged: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_in_master") & ~F.col("_in_feed"), 1)).alias("keys_kept"),
         F.count(F.lit(1)).alias("master_rows"),
     )
-
-
-def load_breakdown(
-    batch: DataFrame,
-    target: DataFrame,
-    spec: TableSpec,
-    mark: object,
-    order: Sequence[str] = FILE_ORDER,
-) -> DataFrame:
-    """One row of counts that add up to the batch:
-    rows_read = skipped + rejected + batch_conflicts + target_conflicts + inserted.
-    """
-    key = spec.key
-    after = after_mark("transaction_date", mark)
-    complete = all_present(spec.required)
-    tagged = batch.withColumn(
-        "_stage",
-        F.when(~F.coalesce(after, F.lit(False)), F.lit("skipped")).when(~complete, F.lit("rejected")).otherwise(
-            F.lit("candidate")
-        ),
-    )
-    stage_counts = tagged.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("_stage") == "skipped", 1)).alias("skipped"),
-        F.count(F.when(F.col("_stage") == "rejected", 1)).alias("rejected"),
-        F.count(F.when(F.col("_stage") == "candidate", 1)).alias("candidates"),
-    )
-    firsts = first_per_key(tagged.where(F.col("_stage") == "candidate").drop("_stage"), key, order, count_as=None)
-    new = absent_from_target(firsts.select(key, "transaction_date"), target, key)
-    n_firsts = firsts.agg(F.count(F.lit(1))).scalar()
-    n_new = new.agg(F.count(F.lit(1))).scalar()
-    new_max = new.agg(F.max("transaction_date")).scalar()
-    target_max = high_water_mark(target).scalar()
-    return stage_counts.select(
-        F.col("rows_read").cast("long"),
-        F.col("skipped").cast("long"),
-        F.col("rejected").cast("long"),
-        (F.col("candidates") - n_firsts).cast("long").alias("batch_conflicts"),
-        (n_firsts - n_new).cast("long").alias("target_conflicts"),
-        n_new.cast("long").alias("inserted"),
-        F.greatest(target_max, new_max).alias("new_mark"),
-    )

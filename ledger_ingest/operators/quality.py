@@ -183,12 +183,10 @@ def account_feed_quality(accounts: DataFrame, branches: DataFrame, required: lis
     """One row profiling an accounts file.
 
     The branch lookup is reduced to its distinct codes and joined with a
-    broadcast only after its size is checked (see joins.lookup_join).
+    joined as adaptive execution sees fit.
     """
-    from .joins import lookup_join
-
     codes = branches.select("bsb").where(F.col("bsb").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    flagged = lookup_join(accounts, codes, "bsb", how="left")
+    flagged = accounts.join(codes, "bsb", "left")
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import all_present, names_where, ts_literal
 from ..schema import MONEY_SUM, TableSpec
-from .joins import lookup_join, present_in_target
 from .loads import FILE_ORDER, after_mark, first_per_key, rows_to_append
 
 
@@ -21,8 +20,7 @@ def late_rows_skipped(batch: DataFrame, target: DataFrame, mark: object, key: st
     """Per day: batch rows at or before the mark whose id the target never saw
     (or that have no id).  Exact repeats count each time."""
     late = batch.where(~after_mark("transaction_date", mark))
-    seen = present_in_target(late.where(F.col(key).isNotNull()), target, key).select(key).distinct()
-    unseen = lookup_join(late, seen.withColumn("_seen", F.lit(True)), key, how="left").where(F.col("_seen").isNull())
+    unseen = late.join(target.select(key), key, "left_anti")
     return unseen.groupBy(F.to_date("transaction_date").alias("txn_day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.col(key)).alias("distinct_ids"),
@@ -35,12 +33,10 @@ def resent_conflicts(batch: DataFrame, target: DataFrame, spec: TableSpec) -> Da
     differing columns in table order (nulls equal, text exact)."""
     key = spec.key
     values = [c for c in spec.file_names if c != key]
-    # Only the target rows whose key the batch names take part: the target is
-    # scanned and semi-joined to the batch keys, never shuffled whole.
-    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    tgt = present_in_target(target, batch_keys, key).select(key, *[F.col(c).alias(f"_t_{c}") for c in values])
-    joined = lookup_join(batch.where(F.col(key).isNotNull()), tgt, key, how="inner")
-    changed = names_where([(c, ~F.col(c).eqNullSafe(F.col(f"_t_{c}"))) for c in values])
+    # The target travels as its key and a 64-bit print per value, never at full width.
+    tgt = target.select(key, *[F.xxhash64(c).alias(f"_t_{c}") for c in values])
+    joined = batch.where(F.col(key).isNotNull()).join(tgt, key)
+    changed = names_where([(c, F.xxhash64(c) != F.col(f"_t_{c}")) for c in values])
     return joined.select("file_name", "line_no", key, changed.alias("changed")).where(F.size("changed") > 0)
 
 
@@ -62,7 +58,7 @@ def orphan_transactions(batch: DataFrame, master: DataFrame, feed: DataFrame) ->
         F.col("account_id").isNotNull()
     ).distinct()
     rows = batch.where(F.col("account_id").isNotNull())
-    return lookup_join(rows, known, "account_id", how="left_anti").select(
+    return rows.join(known, "account_id", "left_anti").select(
         "file_name", "line_no", "transaction_id", "account_id"
     )
 
@@ -74,7 +70,7 @@ def account_identity_mismatch(batch: DataFrame, master: DataFrame) -> DataFrame:
         F.col("bsb").alias("master_bsb"),
         F.col("account_number").alias("master_account_number"),
     )
-    joined = lookup_join(batch.where(F.col("account_id").isNotNull()), m, "account_id", how="inner")
+    joined = batch.where(F.col("account_id").isNotNull()).join(m, "account_id")
     differs = ~F.col("bsb").eqNullSafe(F.col("master_bsb")) | ~F.col("account_number").eqNullSafe(
         F.col("master_account_number")
     )
@@ -98,7 +94,7 @@ def unknown_branch_codes(master: DataFrame, feed: DataFrame, batch: DataFrame, b
     txns = batch.where(F.col("bsb").isNotNull()).groupBy("bsb").agg(F.count(F.lit(1)).alias("transactions"))
     used = accounts.join(txns, "bsb", "full_outer")
     codes = branches.select("bsb").where(F.col("bsb").isNotNull()).distinct()
-    return lookup_join(used, codes, "bsb", how="left_anti").select(
+    return used.join(codes, "bsb", "left_anti").select(
         "bsb",
         F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts"),
         F.coalesce(F.col("transactions"), F.lit(0)).cast("long").alias("transactions"),
@@ -171,9 +167,9 @@ def load_breakdown_by_file(batch: DataFrame, target: DataFrame, spec: TableSpec,
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     firsts = positions.groupBy(key).agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
-    known = present_in_target(firsts.select(key), target, key).withColumn("_known", F.lit(True))
-    firsts = lookup_join(firsts, known, key, how="left")
-    ranked = lookup_join(positions, firsts, key, how="inner")
+    known = firsts.select(key).join(target.select(key), key, "left_semi").withColumn("_known", F.lit(True))
+    firsts = firsts.join(known, key, "left")
+    ranked = positions.join(firsts, key)
     is_first = (F.col("_first.file_name") == F.col("file_name")) & (F.col("_first.line_no") == F.col("line_no"))
     in_target = F.coalesce(F.col("_known"), F.lit(False))
     per_position = ranked.select(

@@ -11,7 +11,7 @@ issue lines and the mark reach the driver.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import missing_columns, ts_literal
 from ..operators import audit, loads, quality
+from ..operators.joins import absent_from_target
+from ..operators.loads import LoadError
 from ..schema import ACCOUNTS, EPOCH, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import require_inputs
-from ..operators.joins import absent_from_target
 from ..sources.store import TableStore
 
 LEDGER = "txn_ledger"
@@ -31,10 +32,6 @@ RUN_LOG = "run_log"
 QUARANTINE = "txn_rejected"
 
 
-class LoadError(RuntimeError):
-    """A batch that must not be loaded at all (nothing was written)."""
-
-
 @dataclass
 class TransactionLoad:
     rows_read: int = 0
@@ -101,36 +98,19 @@ def load_transactions(
     # rejected for its missing date rather than skipped.
     after = F.lit(True) if mark is None else F.coalesce(loads.after_mark("transaction_date", mark), F.lit(False))
     complete = loads.all_present(spec.required)
-    candidate = after & complete
-    order = list(loads.FILE_ORDER)
-    rest = [c for c in batch.columns if c != key and c not in order]
-    # One aggregation keyed by id gives both the batch counts and the first
-    # candidate row per id (combined map-side, so a repeated id is reduced
-    # before the shuffle); the counts are then summed over the ids.
-    per_id = batch.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.when(~after, 1)).alias("_skipped"),
-        F.count(F.when(after & ~complete, 1)).alias("_rejected"),
-        F.count(F.when(after & loads.too_long(spec), 1)).alias("_too_long"),
-        F.count(F.when(candidate, 1)).alias("_n"),
-        F.min(F.when(candidate, F.struct(*order, *rest))).alias("_first"),
-    ).persist()
-    stats = per_id.agg(
-        F.sum("_rows").alias("rows_read"),
-        F.sum("_skipped").alias("skipped"),
-        F.sum("_rejected").alias("rejected"),
-        F.sum("_too_long").alias("too_long"),
-        F.sum("_n").alias("candidates"),
-        F.count("_first").alias("firsts"),
+    stats = batch.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(~after, 1)).alias("skipped"),
+        F.count(F.when(after & ~complete, 1)).alias("rejected"),
+        F.count(F.when(after & loads.too_long(spec), 1)).alias("too_long"),
+        F.count(F.when(after & complete, 1)).alias("candidates"),
     ).first()
     if stats["too_long"]:
-        per_id.unpersist()
-        raise LoadError(f"{stats['too_long']} rows hold a value longer than its declared length in {table}")
-
-    firsts = per_id.where(F.col("_first").isNotNull()).select(
-        key, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]]
-    )
-    n_firsts = stats["firsts"]
+        raise LoadError(f"{stats['too_long']} rows hold a value longer than its declared length in {table}", stats["rejected"])
+    # Only candidates are grouped: the mark and the required columns filter the scan.
+    considered = loads.complete_rows(batch, spec) if mark is None else loads.load_candidates(batch, mark, spec)
+    firsts = loads.first_per_key(considered, key, count_as=None).persist()
+    n_firsts = firsts.count()
     n_candidates = stats["candidates"] or 0
     new = absent_from_target(firsts, target, key, batch_rows=n_firsts)
     rows = new.select(*spec.file_names).withColumn("loaded_at", ts_literal(as_of)).persist()
@@ -152,7 +132,7 @@ def load_transactions(
     if inserted > 0:
         result.version_path = store.append(table, rows, max_ts=new_stats["latest"]).path
     rows.unpersist()
-    per_id.unpersist()
+    firsts.unpersist()
     return result
 
 
@@ -176,14 +156,17 @@ def load_accounts(store: TableStore, feed: DataFrame, as_of: object, spec: Table
     attributes and the last row's balance; known accounts take only the new
     balance and load time.  The snapshot replaces the old one atomically.
     """
-    master = store.read(MASTER)
-    collapsed = loads.collapse_accounts(feed, spec)
-    merged = loads.upsert(master, collapsed, spec, as_of)
-    counts = loads.upsert_counts(merged).first()
     read = feed.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(~loads.all_present(spec.required), 1)).alias("rejected"),
+        F.count(F.when(loads.all_present(spec.required) & loads.too_long(spec, spec.file_names), 1)).alias("too_long"),
     ).first()
+    if read["too_long"]:
+        raise LoadError(f"{read['too_long']} rows hold a value longer than its declared length in {MASTER}", read["rejected"])
+    master = store.read(MASTER)
+    collapsed = loads.collapse_accounts(feed, spec)
+    merged = loads.upsert(master, collapsed, spec, as_of)
+    counts = loads.upsert_counts(merged).first()
     store.replace(MASTER, merged.select(*spec.names))
     return AccountLoad(
         rows_read=read["rows_read"],
@@ -226,8 +209,8 @@ class DailyRun:
 
 def daily_ingest(
     store: TableStore,
-    txn_batch: DataFrame,
-    acct_batch: DataFrame,
+    txn_batch: DataFrame | Callable[[], DataFrame],
+    acct_batch: DataFrame | Callable[[], DataFrame],
     as_of: object,
     dag_id: str,
     input_paths: Sequence[str] = (),
@@ -237,14 +220,13 @@ def daily_ingest(
     transactions and audit the run.
 
     A failed step stops the later loads; the audit row is written in every case,
-    with status FAILED and 0 rows after a failure.  Each table is published on its
+    with status FAILED and 0 rows after a failure.  Batches given as functions are opened
+    inside the run, so an input that is missing or unreadable is audited too.  Each table is published on its
     own, so accounts stay updated when the transaction load fails.
     """
     started = as_of
     run_date = str(as_of)[:10]
-    # The batch is read by the profile and by several load steps; keep it for the
-    # run (a lost block is recomputed from the source files).
-    txn_batch = txn_batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch: DataFrame | None = None
     qres: QualityResult | None = None
     acct: AccountLoad | None = None
     txn: TransactionLoad | None = None
@@ -252,12 +234,16 @@ def daily_ingest(
     try:
         if input_paths:
             require_inputs(store.spark, input_paths)
-        qres = check_quality(txn_batch, as_of)
-        acct = load_accounts(store, acct_batch, as_of)
-        txn = load_transactions(store, txn_batch, as_of, quarantine=True)
+        # The batch is read by the profile and by several load steps; keep it for the
+        # run (a lost block is recomputed from the source files).
+        batch = (txn_batch() if callable(txn_batch) else txn_batch).persist(StorageLevel.MEMORY_AND_DISK)
+        qres = check_quality(batch, as_of)
+        acct = load_accounts(store, acct_batch() if callable(acct_batch) else acct_batch, as_of)
+        txn = load_transactions(store, batch, as_of, quarantine=True)
     except Exception as exc:
         error = exc
-    txn_batch.unpersist()
+    if batch is not None:
+        batch.unpersist()
     failed = error is not None
     row = write_audit(
         store,
@@ -265,7 +251,7 @@ def daily_ingest(
         run_date,
         started,
         0 if failed or txn is None else txn.inserted,
-        None if failed or txn is None else txn.rejected,
+        getattr(error, "rejected", None) if failed or txn is None else txn.rejected,
         qres.issues if qres else [],
         failed,
     )

@@ -57,8 +57,8 @@ def daily_ingest(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> Da
     inp, store = open_run(spark, folder, "daily-ingest")
     run = jobs.daily_ingest(
         store,
-        inp.txn_feed,
-        inp.acct_feed,
+        lambda: inp.txn_feed,
+        lambda: inp.acct_feed,
         as_of,
         DAG_ID,
         input_paths=[inp.path("txn_feed"), inp.path("acct_feed")],

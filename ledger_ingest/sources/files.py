@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.csv_text import csv_record
-from ..operators.joins import lookup_join
 from ..schema import TableSpec
 from ..tables import checkpointed
 
@@ -88,7 +87,7 @@ def file_headers_of(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return {r["path"]: r["header"].split(",") for r in first.collect()}
 
 
-def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_name: bool = False) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_name: bool = False, strict: bool = False) -> DataFrame:
     """Read headed CSV files with the declared columns, typed, never inferred.
 
     By default every file's header must list the declared columns in declared
@@ -99,8 +98,8 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_name: bool = Fa
     declared default takes it, and a file naming an unknown column, repeating
     one or lacking another is refused, naming the file.
 
-    Values are read as text and cast with try_cast, so a bad value becomes null
-    rather than failing the read.  Quoted fields may hold line breaks, so each
+    Values are read as text.  One that does not convert becomes null, or with `strict`
+    fails the read, naming its file, column and text.  Quoted fields may hold line breaks, so each
     file is read whole by one task; the output carries file_name and line_no
     (the record's number in its file, the header being 1).
     """
@@ -131,13 +130,21 @@ def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_name: bool = Fa
             raw = raw.unionByName(part)
     raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     firsts = raw.groupBy("file_name").agg(F.min("_pos").alias("_first_pos"))
-    numbered = lookup_join(raw, firsts, "file_name", how="inner")
-    typed = [F.col(c).try_cast(spec.type_of(c)).alias(c) for c in declared]
+    numbered = raw.join(firsts, "file_name")
+    typed = [_typed(c, spec, strict).alias(c) for c in declared]
     return numbered.select(
         *typed, "file_name", (F.col("_pos") - F.col("_first_pos") + 2).alias("line_no")
     )
 
 
+def _typed(name: str, spec: TableSpec, strict: bool) -> Column:
+    value = F.col(name).try_cast(spec.type_of(name))
+    if not strict:
+        return value
+    message = F.concat(F.col("file_name"), F.lit(f": {name} cannot hold '"), F.col(name), F.lit("'"))
+    return F.when(value.isNull() & F.col(name).isNotNull(), F.raise_error(message).cast(spec.type_of(name))).otherwise(value)
+
+
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under `path` as (file_name, arrived_at, line_no, line)."""
     raw = spark.read.text(path).select(
@@ -164,7 +171,7 @@ def number_split_lines(raw: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = lookup_join(raw, blocks, ["file_name", "_block"], how="inner")
+    numbered = raw.join(blocks, ["file_name", "_block"])
     return numbered.select(
         "file_name",
         "arrived_at",

@@ -31,12 +31,17 @@ TOTALS_SCHEMA = StructType(
 DISTINCT_SCHEMA = StructType([StructField("batch_id", LongType(), True), StructField("new_ids", LongType(), True)])
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of a table folder, or over one Parquet
-    file (its folder is watched for that file name)."""
+    file (its folder is watched for that file name).
+
+    Without a limit, all files present come in one micro-batch, so file order is that
+    of the rows' file names and not of the files' modification times."""
     schema = spark.read.parquet(path).schema
     files = [r["path"] for r in input_manifest(spark, [path]).select("path").limit(2).collect()]
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     name = path.rstrip("/").rsplit("/", 1)[-1]
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
         parent = path.rstrip("/").rsplit("/", 1)[0]
@@ -115,7 +120,11 @@ def append_batch(
     table: str = "txn_ledger",
 ) -> int:
     """Append a micro-batch's complete, first-per-id rows whose ids the ledger
-    lacks.  Replaying the batch appends nothing: its ids are then in the ledger."""
+    lacks.  Replaying the batch appends nothing: its ids are then in the ledger.
+    A complete row with a value over its declared length fails the batch."""
+    long_rows = loads.complete_rows(batch, spec).where(loads.too_long(spec, spec.file_names)).count()
+    if long_rows:
+        raise loads.LoadError(f"{long_rows} rows hold a value longer than its declared length in {table}")
     target = store.read(table)
     rows = loads.rows_to_append(batch, target, spec, as_of, mark=None)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("transaction_date").alias("latest")).first()

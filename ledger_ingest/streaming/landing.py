@@ -7,24 +7,27 @@ is checked and its fields bound by name, unloadable lines are set aside, the
 quality profile is taken, new rows are appended behind the ledger's mark, and
 one audit row is written.  The stream's checkpoint records which files were
 processed, so a restart continues with the next file and never rereads one.
-A replayed micro-batch appends nothing (its ids are already in the ledger) and
-does not audit twice (the run is keyed by the file's arrival time).
+A replayed micro-batch appends nothing twice: its ids are already in the ledger, its
+bad lines in the quarantine, and files with a finished run are listed by name.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..operators import landing
-from ..operators.joins import lookup_join
+from ..functions.columns import ts_literal
+from ..operators import landing, loads
 from ..plans import jobs
-from ..schema import RUNS
+from ..schema import RUNS, TRANSACTIONS
 from ..sources.files import number_split_lines
 from ..sources.store import TableStore
 
 LANDING_DAG = "ledger_landing_ingest"
 QUARANTINE = "txn_landing_quarantine"
+# Names of the files whose run has been audited.
+FINISHED = "txn_landing_finished"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, file_name: Column | None = None) -> DataFrame:
@@ -58,28 +61,31 @@ def process_file(
     arrival time."""
     lines = number_lines(batch)
     if arrivals is not None:
-        lines = lookup_join(lines.drop("arrived_at"), arrivals, "file_name", how="inner")
+        lines = lines.drop("arrived_at").join(arrivals, "file_name")
     lines = lines.persist()
     files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).orderBy("arrived_at").collect()
     if not files:
         lines.unpersist()
         return
     clock = max(r["arrived_at"] for r in files)
-    already = (
-        store.read(jobs.RUN_LOG)
-        .where((F.col("dag_id") == dag_id) & (F.col("started_at") == F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz")))
-        .limit(1)
-        .count()
-    )
+    stamp = ts_literal(clock)
+    store.ensure(FINISHED, T.StructType([T.StructField("file_name", T.StringType())]))
+    names = [r["file_name"] for r in files]
+    already = store.read(FINISHED).where(F.col("file_name").isin(names)).limit(1).count()
     rows = landing.loadable_rows(lines).persist()
     qres = jobs.check_quality(rows, clock)
     error = None
     res = None
     try:
-        bad = landing.quarantine_bad_lines(lines)
+        # A value over its declared length sets its line aside; the others still load.
+        long_rows = rows.where(loads.too_long(TRANSACTIONS, TRANSACTIONS.file_names)).select("file_name", "line_no")
+        long_lines = lines.join(long_rows, ["file_name", "line_no"]).select("file_name", "line_no", F.lit("too_long").alias("reason"), "line")
+        bad = landing.quarantine_bad_lines(lines).unionByName(long_lines).dropDuplicates(["file_name", "line_no"])
+        if store.exists(QUARANTINE):
+            bad = bad.join(store.read(QUARANTINE).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         if bad.limit(1).count():
-            store.append(QUARANTINE, bad.withColumn("quarantined_at", F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz")))
-        res = jobs.load_transactions(store, rows, clock)
+            store.append(QUARANTINE, bad.withColumn("quarantined_at", stamp))
+        res = jobs.load_transactions(store, rows.join(long_rows, ["file_name", "line_no"], "left_anti"), clock)
     except Exception as exc:
         error = exc
     if not already:
@@ -94,9 +100,10 @@ def process_file(
             qres.issues,
             failed,
         )
+        store.append(FINISHED, store.spark.createDataFrame([(name,) for name in names], "file_name string"))
     rows.unpersist()
     lines.unpersist()
-    if error is not None and not isinstance(error, jobs.LoadError):
+    if error is not None:
         raise error
 
 

@@ -48,12 +48,14 @@ class Inputs:
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Jobs write their tables and checkpoints under it.  Only when the session
-    names none (a single-machine session, as in tests) is a fresh local folder
-    created and recorded as the checkpoint folder.
+    Jobs write their tables and checkpoints under it.  A session that runs on this
+    machine alone may leave it unset and gets a fresh local folder; on a cluster
+    that is an error, since other machines could not read the files.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         folder = tempfile.mkdtemp(prefix="ledger-ingest-")
         try:
             spark.conf.set("spark.checkpoint.dir", folder)

@@ -213,6 +213,68 @@ def test_an_over_long_value_fails_the_load_without_writing(spark, scratch_dir):
     assert store.read("txn_ledger").count() == 1
 
 
+def test_account_load_and_stream_append_refuse_over_long_text(spark, scratch_dir):
+    from ledger_ingest.plans.jobs import LoadError, load_accounts
+    from ledger_ingest.streaming.feed import append_batch
+
+    store = _store(spark, scratch_dir, [txn("L1", date=TS(2024, 12, 20))])
+    accounts = spark.read.parquet(os.path.join(data_dir("sf0.001"), "acct_feed.parquet"))
+    with pytest.raises(LoadError):
+        load_accounts(store, accounts.withColumn("account_id", F.rpad("account_id", 60, "x")), "2025-01-01 00:00:00")
+    with pytest.raises(LoadError):
+        append_batch(store, feed_df(spark, [txn("T" * 60)]), 0, "2025-01-01 00:00:00")
+
+
+def test_a_missing_input_leaves_one_failed_audit_row(spark, scratch_dir):
+    from ledger_ingest.__main__ import main
+
+    store = os.path.join(scratch_dir, "store")
+    missing = os.path.join(scratch_dir, "nothing")
+    with pytest.raises(Exception, match="nothing"):
+        main(["daily", "--transactions", missing, "--accounts", missing, "--store", store, "--as-of", "2025-01-01 00:00:00"])
+    assert [r.status for r in TableStore(spark, store).read("run_log").collect()] == ["FAILED"]
+
+
+@pytest.mark.parametrize("bad", [("2024-12-21 10:00:00", "21/12/2024 10:00"), (",10.00,", ",99999999999999.00,")])
+def test_a_csv_value_that_does_not_convert_fails_the_run_before_any_load(spark, scratch_dir, bad):
+    """The second file row is broken on purpose."""
+    from ledger_ingest.__main__ import main
+    from ledger_ingest.sources.files import csv_export
+
+    rows = feed_df(spark, [txn("A1", date=TS(2024, 12, 21, 10)), txn("A2", date=TS(2024, 12, 22, 10))])
+    folder, store = os.path.join(scratch_dir, "txns"), os.path.join(scratch_dir, "store")
+    csv_export(rows.select(*TRANSACTIONS.file_names), folder, ["transaction_id"])
+    accounts = spark.read.parquet(os.path.join(data_dir("sf0.001"), "acct_master.parquet")).select(*ACCOUNTS.file_names)
+    csv_export(accounts, os.path.join(scratch_dir, "accts"), ["account_id"])
+    changed = 0
+    for name in os.listdir(folder):
+        path = os.path.join(folder, name)
+        if name.startswith("part-"):
+            with open(path, encoding="utf-8", newline="") as file:
+                text = file.read()
+            changed += bad[0] in text
+            os.makedirs(os.path.join(scratch_dir, "broken"), exist_ok=True)
+            with open(os.path.join(scratch_dir, "broken", f"{name}.csv"), "w", encoding="utf-8", newline="") as file:
+                file.write(text.replace(*bad, 1))
+    assert changed
+    with pytest.raises(Exception, match="cannot hold"):
+        main(["daily", "--transactions", os.path.join(scratch_dir, "broken"), "--accounts", os.path.join(scratch_dir, "accts"),
+              "--store", store, "--as-of", "2025-01-01 00:00:00"])
+    tables = TableStore(spark, store)
+    assert [r.status for r in tables.read("run_log").collect()] == ["FAILED"]
+    assert tables.read("txn_ledger").count() == 0
+
+
+def test_a_cluster_session_must_name_its_shared_folder():
+    from types import SimpleNamespace
+
+    from ledger_ingest.tables import shared_folder
+
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_a_write_that_is_never_published_stays_invisible(spark, scratch_dir):
     store = _store(spark, scratch_dir, [txn("L1", date=TS(2024, 12, 20))])
     staged = store.stage("txn_ledger", ledger_df(spark, [txn("CRASH")]))
@@ -258,15 +320,11 @@ def test_upsert_inserts_new_refreshes_known_and_keeps_the_rest(spark):
 # --- joins, quality, generator --------------------------------------------------------
 
 
-def test_split_join_returns_what_a_broadcast_join_returns(spark):
-    big = spark.createDataFrame(
-        [("HOT" if i % 3 else f"K{i % 11}", i) for i in range(600)] + [(None, -1)], "k string, v long"
-    )
-    lookup = spark.createDataFrame([("HOT", "h")] + [(f"K{i}", f"k{i}") for i in range(0, 11, 2)], "k string, w string")
-    for how in ("inner", "left", "left_anti", "left_semi"):
-        a = joins.lookup_join(big, lookup, "k", how=how)
-        b = joins.lookup_join(big, lookup, "k", how=how, max_broadcast_rows=0)
-        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(*a.columns).collect()), key=repr)
+def test_keys_absent_from_the_target_are_the_same_at_every_size(spark):
+    batch = spark.createDataFrame([(f"K{i}", i) for i in range(20)], "k string, v long")
+    target = spark.createDataFrame([(f"K{i}",) for i in range(0, 40, 2)], "k string")
+    for rows in (None, 20, joins.BROADCAST_ROWS + 1):
+        assert {r.v for r in joins.absent_from_target(batch, target, "k", rows).collect()} == set(range(1, 20, 2))
 
 
 def test_quality_report_messages_and_order(spark):

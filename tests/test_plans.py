@@ -3,7 +3,9 @@ the ledger is never shuffled by the load, and no row-at-a-time Python runs."""
 
 from __future__ import annotations
 
+from ledger_ingest.operators import loads
 from ledger_ingest.plans import reports
+from ledger_ingest.schema import TRANSACTIONS
 
 from .conftest import data_dir
 
@@ -15,18 +17,23 @@ def plan_text(df, capsys) -> str:
 
 
 def test_the_mark_and_required_checks_reach_the_batch_scan(spark, capsys):
-    text = plan_text(reports.incremental_load(spark, data_dir("sf0.01")), capsys)
-    assert "PushedFilters: [GreaterThan(transaction_date," in text
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-
-
-def test_the_ledger_is_read_for_its_key_only_and_not_shuffled(spark, capsys):
-    text = plan_text(reports.incremental_load(spark, data_dir("sf0.01")), capsys)
-    scans = [block for block in text.split("\n\n") if "txn_ledger.parquet" in block and "Scan parquet" in block]
-    assert scans and all("ReadSchema: struct<transaction_id:string>" in s for s in scans)
-    exchanges = [block for block in text.split("\n\n") if block.lstrip("(0123456789) ").startswith("Exchange")]
-    assert all("transaction_id" not in e or "hashpartitioning(transaction_id" in e for e in exchanges)
-    assert "LeftAnti" in text and "BroadcastHashJoin" in text
+    batch = spark.read.parquet(f"{data_dir('sf0.01')}/txn_feed.parquet")
+    firsts = loads.first_per_key(loads.load_candidates(batch, "2024-12-19 00:00:00", TRANSACTIONS), "transaction_id")
+    text = plan_text(firsts, capsys)
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert "GreaterThan(transaction_date," in pushed and "IsNotNull(transaction_id)" in pushed
+
+
+def test_resent_conflicts_never_shuffles_the_ledger_at_full_width(spark, capsys):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reports.resent_conflicts(spark, data_dir("sf0.01"))
+        text = plan_text(plan, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    exchanges = [block for block in text.split("\n\n") if "Exchange\n" in block and "_t_" in block]
+    assert exchanges and all("description#" not in block.replace("_t_description#", "") for block in exchanges)
 
 
 def test_quality_report_reads_five_columns_in_one_pass(spark, capsys):

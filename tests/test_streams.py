@@ -125,3 +125,51 @@ def test_landing_stream_runs_once_per_file_and_resumes(spark, scratch_dir):
     assert bad == {("c.csv", 2): "unparseable:transaction_date", ("c.csv", 3): "field_count"}
     again = run_landing_stream(spark, landing, TableStore(spark, store.root), ck)
     assert again.count() == 3
+
+
+def _ledger_store(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "store"))
+    folder = data_dir("sf0.001")
+    store.register_many({name: os.path.join(folder, f"{name}.parquet") for name in ("txn_ledger", "run_log")})
+    return store
+
+
+def test_landed_files_of_one_moment_are_each_audited_and_lose_no_row(spark, scratch_dir):
+    """Made-up files that arrive together; one holds an over-long merchant name and a short line."""
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    header = "transaction_id,account_id,bsb,account_number,transaction_date,amount,transaction_type,merchant_name," \
+             "merchant_category,merchant_state,description,balance_after,channel,status"
+    row = "{},ACC1,062-001,0000000001,2030-01-0{} 10:00:00,5.00,DEBIT,{},Retail,NSW,d,1.00,ATM,SETTLED"
+    files = {"a.csv": [header, row.format("A1", 2, "Shop")],
+             "b.csv": [header, row.format("B1", 3, "M" * 300), row.format("B2", 4, "Shop"), "B3,ACC1"]}
+    for name, lines in files.items():
+        with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(lines) + "\r\n")
+        os.utime(os.path.join(landing, name), (1_800_000_000, 1_800_000_000))
+    store = _ledger_store(spark, scratch_dir)
+    runs = run_landing_stream(spark, landing, store, os.path.join(scratch_dir, "ck"))
+    assert sorted(r.rows_ingested for r in runs.collect()) == [1, 1]
+    assert store.read("txn_ledger").where("transaction_id in ('A1', 'B2')").count() == 2
+    # A lost checkpoint replays both files: nothing is loaded, set aside or audited again.
+    again = run_landing_stream(spark, landing, store, os.path.join(scratch_dir, "ck2"))
+    assert again.count() == 2
+    bad = sorted((r.file_name, r.line_no, r.reason) for r in store.read("txn_landing_quarantine").collect())
+    assert bad == [("b.csv", 2, "too_long"), ("b.csv", 4, "field_count")]
+
+
+def test_append_stream_follows_file_names_not_modification_times(spark, scratch_dir):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "txn_feed.parquet"))
+    row = feed.where("transaction_id is not null").limit(1).withColumn("transaction_id", F.lit("NEW"))
+    row = row.fillna({"account_id": "ACC1", "transaction_type": "DEBIT"}).withColumn("amount", F.lit("1").cast("decimal(12,2)"))
+    row = row.withColumn("transaction_date", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+    folder = os.path.join(scratch_dir, "feed")
+    for i, name in enumerate(("f2", "f1")):
+        row.withColumn("file_name", F.lit(name)).withColumn("description", F.lit(name)).coalesce(1).write.mode("append").parquet(folder)
+        for file in os.listdir(folder):
+            if os.stat(os.path.join(folder, file)).st_mtime > 1_800_000_100:
+                continue
+            os.utime(os.path.join(folder, file), (1_800_000_200 + i, 1_800_000_200 + i))
+    store = _ledger_store(spark, scratch_dir)
+    run_append_stream(parquet_stream(spark, folder), store, os.path.join(scratch_dir, "ck"), CLOCK)
+    assert [r.description for r in store.read("txn_ledger").where("transaction_id = 'NEW'").collect()] == ["f1"]
