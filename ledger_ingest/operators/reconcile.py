@@ -199,3 +199,39 @@ def load_breakdown_by_file(batch: DataFrame, target: DataFrame, spec: TableSpec,
         F.coalesce("target_conflicts", zero).alias("target_conflicts"),
         F.coalesce("inserted", zero).alias("inserted"),
     )
+
+
+def account_balance_drift(feed: DataFrame, master: DataFrame, ledger: DataFrame, spec: TableSpec) -> DataFrame:
+    """Accounts whose newly delivered balance is not their earlier balance plus their
+    ledger transactions (credits add, everything else subtracts)."""
+    stated = feed.where(all_present(spec.required)).groupBy("account_id").agg(
+        F.max_by("balance", F.struct(*FILE_ORDER)).alias("stated")
+    )
+    credit = F.upper(F.trim("transaction_type")) == "CREDIT"
+    signed = F.when(F.coalesce(credit, F.lit(False)), F.col("amount")).otherwise(-F.col("amount"))
+    moved = ledger.groupBy("account_id").agg(F.sum(signed).alias("moved"))
+    expected = (F.col("balance") + F.coalesce("moved", F.lit(0).cast(MONEY_SUM))).cast(MONEY_SUM)
+    joined = stated.join(master.select("account_id", "balance"), "account_id").join(moved, "account_id", "left")
+    return (
+        joined.select("account_id", "stated", expected.alias("expected"))
+        .withColumn("drift", (F.col("stated") - F.col("expected")).cast(MONEY_SUM))
+        .where("drift != 0")
+    )
+
+
+def audit_reconciliation(runs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per calendar day, also days without runs: logged runs and rows against the rows
+    the ledger received."""
+    finished = F.col("status").isin("SUCCESS", "SUCCESS_WITH_WARNINGS")
+    logged = runs.groupBy(F.col("run_date").alias("day")).agg(
+        F.count("*").alias("runs"), F.count_if(finished).alias("finished"), F.sum("rows_ingested").alias("logged")
+    )
+    loaded = ledger.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count("*").alias("loaded"))
+    known = logged.select("day").unionByName(loaded.select("day"))
+    days = known.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    met = days.join(logged, "day", "left").join(loaded, "day", "left")
+    return met.select(
+        "day", count("runs").alias("runs"), count("finished").alias("finished"), (count("finished") == 0).alias("missed"),
+        count("logged").alias("logged"), count("loaded").alias("loaded"), (count("loaded") - count("logged")).alias("gap"),
+    )

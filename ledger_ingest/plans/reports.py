@@ -254,3 +254,13 @@ def apply_status_default(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.detect_redelivered_files(Inputs(spark, folder).txn_landing)
+
+
+def account_balance_drift(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return reconcile.account_balance_drift(inp.acct_feed, inp.acct_master, inp.txn_ledger, ACCOUNTS)
+
+
+def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return reconcile.audit_reconciliation(inp.run_log, inp.txn_ledger)
