@@ -79,13 +79,18 @@ def process_file(
     try:
         # A value over its declared length sets its line aside; the others still load.
         long_rows = rows.where(loads.too_long(TRANSACTIONS, TRANSACTIONS.file_names)).select("file_name", "line_no")
-        long_lines = lines.join(long_rows, ["file_name", "line_no"]).select("file_name", "line_no", F.lit("too_long").alias("reason"), "line")
-        bad = landing.quarantine_bad_lines(lines).unionByName(long_lines).dropDuplicates(["file_name", "line_no"])
-        if store.exists(QUARANTINE):
+        bad, good = landing.quarantine_bad_lines(lines), rows
+        if not long_rows.isEmpty():
+            long_lines = lines.join(long_rows, ["file_name", "line_no"])
+            long_lines = long_lines.select("file_name", "line_no", F.lit("too_long").alias("reason"), "line")
+            bad = bad.unionByName(long_lines).dropDuplicates(["file_name", "line_no"])
+            good = rows.join(long_rows, ["file_name", "line_no"], "left_anti")
+        bad = bad.persist()
+        if not bad.isEmpty() and store.exists(QUARANTINE):
             bad = bad.join(store.read(QUARANTINE).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        if bad.limit(1).count():
+        if not bad.isEmpty():
             store.append(QUARANTINE, bad.withColumn("quarantined_at", stamp))
-        res = jobs.load_transactions(store, rows.join(long_rows, ["file_name", "line_no"], "left_anti"), clock)
+        res = jobs.load_transactions(store, good, clock)
     except Exception as exc:
         error = exc
     if not already:
@@ -100,7 +105,8 @@ def process_file(
             qres.issues,
             failed,
         )
-        store.append(FINISHED, store.spark.createDataFrame([(name,) for name in names], "file_name string"))
+        if not failed:
+            store.append(FINISHED, store.spark.createDataFrame([(name,) for name in names], "file_name string"))
     rows.unpersist()
     lines.unpersist()
     if error is not None:
