@@ -9,8 +9,9 @@ band of coordinates meet in a bucket.  Nobody compares all pairs of a bucket:
 1. documents with equal shingle sets stand behind one representative;
 2. a bucket's members are checked against its best connected member only;
 3. where that leaves a bucket in several groups, its outsiders are checked against
-   the members of other groups, except pairs that cannot reach the threshold
-   because too many of their shingles occur nowhere else.
+   the members of other groups, except pairs that cannot reach the threshold:
+   shingles that occur nowhere else are left out, the others are counted per bin
+   of their hashes, and two sets share at most the smaller count of each bin.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -32,6 +33,8 @@ from ledger_ingest.llm.words import Words, mix, slices, text_bytes
 BAND_ROWS = 4
 # Chance that two documents exactly at the threshold never share a band.
 MISS_RATE = 1e-5
+# Bins in which a set's shingles are counted to bound what two sets can share.
+SIZE_BINS = 32
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -179,21 +182,34 @@ def _open_pairs(met: DataFrame, groups: DataFrame, done: DataFrame, members: Dat
                 owner = np.repeat(part["doc_id"].to_numpy(), [len(s) for s in sets])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), pa.array(owner)], ["shingle", "doc_id"])
 
-    shingles = members.join(split.select("doc_id").distinct(), "doc_id").mapInArrow(spread, "shingle long, doc_id long")
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                part = batch.slice(a, b - a)
+                sets = Words(part["text"], fold_case=True).shingle_sets(words)
+                sizes = [np.bincount((s & np.uint64(SIZE_BINS - 1)).astype(np.int64), minlength=SIZE_BINS) for s in sets]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes, pa.list_(pa.int64()))], ["doc_id", "sizes"])
+
+    texts = members.join(split.select("doc_id").distinct(), "doc_id")
+    place = F.col("shingle").bitwiseAND(SIZE_BINS - 1)
     alone = (
-        shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-        .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone"))
+        texts.mapInArrow(spread, "shingle long, doc_id long")
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+        .where("doc_id = last").groupBy("doc_id")
+        .agg(F.array(*(F.count_if(place == i) for i in range(SIZE_BINS))).alias("alone"))
     )
+    common = F.when(F.col("alone").isNull(), F.col("sizes")).otherwise(F.zip_with("sizes", "alone", lambda x, y: x - y))
+    sizes = texts.mapInArrow(binned, "doc_id long, sizes array<long>").join(alone, "doc_id", "left").select("doc_id", common.alias("common"))
     rated = saved(
-        split.join(alone, "doc_id", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
-        .where(f"100 * common >= {percent} * n_shingles"),
+        split.join(sizes, "doc_id")
+        .where(100 * F.aggregate("common", F.lit(0).cast("long"), lambda x, y: x + y) >= percent * F.col("n_shingles")),
         "split",
     )
     outside = rated.where("component != main").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "component", "common")))
-    shared = F.least("common", "common_a")
+    shared = F.aggregate(F.zip_with("common", "common_a", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
     pairs = (
         outside.join(rated, "bucket")
-        .where((F.col("component") != F.col("component_a")) & (100 * shared >= percent * (F.col("n_shingles") + F.col("n_shingles_a") - shared)))
+        .where((F.col("component") != F.col("component_a")) & ((100 + percent) * shared >= percent * (F.col("n_shingles") + F.col("n_shingles_a"))))
         .select(F.greatest("doc_id", "doc_id_a").alias("a"), F.least("doc_id", "doc_id_a").alias("b"))
         .distinct()
     )
