@@ -1,9 +1,10 @@
 """CSV text as column expressions.
 
-Landed files are handled as tables of lines, so a header can be checked and
-fields bound by name before any value is typed.  These helpers split one line
-into fields, bind fields to header names, parse typed values strictly, and
-format values back into CSV text, all with built-in Spark functions.
+Delivered files are handled as tables of lines or records, so a header can be
+checked and fields bound by name before any value is typed.  These helpers split
+a file into records and a record into fields, bind fields to header names, parse
+typed values strictly, and format values back into CSV text, all with built-in
+Spark functions.
 
 Dialect: comma separated; a field holding a comma or a double quote is wrapped
 in double quotes with inner quotes doubled; an empty field, quoted or not, is a
@@ -20,14 +21,18 @@ from pyspark.sql import functions as F
 # One field per match.  A field starts at the line start or right after a comma
 # (the comma itself is not consumed, so empty fields are never skipped) and is
 # either a quoted run (doubled quotes allowed, closed right before a comma or the
-# end of the line) or plain text up to the next comma.  Possessive quantifiers
+# end of the record) or plain text up to the next comma.  Possessive quantifiers
 # keep the regex engine from backtracking over long quoted text.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+# One record per match, with its line end.  A line feed, or CR LF, ends a record
+# unless it stands inside a quoted field; a CR alone is text.
+_RECORD_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+RECORD_PATTERN = rf"{_RECORD_FIELD}(?:,{_RECORD_FIELD})*+(?:\r?\n|\z)"
 
 # The only timestamp text a file may carry.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Plain decimal numbers, optionally signed.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _unquote(field: Column) -> Column:
@@ -37,6 +42,12 @@ def _unquote(field: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def text_records(content: Column) -> Column:
+    """The records of a file's whole text, without their line ends; empty lines are none."""
+    found = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0)
+    return F.filter(F.transform(found, lambda r: F.regexp_replace(r, r"\r?\n\z", "")), lambda r: r != "")
+
+
 def raw_fields(line: Column) -> Column:
     """Fields of a CSV line as written, quotes still on."""
     return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
@@ -52,6 +63,11 @@ def header_names(header_line: Column) -> Column:
     return F.split(header_line, ",", -1)
 
 
+def quoted_header_names(header_record: Column) -> Column:
+    """Column names of a header record whose names may be quoted."""
+    return F.transform(csv_fields(header_record), lambda name: F.coalesce(name, F.lit("")))
+
+
 def bind(fields: Column, header: Column, name: str) -> Column:
     """The field a header names `name`, or null when the header lacks it."""
     pos = F.array_position(header, F.lit(name)).cast("int")

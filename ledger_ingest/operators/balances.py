@@ -7,9 +7,8 @@ therefore computed in two passes over range-partitioned data:
 
 1. Rows are range-partitioned on (account, order), which splits a busy account
    over several partitions, and sorted within each partition.
-2. Each partition computes running sums of its own rows (a vectorised pandas
-   cumulative sum over Arrow batches).
-   The result is checkpointed, so every later read sees the same partitions.
+2. A window per (partition, account) computes running sums of each part.  The
+   result is checkpointed, so every later read sees the same parts.
 3. The per-(partition, account) totals, a small aggregate, give each partition
    the amount carried in from earlier partitions of the same account.  Only the
    first account of a partition can carry anything in, so the carry table has at
@@ -23,18 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import sum_or_zero
 from ..schema import MONEY, MONEY_SUM
 from ..tables import checkpointed
 
-_NULL_KEY = "\u0000null-key"
-
-
 def signed_amount(amount: str = "amount", type_col: str = "transaction_type") -> Column:
     """+amount for a CREDIT (trimmed, any case), -amount for anything else."""
     is_credit = F.coalesce(F.upper(F.trim(F.col(type_col))) == "CREDIT", F.lit(False))
@@ -49,30 +43,6 @@ def from_cents(cents: Column, dtype=MONEY) -> Column:
     return (cents.cast("decimal(22,0)") / F.lit(100).cast("decimal(3,0)")).cast(dtype)
 
 
-def _local_prefix_sums(key: str):
-    """Running sums of `_v` over consecutive runs of equal keys, per partition,
-    carrying the running value across Arrow batches of the same partition."""
-
-    def run(batches):
-        carry_key = None
-        carry_val = 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_local=pd.Series([], dtype="int64"))
-                continue
-            keys = pdf[key].fillna(_NULL_KEY)
-            values = pdf["_v"].fillna(0).astype("int64")
-            runs = (keys != keys.shift()).cumsum()
-            local = values.groupby(runs).cumsum()
-            if carry_key is not None and keys.iloc[0] == carry_key:
-                local = local + (runs == runs.iloc[0]).astype("int64") * carry_val
-            carry_key = keys.iloc[-1]
-            carry_val = int(local.iloc[-1])
-            yield pdf.assign(_local=local.astype("int64"))
-
-    return run
-
-
 def running_total(
     rows: DataFrame,
     key: str,
@@ -97,13 +67,11 @@ def running_total(
         lead = openings.select(F.col(key), F.col("_v").cast("long").alias("_v"), F.lit(0).alias("_kind"))
         events = events.unionByName(lead, allowMissingColumns=True)
     sort_keys = [key, "_kind", *order]
-    ranged = events.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
-
-    out_schema = StructType(ranged.schema.fields + [StructField("_local", LongType(), True)])
+    ranged = events.repartitionByRange(n, *sort_keys).withColumn("_part", F.spark_partition_id())
+    so_far = Window.partitionBy("_part", key).orderBy("_kind", *order).rowsBetween(Window.unboundedPreceding, 0)
     # Materialised once, so the totals below and the rows they are added to come
     # from the same partitioning.
-    local = checkpointed(ranged.mapInPandas(_local_prefix_sums(key), out_schema))
+    local = checkpointed(ranged.withColumn("_local", F.coalesce(F.sum("_v").over(so_far), F.lit(0))))
 
     totals = local.groupBy("_part", key).agg(sum_or_zero(F.col("_v")).alias("_total"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -215,3 +215,24 @@ def summary(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
         F.col("transactions").cast("long"),
         F.when(n_acc > 0, F.floor(F.col("transactions") / n_acc)).cast("long").alias("avg_per_account"),
     )
+
+
+def measured_profiles(ledger: DataFrame) -> DataFrame:
+    """The generator's parameters per merchant category, measured in a ledger.
+
+    Same layout as the merchant profiles: the category's share of all categorised
+    rows, mean and population deviation of the amount, and its sorted merchants and
+    channels.  The lists grow with the distinct names, not with the rows.
+    """
+    amount = F.col("amount").cast("double")
+    per_category = ledger.where("merchant_category is not null").groupBy("merchant_category").agg(
+        F.count("*").alias("n"),
+        (F.sum("amount").cast("double") / F.count("amount")).alias("mean_amount"),
+        F.stddev_pop(amount).alias("sd_amount"),
+        F.array_sort(F.collect_set("merchant_name")).alias("merchants"),
+        F.array_sort(F.collect_set("channel")).alias("channels"),
+    )
+    total = F.sum("n").over(Window.partitionBy())
+    return per_category.select(
+        "merchant_category", (F.col("n") / total).alias("weight"), "mean_amount", "sd_amount", "merchants", "channels"
+    )

@@ -12,6 +12,8 @@ holding most of the lines still spreads over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,13 @@ def _declared(spec: TableSpec) -> list[str]:
     return spec.file_names
 
 
-def file_headers(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
-    """One row per file: its header names and the header checks."""
+def file_headers(
+    lines: DataFrame, spec: TableSpec = TRANSACTIONS, names: Callable[[Column], Column] = header_names
+) -> DataFrame:
+    """One row per file: its header names (split by `names`) and the header checks."""
     declared = _declared(spec)
     needed = [c for c in declared if c not in OPTIONAL_COLUMNS]
-    header = header_names(F.col("line"))
+    header = names(F.col("line"))
     heads = lines.where(F.col("line_no") == 1).select("file_name", header.alias("header")).dropDuplicates(
         ["file_name"]
     )
@@ -65,14 +69,16 @@ def _typed(name: str, text: Column) -> Column:
     return text
 
 
-def bind_lines(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
+def bind_lines(
+    lines: DataFrame, spec: TableSpec = TRANSACTIONS, names: Callable[[Column], Column] = header_names
+) -> DataFrame:
     """Data lines bound to their file's header, with raw texts and typed values.
 
     Output keeps file_name, line_no, line, the header checks, `count_ok`, the
     text of each declared column as `_t_<name>` and its typed value as `<name>`.
     A missing optional column takes its declared default.
     """
-    heads = file_headers(lines, spec)
+    heads = file_headers(lines, spec, names)
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
     bound = data.join(heads, "file_name")
     fields = csv_fields(F.col("line"))
@@ -190,7 +196,9 @@ def detect_redelivered_files(lines: DataFrame) -> DataFrame:
         "file_name", F.col("_first.file_name").alias("same_as"), "n_lines"
     )
     mine = lines.select("file_name", "line_no", "line").join(cands, "file_name")
-    theirs = lines.select(
+    # Only the files that others may repeat are read as the comparison side.
+    originals = cands.select(F.col("same_as").alias("file_name")).distinct()
+    theirs = lines.join(originals, "file_name", "left_semi").select(
         F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("_their_line")
     )
     compared = mine.join(theirs, ["same_as", "line_no"], "inner")

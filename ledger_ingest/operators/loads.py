@@ -182,9 +182,14 @@ def upsert(
 
 def upsert_counts(merged: DataFrame) -> DataFrame:
     """Keys inserted, updated and kept by an upsert, and the resulting row count."""
-    return merged.agg(
+    return merged.agg(*upsert_measures())
+
+
+def upsert_measures() -> list[Column]:
+    """The aggregates of upsert_counts, also usable while the merged rows are written."""
+    return [
         F.count(F.when(~F.col("_in_master") & F.col("_in_feed"), 1)).alias("keys_inserted"),
         F.count(F.when(F.col("_in_master") & F.col("_in_feed"), 1)).alias("keys_updated"),
         F.count(F.when(F.col("_in_master") & ~F.col("_in_feed"), 1)).alias("keys_kept"),
         F.count(F.lit(1)).alias("master_rows"),
-    )
+    ]

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import missing_columns, ts_literal
@@ -138,14 +138,14 @@ def load_transactions(
 
 def rejected_with_clock(batch: DataFrame, spec: TableSpec, mark: object, as_of: object) -> DataFrame:
     """Rows a load rejects for missing values (after the mark, when there is
-    one), naming the missing columns, stamped with the run's clock."""
+    one), whole and with the names of the missing columns, stamped with the run's clock."""
     considered = batch if mark is None else loads.filter_after_mark(batch, mark)
     return considered.where(~loads.all_present(spec.required)).select(
         "file_name",
         "line_no",
-        spec.key,
+        *spec.file_names,
         missing_columns(spec.required).alias("missing"),
-        ts_literal(as_of).alias("rejected_at"),
+        ts_literal(as_of).alias("as_of"),
     )
 
 
@@ -166,8 +166,10 @@ def load_accounts(store: TableStore, feed: DataFrame, as_of: object, spec: Table
     master = store.read(MASTER)
     collapsed = loads.collapse_accounts(feed, spec)
     merged = loads.upsert(master, collapsed, spec, as_of)
-    counts = loads.upsert_counts(merged).first()
-    store.replace(MASTER, merged.select(*spec.names))
+    # The counts are taken while the snapshot is written, so the merge runs once.
+    seen = Observation("account upsert")
+    store.replace(MASTER, merged.observe(seen, *loads.upsert_measures()).select(*spec.names))
+    counts = seen.get
     return AccountLoad(
         rows_read=read["rows_read"],
         rejected=read["rejected"],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audit, balances, landing, loads, quality, reconcile
+from ..operators import audit, balances, generate, landing, loads, quality, reconcile
 from ..schema import ACCOUNTS, TRANSACTIONS
 from ..tables import Inputs
 
@@ -264,3 +264,8 @@ def account_balance_drift(spark: SparkSession, folder: str) -> DataFrame:
 def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return reconcile.audit_reconciliation(inp.run_log, inp.txn_ledger)
+
+
+def measure_merchant_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Generator parameters per merchant category as the real ledger shows them."""
+    return generate.measured_profiles(Inputs(spark, folder).txn_ledger)

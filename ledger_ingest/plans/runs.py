@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import ts_literal
 from ..operators import loads, quality
 from ..schema import ACCOUNTS, RUNS, TRANSACTIONS
-from ..sources.files import csv_export, csv_read_back, csv_records
+from ..sources.files import csv_export, csv_read_back, exported_records
 from ..sources.store import TableStore
 from ..tables import Inputs, new_run_folder
 from . import jobs
@@ -72,6 +72,20 @@ def load_transactions_job(spark: SparkSession, folder: str, as_of: str = RUN_CLO
     return _txn_counts(spark, jobs.load_transactions(store, inp.txn_feed, as_of))
 
 
+def load_transactions_job_with_quarantine(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Run the transaction load; returns its counts, one row each, and every rejected
+    row as the quarantine table holds it (outcome 'quarantined')."""
+    inp, store = open_run(spark, folder, "load-with-quarantine")
+    res = jobs.load_transactions(store, inp.txn_feed, as_of, quarantine=True)
+    names = ("rows_read", "skipped", "rejected", "batch_conflicts", "target_conflicts", "inserted")
+    counts = spark.createDataFrame([(name, getattr(res, name)) for name in names], "outcome string, n long")
+    aside = jobs.rejected_with_clock(inp.txn_feed.limit(0), TRANSACTIONS, None, as_of)
+    if store.exists(jobs.QUARANTINE):
+        aside = store.read(jobs.QUARANTINE)
+    aside = aside.select(F.lit("quarantined").alias("outcome"), F.lit(1).cast("long").alias("n"), "*")
+    return aside.unionByName(counts, allowMissingColumns=True)
+
+
 def load_accounts_job(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
     inp, store = open_run(spark, folder, "load-accounts")
     res = jobs.load_accounts(store, inp.acct_feed, as_of)
@@ -167,12 +181,9 @@ def audit_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Rows the load rejects for missing values, also written to a quarantine table."""
-    from ..operators.reconcile import rejected_rows as rejected
-
     inp, store = open_run(spark, folder, "rejected")
     mark = loads.mark_value(store.read("txn_ledger"))
-    rows = rejected(inp.txn_feed, mark, TRANSACTIONS)
-    commit = store.append(jobs.QUARANTINE, rows.withColumn("rejected_at", ts_literal(as_of)))
+    commit = store.append(jobs.QUARANTINE, jobs.rejected_with_clock(inp.txn_feed, TRANSACTIONS, mark, as_of))
     return store.read_version_path(commit.path).select("file_name", "line_no", "transaction_id", "missing")
 
 
@@ -186,31 +197,23 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, as_of: str = RUN_CLOC
     return store.read_version_path(commit.path).select("file_name", "line_no", "reason", "line")
 
 
-EXPORT_TXN_COLUMNS = [
-    (n, "timestamp" if n in ("transaction_date", "loaded_at") else "text") for n in TRANSACTIONS.names
-]
-EXPORT_ACCT_COLUMNS = [
-    (n, "timestamp" if n == "loaded_at" else ("date" if n == "open_date" else "text")) for n in ACCOUNTS.names
-]
-
-
 def export_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ledger as CSV sorted by date and return the file's records."""
-    inp = Inputs(spark, folder)
-    out = new_run_folder(spark, "export-transactions")
-    ledger = inp.txn_ledger.select(*TRANSACTIONS.names)
-    order = ["transaction_date", "transaction_id"]
-    csv_export(ledger, f"{out}/transactions", order)
-    return csv_records(ledger, EXPORT_TXN_COLUMNS, order)
+    """Write the ledger as CSV sorted by date and return the records read back from the file."""
+    ledger = Inputs(spark, folder).txn_ledger.select(*TRANSACTIONS.names)
+    return _exported(ledger, "transactions", ["transaction_date", "transaction_id"])
 
 
 def export_accounts_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the account master as CSV and return the file's records."""
-    inp = Inputs(spark, folder)
-    out = new_run_folder(spark, "export-accounts")
-    master = inp.acct_master.select(*ACCOUNTS.names)
-    csv_export(master, f"{out}/accounts", ["account_id"])
-    return csv_records(master, EXPORT_ACCT_COLUMNS, ["account_id"])
+    """Write the account master as CSV and return the records read back from the file."""
+    return _exported(Inputs(spark, folder).acct_master.select(*ACCOUNTS.names), "accounts", ["account_id"])
+
+
+def _exported(table: DataFrame, name: str, order: list[str]) -> DataFrame:
+    spark = table.sparkSession
+    out = f"{new_run_folder(spark, 'export')}/{name}"
+    if not csv_export(table, out, order):
+        return spark.createDataFrame([], "record_no long, record string")
+    return exported_records(spark, out)
 
 
 def csv_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..functions.csv_text import csv_record
+from ..functions.csv_text import csv_fields, csv_record, text_records
 from ..schema import TableSpec
 from ..tables import checkpointed
 
-# The CSV dialect the loader reads and the exporter writes: comma separated,
+# The CSV dialect of delivered and exported files: comma separated,
 # double quotes doubled inside quoted fields, empty field = missing, CRLF ends.
 CSV_OPTIONS = {
     "header": "true",
@@ -23,8 +24,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "dateFormat": "yyyy-MM-dd",
 }
 
 
@@ -204,35 +203,58 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int = 1, name: str =
     )
 
 
-def csv_records(df: DataFrame, spec_columns: Sequence[tuple[str, str]], order: Sequence[str]) -> DataFrame:
-    """The records of the CSV file a table exports to: the header as record 1,
-    then one record per row in `order`, numbered from 2."""
-    spark = df.sparkSession
-    header = spark.createDataFrame([(1, ",".join(c for c, _ in spec_columns))], "record_no long, record string")
-    rows = number_rows(df.select(*[c for c, _ in spec_columns]), order, start=2, name="record_no")
-    body = rows.select(F.col("record_no").cast("long"), csv_record(spec_columns).alias("record"))
-    return header.unionByName(body)
+def file_records(files: DataFrame) -> DataFrame:
+    """The CSV records of whole files, given as (file_name, content).
+
+    Returns file_name, record_no (the header is record 1) and record, the record's
+    text without its line end.  Quoted fields may hold commas and line breaks.
+    """
+    return files.select("file_name", F.posexplode(text_records(F.col("content"))).alias("_pos", "record")).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("record_no"), "record"
+    )
 
 
 def csv_export(df: DataFrame, path: str, order: Sequence[str] | None = None) -> bool:
     """Write a table as headed CSV part files in the loader's dialect.
 
-    Rows are sorted by `order` (range-partitioned, so part files are in order).
-    An empty table writes nothing.  Returns whether anything was written.
+    Rows are sorted by `order` (range-partitioned, so part files are in order), text
+    is written unchanged, line breaks included, and records end with CR LF.  An
+    empty table writes nothing.  Returns whether anything was written.
     """
     if df.limit(1).count() == 0:
         return False
-    out = df.orderBy(*order) if order else df
-    out.write.options(**CSV_OPTIONS).option("lineSep", "\r\n").option("quoteAll", "false").csv(path)
+    rows = df.orderBy(*order) if order else df
+    # A partition's first row carries the header of its part file.
+    in_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = rows.select(csv_record(df.dtypes).alias("record"), in_part.alias("_row"))
+    head = ",".join(df.columns) + "\r\n"
+    rows.select(F.when(F.col("_row") == 0, F.concat(F.lit(head), "record")).otherwise(F.col("record")).alias("value")).write.option(
+        "lineSep", "\r\n"
+    ).text(path)
     return True
 
 
-def csv_read_back(spark: SparkSession, path: str, spec_struct) -> DataFrame:
-    """Read exported CSV part files back with the declared schema, binding by header name."""
+def _part_records(spark: SparkSession, path: str) -> DataFrame:
+    parts = spark.read.text(path, wholetext=True)
+    return file_records(parts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
+
+
+def exported_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an exported table as one file: record_no 1 is the header, the
+    rows follow in file order.  Each part file is read by one task."""
+    records = _part_records(spark, path)
+    sizes = records.groupBy("file_name").agg((F.count("*") - 1).alias("_rows"))
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file_name", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("enforceSchema", "false")
-        .schema(spec_struct)
-        .csv(path)
+        records.join(offsets, "file_name")
+        .where("record_no > 1 or _offset = 0")
+        .select((F.col("record_no") + F.col("_offset")).alias("record_no"), "record")
     )
+
+
+def csv_read_back(spark: SparkSession, path: str, spec_struct: StructType) -> DataFrame:
+    """The rows of an exported table, typed as declared."""
+    fields = csv_fields(F.col("record"))
+    rows = _part_records(spark, path).where("record_no > 1").select(fields.alias("_f"))
+    return rows.select(*(F.col("_f")[i].cast(c.dataType).alias(c.name) for i, c in enumerate(spec_struct)))

@@ -14,6 +14,7 @@ TABLE_NAMES = (
     "txn_feed",
     "txn_ledger",
     "txn_landing",
+    "csv_files",
     "run_log",
     "branch_codes",
     "merchant_profiles",

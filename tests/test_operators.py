@@ -714,3 +714,16 @@ def test_generated_files_ingest_cleanly_through_the_command_line(spark, scratch_
     main(["daily", "--transactions", os.path.join(out, "transactions"), "--accounts", os.path.join(out, "accounts"),
           "--store", store, "--as-of", "2025-01-01 00:00:00"])
     assert TableStore(spark, store).read("run_log").where("rows_ingested = 0").count() == 1
+
+
+def test_running_balance_takes_dates_of_any_year(spark):
+    from ledger_ingest.operators.balances import running_balance
+
+    txns = spark.sql(
+        "SELECT * FROM VALUES ('A', 'T1', TIMESTAMP_NTZ '1500-01-01 00:00:00', 5.00, 'CREDIT'), "
+        "('A', 'T2', TIMESTAMP_NTZ '9999-12-31 23:59:59', 2.00, 'DEBIT'), (NULL, 'T3', TIMESTAMP_NTZ '2024-01-01 00:00:00', 1.00, 'DEBIT') "
+        "AS t(account_id, transaction_id, transaction_date, amount, transaction_type)"
+    )
+    accounts = spark.sql("SELECT 'A' AS account_id, CAST(10 AS DECIMAL(12,2)) AS balance")
+    got = {r.transaction_id: float(r.running_balance) for r in running_balance(txns, accounts).select("transaction_id", "running_balance").collect()}
+    assert got == {"T1": 15.0, "T2": 13.0, "T3": -1.0}
