@@ -1,59 +1,59 @@
 """Interleave sources so that every prefix of the corpus follows the target weights.
 
-Each source is cut into blocks of equal size.  A source that owns k of the c slots of
-a cycle must place its i-th block between the release time floor(i*c/k) and the
-deadline ceil((i+1)*c/k); giving each slot to the released block with the earliest
-deadline keeps every source within one block of its exact share at all times.  The
-schedule repeats every cycle, so it is computed once per cycle and joined to the rows.
+Each source is cut into blocks of equal size.  A source with share w of the slots must
+place its i-th block between the release time floor(i/w) and the deadline
+ceil((i+1)/w); giving each slot to the released block with the earliest deadline keeps
+every source within one block of its exact share at all times.  The schedule runs once
+over the blocks of the whole corpus, so no rounding adds up, and is joined to the rows.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_BYTES = 64 * 1024
-CYCLE = 1000
-MAX_SOURCES = 100_000
+# Shares are whole multiples of one part in 2**40: off by less than a block over 2**40 slots.
+_PARTS = 1 << 40
 # Default weights flatten the natural shares: share ** FLATTEN, rescaled.
 FLATTEN = 0.7
 _CHUNK_ROWS = 1000
 
 
-def slots_per_source(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Whole slots of a cycle per source: the rounded weights, at least one each, adding up to the cycle."""
-    total = sum(weights.values())
-    exact = {source: weight * cycle / total for source, weight in weights.items()}
-    slots = {source: max(1, int(share)) for source, share in exact.items()}
-    order = sorted(exact, key=lambda source: (slots[source] - exact[source], source))
-    while (missing := cycle - sum(slots.values())) > 0:
-        for source in order[:missing]:
-            slots[source] += 1
-    for source in sorted(slots, key=lambda s: (-slots[s], s)):
-        excess = sum(slots.values()) - cycle
-        slots[source] -= min(max(excess, 0), slots[source] - 1)
-    return slots
+def block_schedule(weights: list[float], blocks: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source, block and slot of every block: earliest deadline first among the released blocks.
 
-
-def cycle_schedule(slots: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block, slot) of one cycle: earliest deadline first among the released blocks."""
-    cycle = sum(slots.values())
-    waiting = [(0, source, 0) for source in slots]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    schedule = []
-    for slot in range(cycle):
+    Sources are numbered as in the lists.  Slots of a source without blocks left stay empty.
+    """
+    total = sum(weights) or 1
+    parts = [max(1, round(weight / total * _PARTS)) for weight in weights]
+    whole = sum(parts)
+    waiting = [(0, source) for source, count in enumerate(blocks) if count]
+    ready: list[tuple[int, int]] = []
+    done = [0] * len(blocks)
+    sources, numbers, slots = array("q"), array("q"), array("q")
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * cycle // slots[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        schedule.append((source, block, slot))
-        if block + 1 < slots[source]:
-            heapq.heappush(waiting, ((block + 1) * cycle // slots[source], source, block + 1))
-    return schedule
+            _, source = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(done[source] + 1) * whole // parts[source]), source))
+        _, source = heapq.heappop(ready)
+        sources.append(source)
+        numbers.append(done[source])
+        slots.append(slot)
+        done[source] += 1
+        if done[source] < blocks[source]:
+            heapq.heappush(waiting, (done[source] * whole // parts[source], source))
+        slot += 1
+    return np.array(sources, np.int64), np.array(numbers, np.int64), np.array(slots, np.int64)
 
 
 def mix_sources(
@@ -76,16 +76,14 @@ def mix_sources(
         F.struct(*(docs[name] for name in columns or docs.columns)).alias("row"),
         source.alias("mix_source"), F.octet_length(text).cast("long").alias("size"), F.xxhash64(docs["doc_id"]).alias("order"),
     )
-    found = sized.groupBy("mix_source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
+    found = sorted(sized.groupBy("mix_source").agg(F.sum("size"), F.count("*")).collect())
     total = sum(size for _, size, _ in found) or 1
-    wanted = {name: (weights or {}).get(name, (max(size, 1) / total) ** FLATTEN) for name, size, _ in found}
-    slots = slots_per_source(wanted, max(CYCLE, 10 * len(found))) if found else {}
+    wanted = [(weights or {}).get(name, (max(size, 1) / total) ** FLATTEN) for name, size, _ in found]
     shape = spark.createDataFrame(
-        [(name, slots[name], -(-rows // _CHUNK_ROWS)) for name, _, rows in found], "mix_source string, slots long, chunks long"
+        [(name, number, -(-rows // _CHUNK_ROWS)) for number, (name, _, rows) in enumerate(found)], "mix_source string, number long, chunks long"
     )
-    table = spark.createDataFrame(cycle_schedule(slots), "mix_source string, turn long, slot long")
+    schedule = block_schedule(wanted, [size // block_bytes + 1 for _, size, _ in found])
+    table = spark.createDataFrame(pa.table(dict(zip(("number", "mix_block", "mix_slot"), schedule, strict=True))))
     # Running sizes within a source: chunks of about _CHUNK_ROWS rows, then rows within a chunk.
     unit = F.shiftrightunsigned("order", 11) / float(1 << 53)
     chunked = sized.join(shape, "mix_source").withColumn("chunk", F.floor(unit * F.col("chunks")))
@@ -97,9 +95,7 @@ def mix_sources(
         chunked.join(sums, ["mix_source", "chunk"])
         .withColumn("mix_place", F.col("base") + F.coalesce(F.sum("size").over(within), F.lit(0)))
         .withColumn("mix_block", F.floor(F.col("mix_place") / block_bytes))
-        .withColumn("turn", F.col("mix_block") % F.col("slots"))
-        .join(table, ["mix_source", "turn"])
-        .withColumn("mix_slot", F.floor(F.col("mix_block") / F.col("slots")) * F.lit(sum(slots.values())) + F.col("slot"))
+        .join(table, ["number", "mix_block"])
     )
     names = [name for name in columns or docs.columns if name not in ("mix_slot", "mix_block", "mix_place")]
     return placed.select(*(F.col("row")[name].alias(name) for name in names), "mix_slot", "mix_block", "mix_place")

@@ -86,15 +86,22 @@ def test_quality_rejects_junk_and_keeps_clean_text(spark):
     assert (repeated.n_words, repeated.n_dup_lines, repeated.n_repeat_words) == (150, 29, 150)
 
 
-def test_cycle_schedule_stays_within_one_block_of_every_share():
-    slots = mixing.slots_per_source({"a": 5.0, "b": 2.5, "c": 1.0, "d": 0.01}, 200)
-    assert sum(slots.values()) == 200 and min(slots.values()) == 1
-    done = Counter()
-    for source, block, slot in mixing.cycle_schedule(slots):
-        assert block == done[source]
-        done[source] += 1
-        assert all(abs(done[s] - (slot + 1) * k / 200) < 1 for s, k in slots.items())
-    assert done == slots
+def test_schedule_stays_within_one_block_of_every_exact_share():
+    weights = [52.556, 5.0, 2.5, 1.0, 0.01, 1 / 3]
+    shares = np.array(weights) / sum(weights)
+    blocks = np.floor(shares * 50_000).astype(int) + 1
+    sources, numbers, slots = mixing.block_schedule(weights, blocks.tolist())
+    assert np.bincount(sources).tolist() == blocks.tolist()
+    for source, share in enumerate(shares):
+        mine = sources == source
+        assert (numbers[mine] == np.arange(blocks[source])).all()
+        full = slots < 49_000
+        assert np.abs(np.cumsum(mine)[full] - (slots[full] + 1) * share).max() < 1 + 1e-6  # floats round the shares
+
+
+def test_mixing_takes_any_number_of_sources(spark):
+    docs = spark.range(100_001).selectExpr("id doc_id", "'x' text", "cast(id as string) source")
+    assert mixing.mix_sources(docs).select("mix_slot").distinct().count() == 100_001
 
 
 def test_mixing_keeps_every_row_once_and_orders_blocks(spark):
