@@ -17,9 +17,9 @@ from ledger_ingest.llm.tables import saved
 _SPACE = " \t-\r"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Peer groups with fewer documents take the thresholds of their whole language.
-MIN_PEERS = 200
-# A share is too high above q75 + FENCE * max(q75 - q25, slack); the slack keeps a few
+# A group's quartiles are averaged with its language's, which weigh as much as this many documents.
+LANGUAGE_PEERS = 20
+# A share is too high above q75 + FENCE * max(spread, slack), the spread being q75 - q25 or more; the slack keeps a few
 # stray symbols or lines from counting where nearly all peers have none.
 FENCE = 3.0
 SHARES = {"symbols": 0.01, "capitals": 0.05, "dup_lines": 0.1, "repeats": 0.1}
@@ -70,7 +70,8 @@ def thresholds(measures: DataFrame) -> DataFrame:
     """Highest accepted shares per language and source, from quantile sketches of all documents.
 
     measures has lang, source and the columns named in SHARES.  Returns lang, source
-    and one max_<share> column each; small groups use their language's merged sketch.
+    and one max_<share> column each.  Quartiles move from the language's to the group's
+    own as the group grows, by the same formula at every size.
     """
     sketches = measures.groupBy("lang", "source").agg(
         F.count("*").alias("peers"), *(F.kll_sketch_agg_double(name).alias(name) for name in SHARES)
@@ -79,9 +80,13 @@ def thresholds(measures: DataFrame) -> DataFrame:
     both = sketches.alias("s").join(language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
 
     def fence(name: str, slack: float) -> Column:
-        sketch = F.when(F.col("peers") < MIN_PEERS, F.col(f"all_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        return (high + FENCE * F.greatest(high - low, F.lit(slack))).alias(f"max_{name}")
+        own = F.col("peers") / (F.col("peers") + LANGUAGE_PEERS)
+        low, high, all_low, all_high = (
+            F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (name, f"all_{name}") for rank in (0.25, 0.75)
+        )
+        # Averaging moves the fence of an unlike group away from its documents; the distance, as part of the spread, makes up for it.
+        spread = own * (high - low) + (1 - own) * (all_high - all_low) + own * (1 - own) * F.abs(high - all_high)
+        return (own * high + (1 - own) * all_high + FENCE * F.greatest(spread, F.lit(slack))).alias(f"max_{name}")
 
     return both.select("s.lang", "s.source", *(fence(name, slack) for name, slack in SHARES.items()))
 

@@ -86,6 +86,19 @@ def test_quality_rejects_junk_and_keeps_clean_text(spark):
     assert (repeated.n_words, repeated.n_dup_lines, repeated.n_repeat_words) == (150, 29, 150)
 
 
+def test_quality_measures_small_sources_by_their_own_kind_at_every_size(spark):
+    prose = [(i, " ".join(f"word{(i * j) % 997}" for j in range(1, 80)), "en", "prose") for i in range(1, 400)]
+    code = [(1000 + i, " ".join(f"$x{(i * j) % 997} | y" for j in range(1, 60)), "en", "code") for i in range(1, 60)]
+    rows = quality.judge_quality(spark.createDataFrame(prose + code, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.kept for r in rows)
+    found = []
+    for peers in (199, 200):
+        shares = [("en", "a", 0.3)] * peers + [("en", "b", 0.0)] * 2000
+        measures = spark.createDataFrame(shares, "lang string, source string, symbols double").selectExpr("*", *(f"symbols {n}" for n in quality.SHARES if n != "symbols"))
+        found.append(quality.thresholds(measures).where("source = 'a'").first().max_symbols)
+    assert found[0] == pytest.approx(found[1], abs=0.001)
+
+
 def test_schedule_stays_within_one_block_of_every_exact_share():
     weights = [52.556, 5.0, 2.5, 1.0, 0.01, 1 / 3]
     shares = np.array(weights) / sum(weights)
