@@ -31,14 +31,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in the order in which the sources reach their target weights."""
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("mix_slot").sortWithinPartitions("mix_slot", "mix_place").select(docs.columns)
+    """Give the documents the order in which the sources reach their target weights: by mix_slot, then mix_place."""
+    return mixing.mix_sources(docs).drop("mix_block")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences, one row per piece of a document."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Pack the documents into training sequences in the order of the mix, one row per piece of a document.
+
+    Files are not read back in the order they were written, so the rows are sorted here.
+    """
+    mixed = docs.select("doc_id", "text", "mix_slot", "mix_place").repartitionByRange("mix_slot", "mix_place")
+    return packing.pack_documents(mixed.sortWithinPartitions("mix_slot", "mix_place"), tokenizer_path())
 
 
 STAGES = [

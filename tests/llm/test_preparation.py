@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledger_ingest.llm import compact, encoder, fixity, mixing, ngram_model, packing, page_text, quality, token_files
 from ledger_ingest.llm.queries import tokenizer_path
 
@@ -187,3 +188,13 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         page_text.main_texts(spark.createDataFrame([], "page_id long, url string, html string")),
     ):
         assert found.collect() == []
+
+
+def test_corpus_is_packed_in_the_order_of_the_mix(spark, tmp_path):
+    """The files hold the mix in order but grow in size, and larger files are read first."""
+    for part in range(4):
+        rows = [(part * 100 + i, f"{part} {i} " + "word " * 40 * part, part, i) for i in range(20 * (part + 1))]
+        spark.createDataFrame(rows, "doc_id long, text string, mix_slot long, mix_place long").coalesce(1).write.mode("append").parquet(str(tmp_path / "mixed"))
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    ids = [r.doc_id for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset))]
+    assert len(set(ids)) == 200 and ids == sorted(ids)
