@@ -142,6 +142,14 @@ def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     }
 
 
+def test_page_text_keeps_the_text_of_copies(spark):
+    menu = "<p>Home</p><p>All about ducks</p>"
+    pages = [(i, f"http://b.example/x?session={i}", f"{menu}<p>One text.</p>") for i in range(3)]
+    pages += [(3, "http://b.example/y", f"{menu}<p>Other text.</p>"), (4, "http://c.example/y", "<p>Alone</p>"), (5, "http://c.example/y", "<p>Alone</p>")]
+    found = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    assert {r.page_id: r.text for r in found.collect()} == {0: "One text.", 1: "One text.", 2: "One text.", 3: "Other text.", 4: "Alone", 5: "Alone"}
+
+
 def test_language_model_equals_its_formula_and_beats_single_words(spark, tmp_path):
     train = ["the cat sat on the mat", "the cat ran", "A dog sat on the log", None, "the cat sat on the log"] * 5
     test = ["the cat sat on the mat", "unseen words", "", None]
