@@ -3,7 +3,8 @@
 The first level lists the words (by hash, so a word's number is its rank) with their
 counts and, per word, an Elias-Fano pointer to its successors.  The second level holds
 each word's successors in ascending order, packed, with one byte for the quantised
-count.  A pair is looked up by searching the successors of its first word only.
+count; the steps of each part file reach up to its largest count.  A pair is looked up
+by searching the successors of its first word only.
 
 Probabilities use absolute discounts for pairs seen once, twice and more often; what is
 taken off goes to the single-word estimate (count + 0.5) / (tokens + 0.5 * (words + 1)).
@@ -31,8 +32,12 @@ END = int(mix(np.array([2], np.uint64)).view(np.int64)[0])
 # Bytes of text looked up together; sorting the look-ups keeps them local.
 _LOOKUP_BYTES = 4 << 20
 _COUNTED_TOGETHER = 1 << 22
-# One byte per count: exact to 128, then steps of about 9 %.
-COUNTS = np.concatenate((np.arange(129), np.round(128 * 1.09 ** np.arange(1, 128)))).astype(np.float64)
+
+
+def count_table(largest: int) -> np.ndarray:
+    """The counts that one byte stands for: exact to 128, then steps of 9 %, or wider ones where `largest` needs them."""
+    step = max(1.09, (largest / 128) ** (1 / 127))
+    return np.concatenate((np.arange(129), np.round(128 * step ** np.arange(1, 128)))).astype(np.float64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +105,15 @@ def _vocabulary(parts: tuple[tuple[str, int, int], ...], tokens: int) -> _Vocabu
 class _Successors:
     """The pair level: one part holds all successors of a range of word numbers."""
 
-    def __init__(self, path: str, first: int, pointer_width: int, word_width: int):
-        self.first = first
+    def __init__(self, path: str, first: int, pointer_width: int, word_width: int, largest: int):
+        self.first, self.counts = first, count_table(largest)
         self.pointers = Monotone(f"{path}.pointers", pointer_width)
         self.words = Packed(f"{path}.successors", word_width)
         self.codes = np.memmap(f"{path}.codes", np.uint8, "r")
         self.seen = np.memmap(f"{path}.seen", "<u4", "r").reshape(-1, 2)
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count codes of pairs (0: not seen), and per pair how many successors its context has, by count 1, 2, more."""
+        """Counts of pairs (0: not seen), and per pair how many successors its context has, by count 1, 2, more."""
         known, which = np.unique(contexts - self.first, return_inverse=True)
         start, stop = self.pointers[known], self.pointers[known + 1]
         once, twice = self.seen[known].astype(np.int64).T
@@ -125,7 +130,7 @@ class _Successors:
             open_ = open_[low[open_] < high[open_]]
         at = np.minimum(low, len(self.codes) - 1)
         hit = (low < end) & (self.words[at] == wanted)
-        return np.where(hit, self.codes[at], 0), kinds[which]
+        return np.where(hit, self.counts[self.codes[at]], 0), kinds[which]
 
 
 @cache
@@ -191,7 +196,7 @@ def train(docs: DataFrame, folder: str) -> dict:
 
     paired = texts.mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     grouped = paired.withColumn("context", F.shiftright("pair", 32)).repartitionByRange("context").sortWithinPartitions("pair").select("pair", "n")
-    schema = "path string, first long, last long, pointer_width long, seen array<long>"
+    schema = "path string, first long, last long, pointer_width long, largest long, seen array<long>"
     parts = saved(grouped.mapInArrow(write_pairs, schema), "pairs").orderBy("first").collect()
     once, twice, thrice, four = (sum(p.seen[i] for p in parts) for i in range(4))
     scale = once / max(1, once + 2 * twice)
@@ -200,7 +205,7 @@ def train(docs: DataFrame, folder: str) -> dict:
     )
     return {
         "words": words, "tokens": tokens, "texts": docs.count(), "discounts": discounts,
-        "pairs": tuple((p.path, p.first, p.pointer_width, width, p.last) for p in parts),
+        "pairs": tuple((p.path, p.first, p.pointer_width, width, p.largest, p.last) for p in parts),
     }
 
 
@@ -223,12 +228,14 @@ def _write_successors(path: str, pairs: np.ndarray, counts: np.ndarray, width: i
     pointers = np.searchsorted(contexts, np.arange(first, last + 2))
     pointer_width = write_monotone(f"{path}.pointers", pointers)
     write_packed(f"{path}.successors", pairs & 0xFFFFFFFF, width)
-    edges = (COUNTS[1:] + COUNTS[:-1]) / 2
+    largest = int(counts.max())
+    table = count_table(largest)
+    edges = (table[1:] + table[:-1]) / 2
     np.searchsorted(edges, counts, side="right").astype(np.uint8).tofile(f"{path}.codes")
     seen = [np.bincount((contexts - first)[counts == n], minlength=last - first + 1) for n in (1, 2)]
     np.stack(seen, axis=1).astype("<u4").tofile(f"{path}.seen")
     kinds = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-    return {"path": path, "first": first, "last": last, "pointer_width": pointer_width, "seen": kinds}
+    return {"path": path, "first": first, "last": last, "pointer_width": pointer_width, "largest": largest, "seen": kinds}
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
@@ -268,13 +275,13 @@ def _scores(texts: pa.Array, model: dict) -> list[pa.Array]:
     # `size` stands for unknown words here, and for the start of a text in the pair level.
     usable = np.flatnonzero((contexts != size) & (context_counts > 0))
     keys, back = np.unique((np.where(contexts == size + 1, size, contexts)[usable] << 32) | numbers[usable], return_inverse=True)
-    codes, kinds = np.zeros(len(keys), np.int64), np.zeros((len(keys), 3), np.int64)
-    for path, first, pointer_width, width, last in model["pairs"]:
+    seen, kinds = np.zeros(len(keys)), np.zeros((len(keys), 3), np.int64)
+    for path, first, pointer_width, width, largest, last in model["pairs"]:
         a, b = np.searchsorted(keys, (first << 32, (last + 1) << 32))
         if b > a:
-            codes[a:b], kinds[a:b] = _successors(path, first, pointer_width, width).find(keys[a:b] >> 32, keys[a:b] & 0xFFFFFFFF)
+            seen[a:b], kinds[a:b] = _successors(path, first, pointer_width, width, largest).find(keys[a:b] >> 32, keys[a:b] & 0xFFFFFFFF)
     off = np.array((0.0, *model["discounts"]))
-    kept = np.maximum(COUNTS[codes] - off[np.minimum(codes, 3)], 0)
+    kept = np.maximum(seen - off[np.minimum(seen, 3).astype(np.int64)], 0)
     freed = kinds @ off[1:]
     paired = single.copy()
     paired[usable] = (kept[back] + freed[back] * single[usable]) / context_counts[usable]

@@ -150,6 +150,15 @@ def test_page_text_keeps_the_text_of_copies(spark):
     assert {r.page_id: r.text for r in found.collect()} == {0: "One text.", 1: "One text.", 2: "One text.", 3: "Other text.", 4: "Alone", 5: "Alone"}
 
 
+def test_pair_counts_of_any_size_are_kept(tmp_path):
+    pairs, counts = np.array([1, 2, 3, 4, 5]), np.array([1, 3, 128, 40_000_000, 9_000_000_000])
+    part = ngram_model._write_successors(str(tmp_path / "p"), pairs, counts, 8)
+    level = ngram_model._Successors(part["path"], part["first"], part["pointer_width"], 8, part["largest"])
+    found, _ = level.find(np.zeros(5, np.int64), pairs)
+    assert found[:3].tolist() == [1, 3, 128]
+    assert found.tolist() == pytest.approx(counts.tolist(), rel=0.08)
+
+
 def test_language_model_equals_its_formula_and_beats_single_words(spark, tmp_path):
     train = ["the cat sat on the mat", "the cat ran", "A dog sat on the log", None, "the cat sat on the log"] * 5
     test = ["the cat sat on the mat", "unseen words", "", None]
