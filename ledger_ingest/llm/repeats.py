@@ -1,10 +1,10 @@
-"""Remove passages that an earlier document already holds: seed, extend, keep the maximal repeats.
+"""Remove passages that an earlier document already holds: shared anchors, equal runs, maximal repeats.
 
 A passage is any run of `length` consecutive words.  Each run is represented by its
 lowest-hashed short phrase (winnowing), so equal runs carry the same anchor and only
-every few words hold one.  Documents are joined on their anchors; around an anchor that
-another document shares, the match is extended to both sides, run by run, and every
-run belongs to the smallest doc_id that has it.  The runs a document does not own form
+every few words hold one.  Only runs whose anchor another document shares can repeat there;
+these are grouped by their hash, and every run belongs to the smallest doc_id that has
+it.  The runs a document does not own form
 the maximal repeats to cut.
 """
 
