@@ -1,88 +1,37 @@
-"""Token ids of whole texts by a tokenizer file of the tokenizers library, fast enough for bulk work.
-
-Byte-level vocabularies split text before white space, so the ids of a text are those
-of its words in a row.  Each task encodes a word once and remembers its ids.
-"""
+"""Token ids of whole texts by a tokenizer file of the tokenizers library, fast enough for bulk work."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Words remembered per Python worker (about 150 MB); beyond it the memory starts afresh.
-REMEMBERED = 700_000
-# A word with the blanks and line breaks before it.  Other white space may join with
-# its neighbours, so texts that hold any are encoded whole.
-_WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_STOPS = ".,;:!?"
-# Byte-level vocabularies write a byte as its Latin-1 character where that is visible,
-# and the others, in order, as the characters from 256 on.
-_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
-_OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
+from ledger_ingest.llm.transducer import is_byte_level, transducer
 
 
 class Encoder:
-    """Encodes texts without special tokens; strings that look like special tokens are ordinary text."""
+    """Encodes texts as the library does by default, adding no special tokens.
+
+    Byte-level BPE files are compiled to a transducer; others go through the library.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        with open(path, encoding="utf-8") as file:
-            parts = json.load(file)
-        split = parts.get("pre_tokenizer") or {}
-        self.by_word = not parts.get("normalizer") and split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-        self.model = self.tokenizer.model
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.dtype).tobytes() for one in found]
-
-    def _letters(self, word: str) -> bytes | None:
-        """Ids of a word of letters, with the stops after it; None for any other word.
-
-        Such a word is one unit of the vocabulary's split, so the model takes it directly.
-        """
-        core = word.rstrip(_STOPS)
-        if not core[core[:1] == " " :].isalpha():
-            return None
-        ids = self.known.get(core)
-        if ids is None:
-            tokens = self.model.tokenize(core.encode().decode("latin-1").translate(_BYTE_CHARS))
-            ids = array(self.dtype.char, [token.id for token in tokens]).tobytes()
-        stops = word[len(core) :]
-        if stops and stops not in self.known:
-            self.known[stops] = self._plain([stops])[0]
-        return ids + self.known[stops] if stops else ids
-
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        found = {word: ids for word in words if (ids := self._letters(word)) is not None}
-        rest = [word for word in words if word not in found]
-        return found | dict(zip(rest, self._plain(rest), strict=True))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as unsigned integers of self.dtype."""
-        split = [_WORD.findall(text) if self.by_word and not _OTHER_SPACE.search(text) else None for text in texts]
-        new = set()
-        for words in split:
-            if words:
-                new.update(words)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-        fresh = [word for word in new if word not in self.known]
-        self.known.update(self._words(fresh))
-        known = self.known.__getitem__
-        ids = [b"".join(map(known, words)) if words is not None else self._plain([text])[0] for words, text in zip(split, texts, strict=True)]
-        return [np.frombuffer(one, self.dtype) for one in ids]
+        with open(path, encoding="utf-8") as file:
+            self.compiled = transducer(path) if is_byte_level(json.load(file)) else None
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each UTF-8 text of a binary array without nulls, as unsigned integers of self.dtype."""
+        if self.compiled:
+            return [ids.astype(self.dtype) for ids in self.compiled.encode(texts)]
+        found = self.tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return [np.array(one.ids, self.dtype) for one in found]
 
 
 @cache

@@ -119,8 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int
         for batch in batches:
             for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
-                texts = part["text"].cast(pa.string()).to_pylist()
-                stream.add(part["doc_id"].to_pylist(), [np.concatenate((ids, end)) for ids in encode.encode(texts)])
+                stream.add(part["doc_id"].to_pylist(), [np.concatenate((ids, end)) for ids in encode.encode(part["text"])])
                 if len(stream.ids) >= PLAN_TOKENS:
                     yield stream.pack(last=False)
         if len(stream.ids):

@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_ingest.llm import exact_dedup, mixing, near_dedup, ngram_model, packing, page_text, quality, repeats, token_files
+from ledger_ingest.llm import exact_dedup, mixing, near_dedup, ngram_model, packing, page_text, quality, repeats, token_counts, token_files
 from ledger_ingest.llm.words import text_bytes
 from ledger_ingest.tables import new_run_folder, read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+# Documents with more tokens don't fit a short context whole.
+TOKEN_LIMIT = 512
 
 
 def tokenizer_path() -> str:
@@ -89,3 +91,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     model = ngram_model.train(docs.where(~held_out), new_run_folder(spark, "model"))
     return ngram_model.score(docs, model).withColumn("held_out", held_out)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    counts = token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_path())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
             for batch in batches:
                 for a, b in slices(batch["text"]):
                     rows = batch.slice(a, b - a)
-                    ids = [np.concatenate((one, end)) for one in encode.encode(rows["text"].cast(pa.string()).to_pylist())]
+                    ids = [np.concatenate((one, end)) for one in encode.encode(rows["text"])]
                     np.concatenate(ids).tofile(tokens)
                     ends = total + np.cumsum([len(one) for one in ids])
                     ends.astype("<i8").tofile(offsets)

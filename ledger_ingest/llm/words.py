@@ -58,7 +58,7 @@ def text_bytes(text: str | Column) -> Column:
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a batch holding at most `limit` bytes of text each (a longer text stands alone)."""
-    offsets = _offsets(texts)
+    offsets = text_offsets(texts)
     start = 0
     while start < len(texts):
         stop = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
@@ -67,7 +67,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start = stop
 
 
-def _offsets(texts: pa.Array) -> np.ndarray:
+def text_offsets(texts: pa.Array) -> np.ndarray:
+    """Where each text of a binary array starts in its buffer, and where the last one ends."""
     kind = np.int64 if pa.types.is_large_binary(texts.type) else np.int32
     return np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
@@ -76,7 +77,7 @@ class Words:
     """The words of consecutive texts: hash, owning row, and byte range of each."""
 
     def __init__(self, texts: pa.Array, fold_case: bool = False):
-        offsets = _offsets(texts)
+        offsets = text_offsets(texts)
         data = texts.buffers()[2]
         whole = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
         self.data = whole[offsets[0] : offsets[-1]]

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,7 +23,6 @@ def table(spark, texts, source="s"):
 
 def reference_ids(texts, end):
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end] for text in texts]
 
 
@@ -32,7 +32,7 @@ def texts():
 
 
 def test_encoder_equals_the_tokenizer(texts):
-    found = encoder.Encoder(tokenizer_path()).encode([text or "" for text in texts])
+    found = encoder.Encoder(tokenizer_path()).encode(pa.array([(text or "").encode() for text in texts], pa.binary()))
     assert [ids.tolist() for ids in found] == [ids[:-1] for ids in reference_ids(texts, 0)]
 
 
