@@ -19,9 +19,11 @@ from ..functions.columns import ts_literal
 from ..operators import loads, quality
 from ..schema import ACCOUNTS, RUNS, TRANSACTIONS
 from ..sources.files import csv_export, csv_read_back, exported_records
+from ..sources.jdbc import read_mark
 from ..sources.store import TableStore
 from ..tables import Inputs, new_run_folder
-from . import jobs
+from . import jobs, relational
+from .reload import reload_loads
 
 RUN_CLOCK = "2025-01-01 00:00:00"
 DAG_ID = "ledger_daily_ingest"
@@ -118,6 +120,16 @@ def backfill_transactions(spark: SparkSession, folder: str, as_of: str = RUN_CLO
     return store.read_version_path(res.version_path).select(*TRANSACTIONS.names)
 
 
+def reload_from_day(
+    spark: SparkSession, folder: str, from_day: str = "2024-12-15", as_of: str = RUN_CLOCK
+) -> DataFrame:
+    """Take the loads since a day back out of the ledger, load the batch in their
+    place, and return the ledger afterwards."""
+    inp, store = open_run(spark, folder, "reload")
+    reload_loads(store, inp.txn_feed, from_day, as_of)
+    return store.read("txn_ledger").select(*TRANSACTIONS.names)
+
+
 def upsert_accounts(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Run the account upsert and return the master snapshot it published."""
     inp, store = open_run(spark, folder, "upsert-accounts")
@@ -299,22 +311,10 @@ def _embedded_database_url(label: str) -> str:
     return f"jdbc:derby:memory:{label}_{uuid.uuid4().hex[:10]};create=true"
 
 
-def _seed_ledger_table(spark: SparkSession, folder: str, url: str, table: str) -> None:
-    from ..sources.jdbc import ACCOUNT_PAGE, jdbc_execute, jdbc_write, q
-
-    ledger = Inputs(spark, folder).txn_ledger.select(*TRANSACTIONS.names)
-    key_type = f"transaction_id VARCHAR({TRANSACTIONS.max_lengths['transaction_id']})"
-    jdbc_write(ledger, url, table, ACCOUNT_PAGE, mode="overwrite", createTableColumnTypes=key_type)
-    # An index on the key lets the database check new keys without a table scan.
-    jdbc_execute(spark, url, f"CREATE INDEX {table}_KEY ON {table} ({q('transaction_id')})")
-
-
 def read_mark_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """The mark of a relational ledger table, computed by the database."""
-    from ..sources.jdbc import read_mark
-
     url = url or _embedded_database_url("mark")
-    _seed_ledger_table(spark, folder, url, "TXN_LEDGER")
+    relational.create_table(Inputs(spark, folder).txn_ledger, url, "TXN_LEDGER", TRANSACTIONS)
     return read_mark(spark, url, "TXN_LEDGER")
 
 
@@ -323,27 +323,24 @@ def write_transactions_jdbc(
 ) -> DataFrame:
     """Append today's new transactions to a relational ledger table in pages of
     500 rows, with the mark read from the database; returns the table afterwards."""
-    from ..sources.jdbc import TRANSACTION_PAGE, append_new_rows, jdbc_table, read_mark
-
-    url = url or _embedded_database_url("ledger")
-    table = "TXN_LEDGER"
-    _seed_ledger_table(spark, folder, url, table)
-    mark = read_mark(spark, url, table).first()["mark"]
-    target = jdbc_table(spark, url, table).select("transaction_id")
-    rows = loads.rows_to_append(Inputs(spark, folder).txn_feed, target, TRANSACTIONS, as_of, mark)
-    append_new_rows(spark, rows, url, table, "transaction_id", TRANSACTION_PAGE)
-    out = jdbc_table(spark, url, table)
+    inp, url, table = Inputs(spark, folder), url or _embedded_database_url("ledger"), "TXN_LEDGER"
+    relational.create_table(inp.txn_ledger, url, table, TRANSACTIONS)
+    relational.append_transactions(inp.txn_feed, url, table, as_of)
+    out = relational.read_rows(spark, url, table, TRANSACTIONS, split_by="transaction_date")
     return out.select(
-        "transaction_id",
-        "account_id",
-        F.col("transaction_date").cast("timestamp_ntz").alias("transaction_date"),
-        F.col("amount").cast("decimal(12,2)").alias("amount"),
-        "transaction_type",
-        "status",
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        "transaction_id", "account_id", "transaction_date", "amount", "transaction_type", "status", "loaded_at"
     )
 
 
+def write_accounts_jdbc(spark: SparkSession, folder: str, url: str | None = None, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Upsert the accounts file into a relational accounts table in pages of 1,000
+    rows; returns the table afterwards."""
+    inp, url, table = Inputs(spark, folder), url or _embedded_database_url("accounts"), "ACCOUNTS"
+    relational.create_table(inp.acct_master, url, table, ACCOUNTS)
+    relational.upsert_accounts(inp.acct_feed, url, table, as_of)
+    return relational.read_rows(spark, url, table, ACCOUNTS, split_by="open_date")
+
+
 # --- streams ----------------------------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,12 +157,25 @@ class TableStore:
         """Publish an existing folder or file as a new version (replace)."""
         return self._commit(table, REPLACE, path)
 
-    def stage(self, table: str, df: DataFrame) -> str:
+    def stage(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a fresh folder without publishing them."""
         path = f"{self.root}/data/{table}/part-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
         return path
 
+    def restate(self, table: str, folders: Sequence[tuple[str, _dt.datetime | None]]) -> None:
+        """Make these folders, each with its latest event time if known, the table's
+        whole content.  One log write publishes them all."""
+        first = self.version(table) + 1
+        commits = [
+            Commit(table, first + i, APPEND if i else REPLACE, path, max_ts) for i, (path, max_ts) in enumerate(folders)
+        ]
+        now = _dt.datetime.now()
+        rows = [(c.table_name, c.version, c.action, c.path, now, c.max_ts) for c in commits]
+        entry = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+        entry.write.parquet(f"{self.log_path}/{table}-v{first:08d}-{uuid.uuid4().hex[:8]}")
+        self._commits().extend(commits)
+
     def publish(self, table: str, path: str, action: str = APPEND, max_ts: _dt.datetime | None = None) -> Commit:
         return self._commit(table, action, path, max_ts)
 
