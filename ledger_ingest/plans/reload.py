@@ -2,8 +2,8 @@
 
 A load is known by its clock, loaded_at.  Appended folders hold one load each, so most
 folders stay or go as they are; one that holds loads of both kinds, such as a table
-registered from elsewhere, is rewritten once, partitioned by load day.  The new ledger is
-put together as a draft table and published in one step.
+registered from elsewhere, is rewritten with a folder per month of loading, so that a later
+reload rewrites one month at most.  The new ledger is put together as a draft table and published in one step.
 """
 
 from __future__ import annotations
@@ -55,13 +55,14 @@ def folders_before(store: TableStore, table: str, from_day: str) -> Folders:
         if span.later == 0:
             staying.append((commit.path, commit.max_ts))
         elif span.earlier:
-            staying += _by_load_day(store, table, store.read_version_path(commit.path).where(~later))
+            staying += _by_load_month(store, table, store.read_version_path(commit.path).where(~later))
     return staying
 
 
-def _by_load_day(store: TableStore, table: str, rows: DataFrame) -> Folders:
-    """Write rows with a folder per load day; a large load is spread over several files."""
-    dated = rows.withColumn("load_day", F.to_date("loaded_at")).repartitionByRange("load_day", "transaction_id")
-    path = store.stage(table, dated, partition_by=["load_day"])
-    days = store.read_version_path(path).groupBy(F.col("load_day").cast("string").alias("day")).agg(F.max("transaction_date").alias("latest"))
-    return [(f"{path}/load_day={row.day or '__HIVE_DEFAULT_PARTITION__'}", row.latest) for row in days.orderBy("day").collect()]
+def _by_load_month(store: TableStore, table: str, rows: DataFrame) -> Folders:
+    """Write rows with a folder per month of loading; a large month is spread over several files."""
+    month = F.coalesce(F.date_format("loaded_at", "yyyyMM"), F.lit("none"))
+    dated = rows.withColumn("load_month", month).repartitionByRange("load_month", "transaction_id")
+    path = store.stage(table, dated, partition_by=["load_month"])
+    months = store.read_version_path(path).groupBy(F.col("load_month").cast("string").alias("month")).agg(F.max("transaction_date").alias("latest"))
+    return [(f"{path}/load_month={row.month}", row.latest) for row in months.orderBy("month").collect()]

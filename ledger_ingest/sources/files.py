@@ -8,25 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..functions.csv_text import csv_fields, csv_record, text_records
+from ..functions.csv_text import bind, csv_fields, csv_record, quoted_header_names, text_records
 from ..schema import TableSpec
 from ..tables import checkpointed
 
-# The CSV dialect of delivered and exported files: comma separated,
-# double quotes doubled inside quoted fields, empty field = missing, CRLF ends.
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
 def input_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """(path, bytes) of every non-empty file under the given paths.
 
@@ -52,88 +37,37 @@ def require_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
             raise FileNotFoundError(f"required input is empty: {p}")
 
 
-def _read_csv_text(spark: SparkSession, paths, names: Sequence[str]) -> DataFrame:
-    """Headed CSV files whose header is exactly `names`, every column as text."""
-    text_schema = ", ".join(f"`{c}` STRING" for c in names)
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("multiLine", "true")
-        .schema(text_schema)
-        .csv(paths)
-        .withColumn("file_name", F.col("_metadata.file_name"))
-    )
-
-
-def file_headers_of(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The header (first line, split at commas) of every file under `path`.
-
-    Only the first split of each file is read, so the cost is bounded by one
-    split per file; the result has one entry per file.
-    """
-    first = (
-        spark.read.text(path)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.col("value"),
-        )
-        .where(F.col("block") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "pos").alias("header"))
-    )
-    return {r["path"]: r["header"].split(",") for r in first.collect()}
-
-
 def csv_scan(spark: SparkSession, path: str, spec: TableSpec, by_name: bool = False, strict: bool = False) -> DataFrame:
     """Read headed CSV files with the declared columns, typed, never inferred.
 
-    By default every file's header must list the declared columns in declared
-    order; Spark checks each header before binding, so a file with other or
-    reordered columns is refused instead of being loaded into the wrong columns.
-    With `by_name`, headers are read first, files are grouped by header, and each
-    group is bound by column name: reordered files load, an omitted column with a
-    declared default takes it, and a file naming an unknown column, repeating
-    one or lacking another is refused, naming the file.
+    By default every file's header must list the declared columns in declared order.
+    With `by_name` columns are bound by name: reordered files load, and an omitted column
+    with a declared default takes it.  A file with any other header is refused, naming it,
+    before a row is read.
 
     Values are read as text.  One that does not convert becomes null, or with `strict`
-    fails the read, naming its file, column and text.  Quoted fields may hold line breaks, so each
-    file is read whole by one task; the output carries file_name and line_no
-    (the record's number in its file, the header being 1).
+    fails the read, naming its file, column and text.  Quoted fields may hold line breaks,
+    and a large file is still read by many tasks.  The output carries file_name and
+    line_no, the line on which the record starts.
     """
     declared = spec.file_names
-    if not by_name:
-        raw = _read_csv_text(spark, path, declared)
-    else:
-        groups: dict[tuple[str, ...], list[str]] = {}
-        for file_path, header in file_headers_of(spark, path).items():
-            unknown = [h for i, h in enumerate(header) if h not in declared or header.index(h) != i]
-            missing = [c for c in declared if c not in header and c not in spec.defaults]
-            if unknown or missing:
-                raise ValueError(f"{file_path}: header does not match the declared columns "
-                                 f"(unknown or repeated {unknown}, missing {missing})")
-            groups.setdefault(tuple(header), []).append(file_path)
-        parts = []
-        for header, files in groups.items():
-            part = _read_csv_text(spark, files, header)
-            for c in declared:
-                if c not in header:
-                    part = part.withColumn(c, F.lit(spec.defaults[c]).cast("string"))
-            parts.append(part.select(*declared, "file_name"))
-        if not parts:
-            return spark.createDataFrame([], spec.file_struct).withColumn("file_name", F.lit(None).cast("string")) \
-                .withColumn("line_no", F.lit(None).cast("long"))
-        raw = parts[0]
-        for part in parts[1:]:
-            raw = raw.unionByName(part)
-    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
-    firsts = raw.groupBy("file_name").agg(F.min("_pos").alias("_first_pos"))
-    numbered = raw.join(firsts, "file_name")
-    typed = [_typed(c, spec, strict).alias(c) for c in declared]
-    return numbered.select(
-        *typed, "file_name", (F.col("_pos") - F.col("_first_pos") + 2).alias("line_no")
-    )
+    records = text_records_of(spark, path).where(F.col("line") != "")
+    heads = records.where("line_no = 1").select("file_name", quoted_header_names(F.col("line")).alias("_header"))
+    for file in heads.collect():
+        names = file["_header"]
+        unknown = [name for i, name in enumerate(names) if name not in declared or names.index(name) != i]
+        missing = [name for name in declared if name not in names and not (by_name and name in spec.defaults)]
+        if unknown or missing or not by_name and names != declared:
+            raise ValueError(f"{file['file_name']}: header does not match the declared columns "
+                             f"(unknown or repeated {unknown}, missing {missing})")
+    rows = records.where("line_no > 1").join(heads, "file_name").withColumn("_fields", csv_fields(F.col("line")))
+    texts = []
+    for name in declared:
+        text = bind(F.col("_fields"), F.col("_header"), name)
+        if by_name and name in spec.defaults:
+            text = F.when(F.array_contains("_header", name), text).otherwise(F.lit(spec.defaults[name]))
+        texts.append(text.cast("string").alias(name))
+    return rows.select(*texts, "file_name", "line_no").select(*(_typed(c, spec, strict).alias(c) for c in declared), "file_name", "line_no")
 
 
 def _typed(name: str, spec: TableSpec, strict: bool) -> Column:
@@ -144,15 +78,59 @@ def _typed(name: str, spec: TableSpec, strict: bool) -> Column:
     return F.when(value.isNull() & F.col(name).isNotNull(), F.raise_error(message).cast(spec.type_of(name))).otherwise(value)
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path` as (file_name, arrived_at, line_no, line)."""
-    raw = spark.read.text(path).select(
+def _text_splits(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    return spark.read.options(**options).text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
     )
-    return number_split_lines(raw)
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under `path` as (file_name, arrived_at, line_no, line)."""
+    return number_split_lines(_text_splits(spark, path))
+
+
+def text_records_of(spark: SparkSession, path: str) -> DataFrame:
+    """Every CSV record of the files under `path` as (file_name, arrived_at, line_no, line)."""
+    return number_split_records(_text_splits(spark, path, lineSep="\n"))
+
+
+def number_split_records(raw: DataFrame) -> DataFrame:
+    """Put the lines of text-file splits (file_name, arrived_at, _block, line) together to CSV records.
+
+    Lines have to be split at line feeds alone; a carriage return before a record's end
+    is not part of it.  line_no is the line on which the record starts.
+
+    A line break is text while a quoted value is open, which is so after an odd number of
+    quotes.  Each split counts its lines with an odd number; the sums over the splits
+    before it tell whether it begins inside a value, so a file is never read by one task.
+    Only the lines of records with line breaks are then grouped.  A last quote without a
+    partner is text.
+    """
+    odd = (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2 == 1
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_odd", odd)
+    splits = raw.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos"), F.count_if("_odd").alias("_turns")
+    )
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in ("_n", "_turns")]
+    lines = raw.join(splits.select("file_name", "_block", "_first_pos", *sums), ["file_name", "_block"]).withColumn(
+        "line_no", F.col("_n_before") + F.col("_pos") - F.col("_first_pos") + 1
+    )
+    turn = F.col("_turns_before") + F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
+    values = lines.where("_odd").select("file_name", "line_no", F.floor((turn + 1) / 2).alias("_value"))
+    spans = values.groupBy("file_name", "_value").agg(F.min("line_no").alias("_start"), F.max("line_no").alias("_end"))
+    inside = spans.where("_start < _end").select("file_name", "_start", F.explode(F.sequence("_start", "_end")).alias("line_no"))
+    found = lines.join(inside, ["file_name", "line_no"], "left")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    joined = found.where("_start is not null").groupBy("file_name", F.col("_start").alias("line_no")).agg(
+        F.min("arrived_at").alias("arrived_at"), F.array_join(F.transform(parts, lambda part: part["line"]), "\n").alias("line")
+    )
+    columns = ["file_name", "arrived_at", "line_no", "line"]
+    records = found.where("_start is null").select(columns).union(joined.select(columns))
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
 
 
 def number_split_lines(raw: DataFrame) -> DataFrame:

@@ -124,3 +124,31 @@ def test_an_export_keeps_every_line_break(spark, scratch_dir):
     records = [r.record for r in exported_records(spark, f"{scratch_dir}/out").orderBy("record_no").collect()]
     assert records == ["id,t", '0,"a\nb"', '1,"a\r\nb"', '2,"q""q"', "3, pad ", "4,", '5,"lone\rcr"']
     assert [r.t for r in csv_read_back(spark, f"{scratch_dir}/out", table.schema).orderBy("id").collect()] == texts
+
+
+def test_files_read_by_many_tasks_give_the_records_of_whole_files(spark, scratch_dir):
+    """Values with line breaks cross the splits, which are far smaller than the files."""
+    import os
+
+    from ledger_ingest.sources.files import file_records, text_records_of
+
+    files = spark.read.parquet(os.path.join(data_dir("sf0.001"), "csv_files.parquet"))
+    made_up = [("z.csv", 'a,b\r\n1,"x\r\n\r\ny ""q"" z\n"\r\n2,"' + "long line\r\n" * 500 + '"\r\n3,"' + "w" * 3000 + '\n"\n4,""\n')]
+    files = files.select("file_name", "content").union(spark.createDataFrame(made_up, "file_name string, content string"))
+    for row in files.collect():
+        with open(os.path.join(scratch_dir, row.file_name), "w", encoding="utf-8", newline="") as file:
+            file.write(row.content)
+    whole = {}
+    for row in file_records(files).orderBy("file_name", "record_no").collect():
+        whole.setdefault(row.file_name, []).append(row.record)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        rows = text_records_of(spark, scratch_dir).where("line <> ''").orderBy("file_name", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    split = {}
+    for row in rows:
+        split.setdefault(row.file_name, []).append(row.line)
+    assert split == whole
+    assert [r.line_no for r in rows if r.file_name == "z.csv"] == [1, 2, 6, 507, 509]
