@@ -25,10 +25,6 @@ FILE_ORDER = ("file_name", "line_no")
 class LoadError(RuntimeError):
     """A batch that must not be loaded at all (nothing was written)."""
 
-    def __init__(self, message: str, rejected: int | None = None):
-        super().__init__(message)
-        self.rejected = rejected
-
 
 def high_water_mark(target: DataFrame, ts_col: str = "transaction_date") -> DataFrame:
     """One row, `mark`: the latest time in the whole target, epoch when empty."""

@@ -24,12 +24,14 @@ from ..operators.joins import absent_from_target
 from ..operators.loads import LoadError
 from ..schema import ACCOUNTS, EPOCH, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import require_inputs
-from ..sources.store import TableStore
+from ..sources.store import APPEND, TableStore
 
 LEDGER = "txn_ledger"
 MASTER = "acct_master"
 RUN_LOG = "run_log"
 QUARANTINE = "txn_rejected"
+# Counts of a load that are published together with its rows.
+RECEIPT = "name string, inserted long, rejected long"
 
 
 @dataclass
@@ -76,6 +78,7 @@ def load_transactions(
     use_mark: bool = True,
     table: str = LEDGER,
     quarantine: bool = False,
+    receipt: tuple[str, str] | None = None,
 ) -> TransactionLoad:
     """Append the batch's new rows to the ledger, all or nothing.
 
@@ -84,6 +87,9 @@ def load_transactions(
     are appended with loaded_at = as_of.  A text value over its declared length
     in a considered row fails the load before anything is written.  With nothing
     new, nothing is written; a rerun therefore appends nothing.
+
+    With `receipt`, a table and a name, the load's counts are published under that name in
+    the same step as the rows, so they can be reported even if the run ends right after it.
     """
     target = store.read(table)
     # The mark comes from the commit log where writers recorded it; only versions
@@ -106,7 +112,7 @@ def load_transactions(
         F.count(F.when(after & complete, 1)).alias("candidates"),
     ).first()
     if stats["too_long"]:
-        raise LoadError(f"{stats['too_long']} rows hold a value longer than its declared length in {table}", stats["rejected"])
+        raise LoadError(f"{stats['too_long']} rows hold a value longer than its declared length in {table}")
     # Only candidates are grouped: the mark and the required columns filter the scan.
     considered = loads.complete_rows(batch, spec) if mark is None else loads.load_candidates(batch, mark, spec)
     firsts = loads.first_per_key(considered, key, count_as=None).persist()
@@ -129,8 +135,15 @@ def load_transactions(
     )
     if quarantine and result.rejected:
         store.append(QUARANTINE, rejected_with_clock(batch, spec, mark, as_of))
+    entries = []
     if inserted > 0:
-        result.version_path = store.append(table, rows, max_ts=new_stats["latest"]).path
+        result.version_path = store.stage(table, rows)
+        entries.append((table, APPEND, result.version_path, new_stats["latest"]))
+    if receipt:
+        counts = store.spark.createDataFrame([(receipt[1], inserted, result.rejected)], RECEIPT)
+        entries.append((receipt[0], APPEND, store.stage(receipt[0], counts.coalesce(1)), None))
+    if entries:
+        store.publish_together(entries)
     rows.unpersist()
     firsts.unpersist()
     return result
@@ -162,7 +175,7 @@ def load_accounts(store: TableStore, feed: DataFrame, as_of: object, spec: Table
         F.count(F.when(loads.all_present(spec.required) & loads.too_long(spec, spec.file_names), 1)).alias("too_long"),
     ).first()
     if read["too_long"]:
-        raise LoadError(f"{read['too_long']} rows hold a value longer than its declared length in {MASTER}", read["rejected"])
+        raise LoadError(f"{read['too_long']} rows hold a value longer than its declared length in {MASTER}")
     master = store.read(MASTER)
     collapsed = loads.collapse_accounts(feed, spec)
     merged = loads.upsert(master, collapsed, spec, as_of)
@@ -189,15 +202,21 @@ def write_audit(
     rows_rejected: int | None,
     issues: Sequence[str] | None,
     failed: bool,
+    together: tuple[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Append one audit row to the run log and return it as published."""
+    """Append one audit row to the run log and return it as published.
+
+    `together`, a table and rows, is published in the same step.
+    """
     spark = store.spark
     runs = store.read(RUN_LOG)
     row = audit.audit_row(
         spark, runs, dag_id, run_date, started_at, rows_ingested, rows_rejected, issues, failed
     )
-    commit = store.append(RUN_LOG, audit.conform_runs(row).coalesce(1))
-    return store.read_version_path(commit.path).select(*RUNS.names)
+    path = store.stage(RUN_LOG, audit.conform_runs(row).coalesce(1))
+    more = [(together[0], APPEND, store.stage(*together), None)] if together else []
+    store.publish_together([(RUN_LOG, APPEND, path, None), *more])
+    return store.read_version_path(path).select(*RUNS.names)
 
 
 @dataclass
@@ -222,7 +241,8 @@ def daily_ingest(
     transactions and audit the run.
 
     A failed step stops the later loads; the audit row is written in every case,
-    with status FAILED and 0 rows after a failure.  Batches given as functions are opened
+    with status FAILED and 0 rows after a failure; it always counts the transactions
+    that miss a required value, unless the batch could not be read.  Batches given as functions are opened
     inside the run, so an input that is missing or unreadable is audited too.  Each table is published on its
     own, so accounts stay updated when the transaction load fails.
     """
@@ -244,16 +264,17 @@ def daily_ingest(
         txn = load_transactions(store, batch, as_of, quarantine=True)
     except Exception as exc:
         error = exc
+    failed = error is not None
+    rejected = txn.rejected if txn else _rejected_rows(store, batch) if qres else None
     if batch is not None:
         batch.unpersist()
-    failed = error is not None
     row = write_audit(
         store,
         dag_id,
         run_date,
         started,
         0 if failed or txn is None else txn.inserted,
-        getattr(error, "rejected", None) if failed or txn is None else txn.rejected,
+        rejected,
         qres.issues if qres else [],
         failed,
     )
@@ -262,6 +283,12 @@ def daily_ingest(
     return DailyRun(row, qres, acct, txn, error)
 
 
+def _rejected_rows(store: TableStore, batch: DataFrame, spec: TableSpec = TRANSACTIONS) -> int:
+    """Transactions after the mark that miss a required value."""
+    mark = store.latest(LEDGER, "transaction_date") or _dt.datetime.fromisoformat(EPOCH)
+    return loads.filter_after_mark(batch, mark).where(~loads.all_present(spec.required)).count()
+
+
 def bootstrap_store(spark: SparkSession, root: str, tables: dict[str, str]) -> TableStore:
     """A store whose tables start as the given existing Parquet paths."""
     store = TableStore(spark, root)

@@ -131,27 +131,25 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def publish_together(self, entries: Sequence[tuple[str, str, str, _dt.datetime | None]]) -> list[Commit]:
+        """Publish folders, given as (table, action, path, latest event time if known), in
+        one log write: readers see all of them or none."""
+        now, versions, commits = _dt.datetime.now(), {}, []
+        for table, action, path, max_ts in entries:
+            versions[table] = versions.get(table, self.version(table)) + 1
+            commits.append(Commit(table, versions[table], action, path, max_ts))
+        rows = [(c.table_name, c.version, c.action, c.path, now, c.max_ts) for c in commits]
+        name = f"{commits[0].table_name}-v{commits[0].version:08d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{self.log_path}/{name}")
+        self._commits().extend(commits)
+        return commits
+
     def _commit(self, table: str, action: str, path: str, max_ts: _dt.datetime | None = None) -> Commit:
-        version = self.version(table) + 1
-        entry = self.spark.createDataFrame(
-            [(table, version, action, path, _dt.datetime.now(), max_ts)], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.parquet(f"{self.log_path}/{table}-v{version:08d}-{uuid.uuid4().hex[:8]}")
-        commit = Commit(table, version, action, path, max_ts)
-        self._commits().append(commit)
-        return commit
+        return self.publish_together([(table, action, path, max_ts)])[0]
 
     def register_many(self, tables: dict[str, str]) -> list[Commit]:
-        """Publish existing folders or files as new versions of several tables in
-        one log write."""
-        now = _dt.datetime.now()
-        commits = [Commit(t, self.version(t) + 1, REPLACE, p) for t, p in tables.items()]
-        entry = self.spark.createDataFrame(
-            [(c.table_name, c.version, c.action, c.path, now, None) for c in commits], LOG_SCHEMA
-        )
-        entry.coalesce(1).write.parquet(f"{self.log_path}/registered-{uuid.uuid4().hex[:8]}")
-        self._commits().extend(commits)
-        return commits
+        """Publish existing folders or files as new versions of several tables."""
+        return self.publish_together([(table, REPLACE, path, None) for table, path in tables.items()])
 
     def register(self, table: str, path: str) -> Commit:
         """Publish an existing folder or file as a new version (replace)."""
@@ -166,15 +164,7 @@ class TableStore:
     def restate(self, table: str, folders: Sequence[tuple[str, _dt.datetime | None]]) -> None:
         """Make these folders, each with its latest event time if known, the table's
         whole content.  One log write publishes them all."""
-        first = self.version(table) + 1
-        commits = [
-            Commit(table, first + i, APPEND if i else REPLACE, path, max_ts) for i, (path, max_ts) in enumerate(folders)
-        ]
-        now = _dt.datetime.now()
-        rows = [(c.table_name, c.version, c.action, c.path, now, c.max_ts) for c in commits]
-        entry = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-        entry.write.parquet(f"{self.log_path}/{table}-v{first:08d}-{uuid.uuid4().hex[:8]}")
-        self._commits().extend(commits)
+        self.publish_together([(table, APPEND if i else REPLACE, path, ts) for i, (path, ts) in enumerate(folders)])
 
     def publish(self, table: str, path: str, action: str = APPEND, max_ts: _dt.datetime | None = None) -> Commit:
         return self._commit(table, action, path, max_ts)

@@ -2,13 +2,15 @@
 
 A Structured Streaming file source watches the landing folder and hands over
 one new file per micro-batch (maxFilesPerTrigger = 1, oldest first).  Each
-micro-batch is one daily-style run: the file's lines are numbered, its header
-is checked and its fields bound by name, unloadable lines are set aside, the
-quality profile is taken, new rows are appended behind the ledger's mark, and
+micro-batch is one daily-style run: the file's records are numbered by the line they
+start on, its header is checked and its fields bound by name, unloadable records are set
+aside, the quality profile is taken, new rows are appended behind the ledger's mark, and
 one audit row is written.  The stream's checkpoint records which files were
 processed, so a restart continues with the next file and never rereads one.
-A replayed micro-batch appends nothing twice: its ids are already in the ledger, its
-bad lines in the quarantine, and files with a finished run are listed by name.
+
+A replayed micro-batch does nothing twice.  The rows of a file are published together with
+their counts, so a run that ended before its audit row is not loaded again but audited
+with the rows it really appended; and its audit row is published together with its name.
 """
 
 from __future__ import annotations
@@ -21,18 +23,20 @@ from ..functions.columns import ts_literal
 from ..operators import landing, loads
 from ..plans import jobs
 from ..schema import RUNS, TRANSACTIONS
-from ..sources.files import number_split_lines
+from ..sources.files import number_split_records
 from ..sources.store import TableStore
 
 LANDING_DAG = "ledger_landing_ingest"
 QUARANTINE = "txn_landing_quarantine"
 # Names of the files whose run has been audited.
 FINISHED = "txn_landing_finished"
+# Counts of the files whose rows have been loaded.
+LOADED = "txn_landing_loaded"
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, file_name: Column | None = None) -> DataFrame:
     """Lines of newly landed files, one file per micro-batch, with file metadata."""
-    raw = spark.readStream.format("text").option("maxFilesPerTrigger", 1).load(landing_dir)
+    raw = spark.readStream.format("text").option("maxFilesPerTrigger", 1).option("lineSep", "\n").load(landing_dir)
     name = file_name if file_name is not None else F.col("_metadata.file_name")
     return raw.select(
         name.alias("file_name"),
@@ -42,11 +46,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, file_name: Column | No
     )
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """(file_name, arrived_at, line_no, line) for a micro-batch of raw lines."""
-    return number_split_lines(batch)
-
-
 def process_file(
     store: TableStore,
     batch: DataFrame,
@@ -59,7 +58,7 @@ def process_file(
     `arrivals` (file_name, arrived_at), when given, holds the arrival times the
     delivery system recorded; otherwise a file's modification time is its
     arrival time."""
-    lines = number_lines(batch)
+    lines = number_split_records(batch)
     if arrivals is not None:
         lines = lines.drop("arrived_at").join(arrivals, "file_name")
     lines = lines.persist()
@@ -69,8 +68,10 @@ def process_file(
         return
     clock = max(r["arrived_at"] for r in files)
     stamp = ts_literal(clock)
-    store.ensure(FINISHED, T.StructType([T.StructField("file_name", T.StringType())]))
+    store.ensure(FINISHED, T.StructType.fromDDL("file_name string"))
+    store.ensure(LOADED, T.StructType.fromDDL(jobs.RECEIPT))
     names = [r["file_name"] for r in files]
+    run_name = "/".join(sorted(names))
     already = store.read(FINISHED).where(F.col("file_name").isin(names)).limit(1).count()
     rows = landing.loadable_rows(lines).persist()
     qres = jobs.check_quality(rows, clock)
@@ -90,7 +91,8 @@ def process_file(
             bad = bad.join(store.read(QUARANTINE).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         if not bad.isEmpty():
             store.append(QUARANTINE, bad.withColumn("quarantined_at", stamp))
-        res = jobs.load_transactions(store, good, clock)
+        loaded = store.read(LOADED).where(F.col("name") == run_name).first()
+        res = loaded or jobs.load_transactions(store, good, clock, receipt=(LOADED, run_name))
     except Exception as exc:
         error = exc
     if not already:
@@ -104,9 +106,8 @@ def process_file(
             None if failed or res is None else res.rejected,
             qres.issues,
             failed,
+            None if failed else (FINISHED, store.spark.createDataFrame([(name,) for name in names], "file_name string").coalesce(1)),
         )
-        if not failed:
-            store.append(FINISHED, store.spark.createDataFrame([(name,) for name in names], "file_name string"))
     rows.unpersist()
     lines.unpersist()
     if error is not None:

@@ -19,6 +19,7 @@ from ledger_ingest.functions.csv_text import csv_fields
 from ledger_ingest.operators import joins, loads, quality
 from ledger_ingest.operators.balances import running_total
 from ledger_ingest.operators.generate import generate_accounts
+from ledger_ingest.plans import jobs
 from ledger_ingest.schema import ACCOUNTS, TRANSACTIONS
 from ledger_ingest.sources.files import number_rows, text_lines
 from ledger_ingest.sources.store import TableStore
@@ -552,6 +553,20 @@ def test_a_failed_daily_run_is_audited_and_keeps_the_account_update(spark, scrat
     assert store.read("run_log").where("status = 'FAILED'").count() >= 2
 
 
+def test_a_failed_account_step_still_counts_the_rejected_transactions(spark, scratch_dir):
+    """The account file holds an over-long customer id, made up for the test."""
+    path = data_dir("sf0.001")
+    tables = {name: os.path.join(path, f"{name}.parquet") for name in ("txn_ledger", "acct_master", "run_log")}
+    batch, feed = (spark.read.parquet(os.path.join(path, f"{name}.parquet")) for name in ("txn_feed", "acct_feed"))
+    broken = feed.withColumn("customer_id", F.repeat(F.lit("C"), F.lit(99)))
+    audits = [
+        jobs.daily_ingest(jobs.bootstrap_store(spark, os.path.join(scratch_dir, name), tables), batch, accounts, "2025-01-01 00:00:00", "d", raise_on_failure=False).audit.first()
+        for name, accounts in (("good", feed), ("broken", broken))
+    ]
+    assert [row.status == "FAILED" for row in audits] == [False, True]
+    assert audits[0].rows_rejected == audits[1].rows_rejected > 0
+
+
 def test_compaction_keeps_every_row_in_one_folder(spark, scratch_dir):
     store = _store(spark, scratch_dir, [txn("L1")])
     for i in range(3):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledger_ingest.operators import quality
@@ -158,6 +159,30 @@ def test_landed_files_of_one_moment_are_each_audited_and_lose_no_row(spark, scra
     assert bad == [("b.csv", 2, "too_long"), ("b.csv", 4, "field_count")]
 
 
+def test_values_with_line_breaks_land_whole_and_a_crash_before_the_audit_keeps_the_count(spark, scratch_dir, monkeypatch):
+    """A made-up file whose run ends between the append and the audit row."""
+    from ledger_ingest.plans import jobs
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    header = "transaction_id,account_id,bsb,account_number,transaction_date,amount,transaction_type,merchant_name," \
+             "merchant_category,merchant_state,description,balance_after,channel,status"
+    row = '{},ACC1,062-001,0000000001,2030-01-0{} 10:00:00,5.00,DEBIT,Shop,Retail,NSW,"{}",1.00,ATM,SETTLED'
+    lines = [header, row.format("A1", 2, 'one\r\ntwo, ""three""\n'), row.format("A2", 3, "d"), "A3,ACC1", row.format("A4", 4, "\n\n")]
+    with open(os.path.join(landing, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    store, checkpoint = _ledger_store(spark, scratch_dir), os.path.join(scratch_dir, "ck")
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_audit", lambda *args: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run_landing_stream(spark, landing, store, checkpoint)
+    restarted = TableStore(spark, store.root)
+    assert [r.rows_ingested for r in run_landing_stream(spark, landing, restarted, checkpoint).collect()] == [3]
+    rows = restarted.read("txn_ledger").where("transaction_id in ('A1', 'A2', 'A4')").collect()
+    assert {r.transaction_id: r.description for r in rows} == {"A1": 'one\r\ntwo, "three"\n', "A2": "d", "A4": "\n\n"}
+    assert [(r.line_no, r.reason) for r in restarted.read("txn_landing_quarantine").collect()] == [(6, "field_count")]
+
+
 def test_append_stream_follows_file_names_not_modification_times(spark, scratch_dir):
     feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "txn_feed.parquet"))
     row = feed.where("transaction_id is not null").limit(1).withColumn("transaction_id", F.lit("NEW"))
