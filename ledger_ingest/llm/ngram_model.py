@@ -138,6 +138,10 @@ def _successors(*part: object) -> _Successors:
     return _Successors(*part)  # type: ignore[arg-type]
 
 
+# Every seen pair gives up some probability, so that no pair of known words has none.
+LEAST_DISCOUNT = 0.1
+
+
 def train(docs: DataFrame, folder: str) -> dict:
     """Count words and word pairs of all texts and write the trie under a folder all machines mount.
 
@@ -201,7 +205,7 @@ def train(docs: DataFrame, folder: str) -> dict:
     once, twice, thrice, four = (sum(p.seen[i] for p in parts) for i in range(4))
     scale = once / max(1, once + 2 * twice)
     discounts = tuple(
-        min(max(k - (k + 1) * scale * more / max(1, n), 0.0), float(k)) for k, n, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four))
+        min(max(k - (k + 1) * scale * more / max(1, n), LEAST_DISCOUNT), float(k)) for k, n, more in ((1, once, twice), (2, twice, thrice), (3, thrice, four))
     )
     return {
         "words": words, "tokens": tokens, "texts": docs.count(), "discounts": discounts,

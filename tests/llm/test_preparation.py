@@ -142,6 +142,12 @@ def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     }
 
 
+def test_article_text_is_not_taken_for_furniture():
+    own = '<h2 class="section-header">A</h2><p class="market-share">B</p><p title="the hidden cost">C</p><p data-x="display:none">D</p>'
+    gone = "<div class='share big'>x</div><p hidden>x</p><p style='color:red; display: none'>x</p><div id=comments>x</div>"
+    assert page_text.page_lines(f"<article>{own}{gone}</article><div class='site-menu'>x</div>") == (["A", "B", "C", "D"], [True] * 4)
+
+
 def test_page_text_keeps_the_text_of_copies(spark):
     menu = "<p>Home</p><p>All about ducks</p>"
     pages = [(i, f"http://b.example/x?session={i}", f"{menu}<p>One text.</p>") for i in range(3)]
@@ -173,6 +179,13 @@ def test_language_model_equals_its_formula_and_beats_single_words(spark, tmp_pat
     assert rows[0].score > rows[0].base_score
 
 
+def test_known_words_never_have_no_probability(spark, tmp_path):
+    """All pairs occur four times, so nothing tells how often new pairs come up."""
+    train = [f"w{i} v{i}" for i in range(30)] * 4 + ["u"]
+    rows = ngram_model.score(table(spark, ["w1 u", "w1 v2", "u u", "new w1"]), ngram_model.train(table(spark, train), str(tmp_path))).collect()
+    assert all(math.isfinite(row.score) for row in rows)
+
+
 def test_compact_sequences_return_what_was_written(tmp_path):
     draw = np.random.default_rng(1)
     for size, top in ((1, 1), (1000, 50), (5000, 10**9)):
