@@ -9,10 +9,12 @@ clock of the run being checked.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audit, balances, generate, landing, loads, quality, reconcile
+from ..operators import audit, balances, checks, generate, landing, loads, quality, reconcile
 from ..schema import ACCOUNTS, TRANSACTIONS
 from ..tables import Inputs
 
@@ -269,3 +271,21 @@ def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def measure_merchant_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Generator parameters per merchant category as the real ledger shows them."""
     return generate.measured_profiles(Inputs(spark, folder).txn_ledger)
+
+
+INVALID = "Invalid {column} values: {n} rows"
+# What a team checks in its deliveries beyond the standard profile.
+DELIVERY_CHECKS = (
+    (1, "txn_feed", "channel", "coalesce(channel not in ('EFTPOS', 'ATM', 'ONLINE', 'BPAY'), true)", INVALID),
+    (2, "txn_feed", "status", "coalesce(status not in ('SETTLED', 'PENDING', 'DECLINED'), true)", INVALID),
+    (3, "txn_feed", "amount", "amount < 0.50", "Amounts below 0.50: {n} rows"),
+    (4, "acct_feed", "account_type", "coalesce(account_type not in ('SAVINGS', 'TRANSACTION', 'OFFSET'), true)", INVALID),
+    (5, "acct_feed", "credit_limit", "credit_limit is not null and account_type is distinct from 'TRANSACTION'", "Unexpected {column} values: {n} rows"),
+    (6, "acct_feed", "account_id", "repeated", "Duplicate {column}s: {n}"),
+)
+
+
+def custom_quality_checks(spark: SparkSession, folder: str, definitions: Iterable[tuple] = DELIVERY_CHECKS) -> DataFrame:
+    """Profile both delivered files with checks given as data."""
+    inp = Inputs(spark, folder)
+    return checks.run_checks({"txn_feed": inp.txn_feed, "acct_feed": inp.acct_feed}, definitions)
