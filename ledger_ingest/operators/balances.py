@@ -1,33 +1,18 @@
-"""Account balances: running balance per transaction and closing balance per account.
-
-A running balance is a prefix sum per account in a fixed order.  A plain window
-partitioned by account would put every row of an account in one task, and a
-single account may hold a large share of all transactions.  The prefix sum is
-therefore computed in two passes over range-partitioned data:
-
-1. Rows are range-partitioned on (account, order), which splits a busy account
-   over several partitions, and sorted within each partition.
-2. A window per (partition, account) computes running sums of each part.  The
-   result is checkpointed, so every later read sees the same parts.
-3. The per-(partition, account) totals, a small aggregate, give each partition
-   the amount carried in from earlier partitions of the same account.  Only the
-   first account of a partition can carry anything in, so the carry table has at
-   most one row per partition and is broadcast safely.
-
-Opening balances enter as one leading pseudo-row per account, so the detail rows
-never need a join against the accounts table.
+"""Account balances: after each transaction, at each month's end, and at the end.
+
+A busy account may hold a large share of all transactions, so none of these puts an
+account's rows in one task.  Transactions are first summed per account and month, combined
+inside each task.  These few sums, added up over an account's months, give the balance with
+which every month starts; the rows of a month then need nothing from outside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import sum_or_zero
 from ..schema import MONEY, MONEY_SUM
-from ..tables import checkpointed
+
 
 def signed_amount(amount: str = "amount", type_col: str = "transaction_type") -> Column:
     """+amount for a CREDIT (trimmed, any case), -amount for anything else."""
@@ -35,78 +20,64 @@ def signed_amount(amount: str = "amount", type_col: str = "transaction_type") ->
     return F.when(is_credit, F.col(amount)).otherwise(-F.col(amount))
 
 
-def to_cents(value: Column) -> Column:
-    return (value * 100).cast("long")
+def _month(date: str = "transaction_date") -> Column:
+    return F.trunc(F.col(date).cast("date"), "month")
 
 
-def from_cents(cents: Column, dtype=MONEY) -> Column:
-    return (cents.cast("decimal(22,0)") / F.lit(100).cast("decimal(3,0)")).cast(dtype)
+def monthly_changes(txns: DataFrame) -> DataFrame:
+    """Per account and month with transactions: their number and the sum of their signed amounts."""
+    return txns.groupBy("account_id", _month().alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(signed_amount()).cast(MONEY_SUM).alias("change")
+    )
 
 
-def running_total(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: Column,
-    carry_columns: Sequence[str],
-    openings: DataFrame | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Per row: opening value of its key plus the values of its key's rows up to
-    and including it in `order`, as `running` (long, same unit as `value`).
+def _months(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    changes = monthly_changes(txns).join(accounts.select("account_id", F.col("balance").alias("_opening")), "account_id", "left")
+    so_far = F.sum("change").over(Window.partitionBy("account_id").orderBy("month"))
+    return changes.withColumn("closing", (F.coalesce("_opening", F.lit(0)) + so_far).cast(MONEY_SUM)).drop("_opening")
 
-    `value` must be a long expression; `openings` has columns (key, `_v`).
-    `carry_columns` are passed through to the output.
+
+def monthly_balances(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and month with transactions: their number and the balance at the month's end.
+
+    The balance is the account's opening balance (0 when unknown) plus its signed amounts
+    up to then.
     """
-    spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    carry_columns = [c for c in carry_columns if c != key and c not in order]
-    events = rows.select(F.col(key), *[F.col(c) for c in order], *[F.col(c) for c in carry_columns], value.alias("_v"))
-    events = events.withColumn("_kind", F.lit(1))
-    if openings is not None:
-        lead = openings.select(F.col(key), F.col("_v").cast("long").alias("_v"), F.lit(0).alias("_kind"))
-        events = events.unionByName(lead, allowMissingColumns=True)
-    sort_keys = [key, "_kind", *order]
-    ranged = events.repartitionByRange(n, *sort_keys).withColumn("_part", F.spark_partition_id())
-    so_far = Window.partitionBy("_part", key).orderBy("_kind", *order).rowsBetween(Window.unboundedPreceding, 0)
-    # Materialised once, so the totals below and the rows they are added to come
-    # from the same partitioning.
-    local = checkpointed(ranged.withColumn("_local", F.coalesce(F.sum("_v").over(so_far), F.lit(0))))
-
-    totals = local.groupBy("_part", key).agg(sum_or_zero(F.col("_v")).alias("_total"))
-    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        totals.withColumn("_carry", F.sum("_total").over(before))
-        .where(F.col("_carry").isNotNull())
-        .select("_part", key, "_carry")
-    )
-    joined = local.join(F.broadcast(carry), ["_part", key], "left")
-    return joined.where(F.col("_kind") == 1).select(
-        key,
-        *order,
-        *carry_columns,
-        (F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).alias("running"),
-    )
+    return _months(txns, accounts).drop("change")
 
 
-def running_balance(
-    txns: DataFrame,
-    accounts: DataFrame,
-    order: Sequence[str] = ("transaction_date", "transaction_id"),
-    extra_columns: Sequence[str] = ("transaction_id", "transaction_date"),
-) -> DataFrame:
-    """Each transaction's account balance after it: the account's opening
-    balance (0 when unknown) plus its signed amounts up to and including it."""
-    openings = accounts.select("account_id", to_cents(F.col("balance")).alias("_v"))
-    run = running_total(
-        txns,
-        "account_id",
-        order,
-        to_cents(signed_amount()),
-        carry_columns=list(extra_columns),
-        openings=openings,
-    )
-    return run.withColumn("running_balance", from_cents(F.col("running"))).drop("running")
+def refreshed_balances(stored: DataFrame, added: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The monthly balances that added transactions change, from the stored ones.
+
+    Only stored months of accounts with new transactions are read, and only those from an
+    account's first new transaction on come out, in the layout of monthly_balances.
+    """
+    changes = monthly_changes(added).withColumnRenamed("transactions", "_added")
+    touched = changes.select("account_id").distinct()
+    known = stored.join(touched, "account_id", "left_semi")
+    opening = accounts.join(touched, "account_id", "left_semi").select("account_id", F.col("balance").alias("_opening"))
+    months = known.join(changes, ["account_id", "month"], "full_outer").join(opening, "account_id", "left")
+    up_to = Window.partitionBy("account_id").orderBy("month")
+    # A month that had no transactions starts from the last stored month before it.
+    before = F.coalesce(F.last("closing", ignorenulls=True).over(up_to), F.col("_opening"), F.lit(0))
+    return months.select(
+        "account_id", "month", (F.coalesce("transactions", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("transactions"),
+        (before + F.sum("change").over(up_to)).cast(MONEY_SUM).alias("closing"),
+    ).where("closing is not null")
+
+
+def running_balance(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each transaction's account balance after it: the account's opening balance (0 when
+    unknown) plus its signed amounts up to and including it, by date and id.
+
+    Every month starts with one more row that holds the balance before it.  The
+    transactions are shuffled once, by account and month.
+    """
+    starts = _months(txns, accounts).select("account_id", "month", F.lit(0).alias("_kind"), (F.col("closing") - F.col("change")).alias("_value"))
+    rows = txns.select("account_id", _month().alias("month"), F.lit(1).alias("_kind"), signed_amount().cast(MONEY_SUM).alias("_value"), "transaction_id", "transaction_date")
+    so_far = Window.partitionBy("account_id", "month").orderBy("_kind", "transaction_date", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    run = rows.unionByName(starts, allowMissingColumns=True).withColumn("running_balance", F.sum("_value").over(so_far).cast(MONEY))
+    return run.where("_kind = 1").select("transaction_id", "account_id", "transaction_date", "running_balance")
 
 
 def closing_balances(txns: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from ..sources.jdbc import read_mark
 from ..sources.store import TableStore
 from ..tables import Inputs, new_run_folder
 from . import jobs, relational
+from .month_ends import month_ends, refresh_month_ends, store_month_ends
 from .reload import reload_loads
 
 RUN_CLOCK = "2025-01-01 00:00:00"
@@ -120,6 +121,17 @@ def backfill_transactions(spark: SparkSession, folder: str, as_of: str = RUN_CLO
     return store.read_version_path(res.version_path).select(*TRANSACTIONS.names)
 
 
+def refresh_monthly_balances(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Store month-end balances, backfill the batch, and refresh what it changes; returns
+    the balances afterwards with those first stored."""
+    inp, store = open_run(spark, folder, "month-ends")
+    store_month_ends(store)
+    loaded = jobs.load_transactions(store, inp.txn_feed, as_of, use_mark=False)
+    if loaded.version_path:
+        refresh_month_ends(store, store.read_version_path(loaded.version_path))
+    return month_ends(store).withColumnRenamed("first_closing", "before")
+
+
 def reload_from_day(
     spark: SparkSession, folder: str, from_day: str = "2024-12-15", as_of: str = RUN_CLOCK
 ) -> DataFrame:

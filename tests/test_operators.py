@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledger_ingest.functions.csv_text import csv_fields
 from ledger_ingest.operators import joins, loads, quality
-from ledger_ingest.operators.balances import running_total
 from ledger_ingest.operators.generate import generate_accounts
 from ledger_ingest.plans import jobs
 from ledger_ingest.schema import ACCOUNTS, TRANSACTIONS
@@ -99,21 +98,48 @@ def test_text_lines_numbers_every_line_across_splits(spark, scratch_dir):
 # --- ordering and running sums ----------------------------------------------------
 
 
-def test_running_total_matches_brute_force_with_a_dominant_key(spark):
+def balance_rows(spark, count, start=0):
+    """Made-up transactions of which two fifths belong to one account."""
     rows = []
-    for i in range(3000):
+    for i in range(start, start + count):
         acct = "HOT" if i % 5 < 2 else f"A{i % 37}"
-        rows.append((acct, TS(2024, 1, 1) + dt.timedelta(minutes=(i * 7919) % 2000), f"t{i:05d}", (i % 13) - 6))
-    rows.append((None, TS(2024, 1, 1), "tnull", 5))
-    df = spark.createDataFrame(rows, "k string, d timestamp_ntz, id string, v long")
-    openings = spark.createDataFrame([("HOT", 1000), ("A3", -50)], "k string, _v long")
-    out = running_total(df, "k", ["d", "id"], F.col("v"), ["id"], openings=openings, partitions=7)
-    got = {r.id: r.running for r in out.collect()}
-
-    pdf = pd.DataFrame(rows, columns=["k", "d", "id", "v"]).sort_values(["k", "d", "id"], na_position="first")
-    pdf["k"] = pdf["k"].fillna("<null>")
-    pdf["run"] = pdf.groupby("k")["v"].cumsum() + pdf["k"].map({"HOT": 1000, "A3": -50}).fillna(0).astype(int)
-    assert got == dict(zip(pdf["id"], pdf["run"]))
+        rows.append((f"t{i:05d}", acct, TS(2024, 1, 1) + dt.timedelta(hours=(i * 7919) % 9000), Decimal(i % 13), ("CREDIT", " credit ", "DEBIT")[i % 3]))
+    return rows, spark.createDataFrame(rows, "transaction_id string, account_id string, transaction_date timestamp_ntz, amount decimal(12,2), transaction_type string")
+
+
+OPENINGS = {"HOT": 1000, "A3": -50}
+
+
+def test_running_balance_matches_brute_force_with_a_dominant_key(spark, capsys):
+    from ledger_ingest.operators.balances import running_balance
+
+    rows, txns = balance_rows(spark, 3000)
+    accounts = spark.createDataFrame([(k, Decimal(v)) for k, v in OPENINGS.items()], "account_id string, balance decimal(12,2)")
+    balances, want = dict(OPENINGS), {}
+    for i, acct, _, amount, kind in sorted(rows, key=lambda r: (r[2], r[0])):
+        balances[acct] = want[i] = balances.get(acct, 0) + (amount if kind.strip().upper() == "CREDIT" else -amount)
+    found = running_balance(txns, accounts)
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert {r.transaction_id: r.running_balance for r in found.collect()} == want
+    exchanges = [block for block in plan.split("\n\n") if ") Exchange\n" in block and "transaction_id" in block]
+    assert len(exchanges) == 1
+
+
+def test_refreshed_month_ends_equal_a_computation_from_scratch(spark):
+    from ledger_ingest.operators.balances import monthly_balances, refreshed_balances
+
+    (_, old), (_, new) = balance_rows(spark, 500), balance_rows(spark, 25, start=7000)
+    new = new.where("account_id <> 'A5'")
+    accounts = spark.createDataFrame([(k, Decimal(v)) for k, v in OPENINGS.items()], "account_id string, balance decimal(12,2)")
+
+    def as_dict(df):
+        return {(r.account_id, r.month): (r.transactions, r.closing) for r in df.collect()}
+
+    stored, changed = as_dict(monthly_balances(old, accounts)), as_dict(refreshed_balances(monthly_balances(old, accounts), new, accounts))
+    assert stored | changed == as_dict(monthly_balances(old.union(new), accounts))
+    first = {r.account_id: r.first for r in new.groupBy("account_id").agg(F.trunc(F.min("transaction_date").cast("date"), "month").alias("first")).collect()}
+    assert all(month >= first[account] for account, month in changed)
 
 
 def test_number_rows_gives_a_gapless_total_order(spark):
