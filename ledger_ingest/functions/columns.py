@@ -70,7 +70,3 @@ def all_present(columns: Iterable[str]) -> Column:
 def count_where(cond: Column) -> Column:
     """Rows for which cond is true; null counts as false, empty input gives 0."""
     return F.count(F.when(cond, F.lit(1)))
-
-
-def sum_or_zero(col: Column) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0))
