@@ -100,10 +100,11 @@ def parse_decimal(text: Column, precision: int = 12, scale: int = 2) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
 
 
-def csv_field(value: Column) -> Column:
+def csv_field(value: Column, quote_empty: bool = False) -> Column:
     """One value as CSV field text: null is empty, text holding a comma, quote,
-    CR or LF is quoted with inner quotes doubled."""
-    needs_quotes = value.rlike('[,"\r\n]')
+    CR or LF is quoted with inner quotes doubled.  With quote_empty, empty text is
+    quoted too, which tells it from null."""
+    needs_quotes = value.rlike('[,"\r\n]' + (r"|^\z" if quote_empty else ""))
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(value.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(value)
 
@@ -117,6 +118,6 @@ def csv_text_of(col: Column, data_type: str) -> Column:
     return col.cast("string")
 
 
-def csv_record(cols: Sequence[tuple[str, str]]) -> Column:
+def csv_record(cols: Sequence[tuple[str, str]], quote_empty: bool = False) -> Column:
     """A whole CSV record (no line end) from (column, simple type name) pairs."""
-    return F.concat_ws(",", *[csv_field(csv_text_of(F.col(c), t)) for c, t in cols])
+    return F.concat_ws(",", *[csv_field(csv_text_of(F.col(c), t), quote_empty) for c, t in cols])

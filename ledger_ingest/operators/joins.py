@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def present_in_batch(target: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Rows of the target whose key a batch (one row per key) holds.
+
+    Up to BROADCAST_ROWS keys the target is scanned and not shuffled.
+    """
+    keys = batch.select(key)
+    return target.join(F.broadcast(keys) if batch_rows <= BROADCAST_ROWS else keys, key, "left_semi")
+
+
 def absent_from_target(batch: DataFrame, target_keys: DataFrame, key: str, batch_rows: int | None = None) -> DataFrame:
     """Rows of a batch (one row per key) whose key the target does not hold.
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ts_literal
 from ..functions.csv_text import csv_fields, quoted_header_names
 from ..operators import landing, loads, reconcile
 from ..operators.conform import conform_records
 from ..schema import ACCOUNTS, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import file_records
+from ..sources.store import APPEND, REPLACE, TableStore
 from ..tables import Inputs, new_run_folder
 from . import jobs
 from .runs import RUN_CLOCK, open_run
@@ -78,6 +80,41 @@ def load_csv_files(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) ->
     return judged.join(outcome, "file_name", "left").select("file_name", "records", "error", *counts)
 
 
+ACCOUNTS_ASIDE = "acct_set_aside"
+
+
+def load_account_files(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Load the delivered account files into the master; returns the master afterwards."""
+    inp, store = open_run(spark, folder, "load-account-files")
+    load_account_records(store, inp.csv_files.where("feed = 'accounts'"), as_of)
+    return store.read(jobs.MASTER).select(*ACCOUNTS.names)
+
+
+def load_account_records(store: TableStore, files: DataFrame, as_of: object) -> None:
+    """Upsert the records of account files (file_name, arrived_at, content) into the master.
+
+    Files count in order of arrival.  A record with a value that does not convert, a missing
+    required value or an over-long text is kept in the table `acct_set_aside` with its
+    reasons, once however often its file is loaded; all others are loaded by the rules of
+    the daily upsert.  Master and set-aside records are published in one step.
+    """
+    failed = F.transform("unconvertible", lambda name: F.concat(name, F.lit(":unconvertible")))
+    empty = F.transform("unconvertible", lambda name: F.concat(name, F.lit(":null")))
+    reasons = F.concat(failed, F.array_except(loads.violations(ACCOUNTS, ACCOUNTS.file_names), empty))
+    typed = conform_records(_fields(files), ACCOUNTS).withColumn("reasons", reasons).drop("unconvertible")
+    typed = typed.join(files.select("file_name", "arrived_at"), "file_name")
+    records = store.read_version_path(store.stage("acct_records", typed))
+    accepted = loads.collapse_accounts(records.where("size(reasons) = 0"), ACCOUNTS, ("arrived_at", "file_name", "record_no"))
+    merged = loads.upsert(store.read(jobs.MASTER), accepted, ACCOUNTS, as_of).select(*ACCOUNTS.names)
+    aside = records.where("size(reasons) > 0").withColumn("as_of", ts_literal(as_of))
+    if store.exists(ACCOUNTS_ASIDE):
+        aside = aside.join(store.read(ACCOUNTS_ASIDE).select("file_name", "record_no"), ["file_name", "record_no"], "left_anti")
+    store.publish_together([
+        (jobs.MASTER, REPLACE, store.stage(jobs.MASTER, merged), None),
+        (ACCOUNTS_ASIDE, APPEND, store.stage(ACCOUNTS_ASIDE, aside), None),
+    ])
+
+
 TABLES = {"transactions": TRANSACTIONS, "accounts": ACCOUNTS, "pipeline_runs": RUNS}
 
 

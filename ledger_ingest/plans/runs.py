@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import ts_literal
+from ..functions.csv_text import csv_record
 from ..operators import loads, quality
 from ..schema import ACCOUNTS, RUNS, TRANSACTIONS
 from ..sources.files import csv_export, csv_read_back, exported_records
+from ..sources.handover import export_with_manifest
 from ..sources.jdbc import read_mark
 from ..sources.store import TableStore
 from ..tables import Inputs, new_run_folder
 from . import jobs, relational
+from .account_versions import account_versions, record_versions
+from .corrections import REPLACED, apply_resent_versions, recover_rejected
 from .month_ends import month_ends, refresh_month_ends, store_month_ends
 from .reload import reload_loads
 
@@ -142,6 +146,36 @@ def reload_from_day(
     return store.read("txn_ledger").select(*TRANSACTIONS.names)
 
 
+def apply_resent_changes(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Take over the values of transactions sent again; returns the ledger afterwards
+    and which of its rows were replaced."""
+    inp, store = open_run(spark, folder, "resent")
+    ledger = [*TRANSACTIONS.names, F.coalesce("replaced", F.lit(False)).alias("replaced")]
+    if not apply_resent_versions(store, inp.txn_feed, as_of):
+        return store.read("txn_ledger").withColumn("replaced", F.lit(False)).select(*ledger)
+    old = store.read(REPLACED).where(F.col("replaced_at") == ts_literal(as_of))
+    marks = old.select("transaction_id", F.col("replaced_at").alias("loaded_at"), F.lit(True).alias("replaced")).distinct()
+    return store.read("txn_ledger").join(marks, ["transaction_id", "loaded_at"], "left").select(*ledger)
+
+
+def recover_rejected_rows(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Run the day's loads, then load the rejected transactions whose account is found
+    by branch code and account number; returns what became of each rejected row."""
+    inp, store = open_run(spark, folder, "recover")
+    jobs.load_accounts(store, inp.acct_feed, as_of)
+    jobs.load_transactions(store, inp.txn_feed, as_of, quarantine=True)
+    if not store.exists(jobs.QUARANTINE):
+        return spark.createDataFrame([], "file_name string, line_no long, transaction_id string, found_account string, outcome string")
+    return recover_rejected(store, as_of).select("file_name", "line_no", "transaction_id", "found_account", "outcome")
+
+
+def account_history(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Record the accounts file as new versions beside the master's; returns all versions."""
+    inp, store = open_run(spark, folder, "account-history")
+    record_versions(store, inp.acct_feed, as_of)
+    return account_versions(store)
+
+
 def upsert_accounts(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Run the account upsert and return the master snapshot it published."""
     inp, store = open_run(spark, folder, "upsert-accounts")
@@ -227,6 +261,12 @@ def export_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _exported(ledger, "transactions", ["transaction_date", "transaction_id"])
 
 
+def export_ledger_with_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger as CSV files of 5,000 rows with a manifest, and return the manifest."""
+    ledger = Inputs(spark, folder).txn_ledger.select(*TRANSACTIONS.names)
+    return export_with_manifest(ledger, new_run_folder(spark, "handover"), ["transaction_date", "transaction_id"])
+
+
 def export_accounts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the account master as CSV and return the records read back from the file."""
     return _exported(Inputs(spark, folder).acct_master.select(*ACCOUNTS.names), "accounts", ["account_id"])
@@ -353,6 +393,28 @@ def write_accounts_jdbc(spark: SparkSession, folder: str, url: str | None = None
     return relational.read_rows(spark, url, table, ACCOUNTS, split_by="open_date")
 
 
+def import_from_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Copy the tables of a relational installation into a table store; returns every
+    copied row as a CSV record.  Without a URL, an embedded database is first filled with
+    the folder's tables."""
+    tables = {"transactions": (TRANSACTIONS, "transaction_date"), "accounts": (ACCOUNTS, "open_date"), "pipeline_runs": (RUNS, "run_date")}
+    if url is None:
+        url = _embedded_database_url("installation")
+        for table, (spec, _) in tables.items():
+            relational.create_table(getattr(Inputs(spark, folder), spec.name), url, table, spec)
+    store = TableStore(spark, new_run_folder(spark, "import"))
+    relational.copy_tables(store, url, tables)
+    copies = [
+        store.read(spec.name).select(
+            F.lit(table).alias("table_name"),
+            F.col(spec.names[0]).cast("string").alias("id"),
+            csv_record([(name, spec.type_of(name).simpleString()) for name in spec.names], quote_empty=True).alias("record"),
+        )
+        for table, (spec, _) in tables.items()
+    ]
+    return copies[0].unionByName(copies[1]).unionByName(copies[2])
+
+
 # --- streams ----------------------------------------------------------------------
 
 
