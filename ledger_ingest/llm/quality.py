@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledger_ingest.llm.tables import saved
 
@@ -22,6 +23,8 @@ LANGUAGE_PEERS = 20
 # A share is too high above q75 + FENCE * max(spread, slack), the spread being q75 - q25 or more; the slack keeps a few
 # stray symbols or lines from counting where nearly all peers have none.
 FENCE = 3.0
+# Steps into which a sketch divides a share of 1.
+STEPS = 2000
 SHARES = {"symbols": 0.01, "capitals": 0.05, "dup_lines": 0.1, "repeats": 0.1}
 
 
@@ -69,21 +72,20 @@ def text_measures(docs: DataFrame) -> DataFrame:
 def thresholds(measures: DataFrame) -> DataFrame:
     """Highest accepted shares per language and source, from quantile sketches of all documents.
 
-    measures has lang, source and the columns named in SHARES.  Returns lang, source
-    and one max_<share> column each.  Quartiles move from the language's to the group's
-    own as the group grows, by the same formula at every size.
+    measures has lang, source and the columns named in SHARES.  A sketch counts the documents
+    per step of a share, so sketches merge by adding and always give the same quantiles.
+    Returns lang, source and one max_<share> column each.  Quartiles move from the language's
+    to the group's own as the group grows, by the same formula at every size.
     """
-    sketches = measures.groupBy("lang", "source").agg(
-        F.count("*").alias("peers"), *(F.kll_sketch_agg_double(name).alias(name) for name in SHARES)
-    )
-    language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in SHARES))
-    both = sketches.alias("s").join(language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
+    shares = F.explode(F.array(*(F.struct(F.lit(name).alias("share"), F.round(F.col(name) * STEPS).cast("long").alias("step")) for name in SHARES)))
+    sketches = measures.select("lang", "source", shares.alias("at")).groupBy("lang", "source", "at.share", "at.step").agg(F.count("*").alias("n"))
+    own_quartiles = _quartiles(sketches, ["lang", "source"])
+    language = _quartiles(sketches, ["lang"])
+    both = own_quartiles.alias("s").join(language.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
 
     def fence(name: str, slack: float) -> Column:
-        own = F.col("peers") / (F.col("peers") + LANGUAGE_PEERS)
-        low, high, all_low, all_high = (
-            F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (name, f"all_{name}") for rank in (0.25, 0.75)
-        )
+        own = F.col("s.peers") / (F.col("s.peers") + LANGUAGE_PEERS)
+        low, high, all_low, all_high = (F.col(f"{side}.{rank}_{name}") for side in "sl" for rank in ("low", "high"))
         # Averaging moves the fence of an unlike group away from its documents; the distance, as part of the spread, makes up for it.
         spread = own * (high - low) + (1 - own) * (all_high - all_low) + own * (1 - own) * F.abs(high - all_high)
         return (own * high + (1 - own) * all_high + FENCE * F.greatest(spread, F.lit(slack))).alias(f"max_{name}")
@@ -91,6 +93,18 @@ def thresholds(measures: DataFrame) -> DataFrame:
     return both.select("s.lang", "s.source", *(fence(name, slack) for name, slack in SHARES.items()))
 
 
+def _quartiles(sketches: DataFrame, group: list[str]) -> DataFrame:
+    """Merge sketches per group: its documents (peers), and low_<share> and high_<share>, the quartiles."""
+    merged = sketches.groupBy(*group, "share", "step").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group, "share")
+    ranked = merged.withColumns({"upto": F.sum("n").over(whole.orderBy("step")), "peers": F.sum("n").over(whole)})
+    quartiles = (
+        F.min(F.when((F.col("share") == name) & (4 * F.col("upto") >= rank * F.col("peers")), F.col("step") / STEPS)).alias(f"{side}_{name}")
+        for name in SHARES for side, rank in (("low", 1), ("high", 3))
+    )
+    return ranked.groupBy(*group).agg(F.max("peers").alias("peers"), *quartiles)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge every document by fixed minimum rules and by thresholds learned from its peers.
 

@@ -100,6 +100,23 @@ def test_quality_measures_small_sources_by_their_own_kind_at_every_size(spark):
     assert found[0] == pytest.approx(found[1], abs=0.001)
 
 
+def test_quality_thresholds_are_exact_quartiles_however_rows_are_spread(spark):
+    shares = [(lang, source, (i * i % 97) / 100) for lang, source, n in (("en", "a", 400), ("en", None, 90), (None, "a", 7)) for i in range(n)]
+    measures = spark.createDataFrame(shares, "lang string, source string, symbols double").selectExpr("*", *(f"symbols {n}" for n in quality.SHARES if n != "symbols"))
+    found = [sorted(map(repr, quality.thresholds(measures.repartition(n)).collect())) for n in (1, 7)]
+    assert found[0] == found[1] and len(found[0]) == 3
+
+    def quartiles(chosen):
+        values = sorted(value for *group, value in shares if chosen(group))
+        return [values[-(-rank * len(values) // 4) - 1] for rank in (1, 3)]
+
+    own = 400 / (400 + quality.LANGUAGE_PEERS)
+    (low, high), (all_low, all_high) = quartiles(lambda g: g == ["en", "a"]), quartiles(lambda g: g[0] == "en")
+    spread = own * (high - low) + (1 - own) * (all_high - all_low) + own * (1 - own) * abs(high - all_high)
+    limit = quality.thresholds(measures).where("lang = 'en' and source = 'a'").first().max_symbols
+    assert abs(limit - (own * high + (1 - own) * all_high + quality.FENCE * spread)) < 1e-9
+
+
 def test_schedule_stays_within_one_block_of_every_exact_share():
     weights = [52.556, 5.0, 2.5, 1.0, 0.01, 1 / 3]
     shares = np.array(weights) / sum(weights)
