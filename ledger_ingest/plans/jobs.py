@@ -24,6 +24,7 @@ from ..operators.joins import absent_from_target
 from ..operators.loads import LoadError
 from ..schema import ACCOUNTS, EPOCH, RUNS, TRANSACTIONS, TableSpec
 from ..sources.files import require_inputs
+from ..sources.parts import KeyParts
 from ..sources.store import APPEND, TableStore
 
 LEDGER = "txn_ledger"
@@ -167,7 +168,8 @@ def load_accounts(store: TableStore, feed: DataFrame, as_of: object, spec: Table
 
     Incomplete rows are rejected; repeated ids collapse to the first row's
     attributes and the last row's balance; known accounts take only the new
-    balance and load time.  The snapshot replaces the old one atomically.
+    balance and load time.  The snapshot replaces the old one atomically.  Of a master
+    kept in parts (see sources.parts), only the parts with accounts of the feed are written.
     """
     read = feed.agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -176,20 +178,31 @@ def load_accounts(store: TableStore, feed: DataFrame, as_of: object, spec: Table
     ).first()
     if read["too_long"]:
         raise LoadError(f"{read['too_long']} rows hold a value longer than its declared length in {MASTER}")
-    master = store.read(MASTER)
+    parts = KeyParts.of(store, MASTER, spec.key)
+    touched = parts.touched_by(loads.complete_rows(feed, spec)) if parts else []
+    master = parts.read(touched) if parts else store.read(MASTER)
     collapsed = loads.collapse_accounts(feed, spec)
     merged = loads.upsert(master, collapsed, spec, as_of)
     # The counts are taken while the snapshot is written, so the merge runs once.
     seen = Observation("account upsert")
-    store.replace(MASTER, merged.observe(seen, *loads.upsert_measures()).select(*spec.names))
+    snapshot = merged.observe(seen, *loads.upsert_measures()).select(*spec.names)
+    untouched = 0
+    if not parts:
+        store.replace(MASTER, snapshot)
+    elif touched:
+        untouched = parts.rows_outside(touched)
+        parts.replace(touched, snapshot)
+    else:
+        rows = parts.rows_outside([])
+        return AccountLoad(rows_read=read["rows_read"], rejected=read["rejected"], keys_kept=rows, master_rows=rows)
     counts = seen.get
     return AccountLoad(
         rows_read=read["rows_read"],
         rejected=read["rejected"],
         keys_inserted=counts["keys_inserted"],
         keys_updated=counts["keys_updated"],
-        keys_kept=counts["keys_kept"],
-        master_rows=counts["master_rows"],
+        keys_kept=counts["keys_kept"] + untouched,
+        master_rows=counts["master_rows"] + untouched,
     )
 
 

@@ -18,6 +18,7 @@ from ledger_ingest.plans import corrections, deliveries, jobs, runs
 from ledger_ingest.plans.account_versions import account_versions, record_versions
 from ledger_ingest.schema import ACCOUNTS, TRANSACTIONS
 from ledger_ingest.sources.handover import export_with_manifest
+from ledger_ingest.sources.parts import split_by_key
 
 from .conftest import data_dir
 
@@ -106,6 +107,25 @@ def test_versions_follow_each_other_and_an_equal_feed_adds_none(spark):
     assert (versions[-1].balance, versions[-1].valid_from) == (Decimal(-1), dt.datetime(2025, 1, 3))
 
 
+def test_an_upsert_rewrites_only_the_parts_it_touches(spark):
+    """A master in parts ends up as one upserted whole, with the same counts."""
+    results = []
+    for count in (None, 16):
+        inp, store = runs.open_run(spark, data_dir("sf0.001"), "parts")
+        if count:
+            split_by_key(store, jobs.MASTER, "account_id", count)
+        before = set(store.current_paths(jobs.MASTER))
+        known = inp.acct_master.agg({"account_id": "min"}).first()[0]
+        row = inp.acct_master.where(f"account_id = '{known}'").selectExpr("* except (loaded_at, balance)", "cast(7 as decimal(12,2)) as balance")
+        one = row.selectExpr("*", "'f' as file_name", "cast(1 as long) as line_no")
+        counts = [jobs.load_accounts(store, one, CLOCK)]
+        if count:
+            assert len(before - set(store.current_paths(jobs.MASTER))) == 1
+        counts += [jobs.load_accounts(store, feed, "2025-01-02 00:00:00") for feed in (inp.acct_feed.limit(0), inp.acct_feed)]
+        results.append((counts, sorted(map(repr, store.read(jobs.MASTER).select(*ACCOUNTS.names).collect()))))
+    assert results[0] == results[1]
+
+
 def python_master(folder: str) -> tuple[dict, set]:
     """The master after all account files, record by record, and the records set aside."""
     names, required = ACCOUNTS.file_names, ACCOUNTS.required
