@@ -117,17 +117,45 @@ def test_quality_thresholds_are_exact_quartiles_however_rows_are_spread(spark):
     assert abs(limit - (own * high + (1 - own) * all_high + quality.FENCE * spread)) < 1e-9
 
 
-def test_schedule_stays_within_one_block_of_every_exact_share():
-    weights = [52.556, 5.0, 2.5, 1.0, 0.01, 1 / 3]
+@pytest.mark.parametrize("weights", [[52.556, 5.0, 2.5, 1.0, 0.01, 1 / 3], [1.0] * 20, [i**-1.5 for i in range(1, 300)], [1.0, 1.0, 0.0], [7.0]])
+def test_schedule_stays_within_one_block_of_every_exact_share(weights):
+    blocks = mixing.source_blocks(weights, 1000)
+    cycle = sum(len(slots) for _, slots in blocks)
+    assert sorted(slot for _, slots in blocks for slot in slots) == list(range(cycle))
+    sizes = np.zeros((len(weights), cycle))
+    for source, (size, slots) in enumerate(blocks):
+        assert size <= 500
+        sizes[source, slots] = size
+    placed = np.cumsum(np.tile(sizes, 12 if len(weights) < 30 else 2), axis=1)
     shares = np.array(weights) / sum(weights)
-    blocks = np.floor(shares * 50_000).astype(int) + 1
-    sources, numbers, slots = mixing.block_schedule(weights, blocks.tolist())
-    assert np.bincount(sources).tolist() == blocks.tolist()
-    for source, share in enumerate(shares):
-        mine = sources == source
-        assert (numbers[mine] == np.arange(blocks[source])).all()
-        full = slots < 49_000
-        assert np.abs(np.cumsum(mine)[full] - (slots[full] + 1) * share).max() < 1 + 1e-6  # floats round the shares
+    assert np.abs(placed - shares[:, None] * placed.sum(axis=0)).max() < 1000
+
+
+def test_every_prefix_of_the_mix_follows_the_weights(spark):
+    """Rows of many sizes, one source with most of them, repeated rows, and blocks small enough for several cycles."""
+    docs = [(i % 2900, "x" * (i * i % 83), "big" if i % 3 else f"s{i % 4}") for i in range(6000)]
+    weights = {"big": 5.0, "s0": 2.0, "s1": 1.5, "s2": 1.0, "s3": 0.5}
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    rows = mixing.mix_sources(frame, weights, block_bytes=5).collect()
+    again = mixing.mix_sources(frame.repartition(5), weights, block_bytes=5).collect()
+    assert sorted(map(repr, rows)) == sorted(map(repr, again))
+    assert Counter((r.doc_id, r.text, r.source) for r in rows) == Counter(docs)
+    left = Counter()
+    for _, text, source in docs:
+        left[source] += len(text)
+    places = defaultdict(int)
+    for row in sorted(rows, key=lambda r: (r.source, r.mix_place, len(r.text))):
+        assert row.mix_place == places[row.source]
+        places[row.source] += len(row.text)
+    placed = Counter()
+    for row in sorted(rows, key=lambda r: (r.mix_slot, r.mix_place)):
+        placed[row.source] += len(row.text)
+        if any(placed[source] == left[source] for source in left):
+            break
+        whole = sum(placed.values())
+        # Rows are not cut, so each source may be ahead by a row besides its block.
+        assert all(abs(placed[source] - weight / 10 * whole) < 5 + 2 * 83 for source, weight in weights.items())
+    assert max(r.mix_slot for r in rows) > 2 * mixing.CYCLE_BLOCKS
 
 
 def test_mixing_takes_any_number_of_sources(spark):
