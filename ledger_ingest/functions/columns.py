@@ -24,12 +24,12 @@ def as_text(value: object) -> str:
 
 
 def ts_literal(value: object) -> Column:
-    """A zone-free timestamp literal.
+    """A zone-free timestamp literal; a column is taken as it is.
 
     Going through text keeps the value exactly as written whatever the session
     time zone is; a Python datetime literal would be read as local time.
     """
-    return F.lit(as_text(value)).cast("timestamp_ntz")
+    return value if isinstance(value, Column) else F.lit(as_text(value)).cast("timestamp_ntz")
 
 
 def date_literal(value: object) -> Column:

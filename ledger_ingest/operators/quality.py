@@ -8,6 +8,8 @@ followed by one shuffle, whatever the batch size.  Checks never filter rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,13 +116,14 @@ def quality_report(batch: DataFrame, as_of: object) -> DataFrame:
     return report_from_profile(batch_profile(batch, as_of))
 
 
-def issues_from_profile(profile: DataFrame) -> DataFrame:
-    """One row: total_rows, issue_count and the issue lines joined by a line feed."""
+def issues_from_profile(profile: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per row of the profile: the columns to keep, total_rows, issue_count and the issue lines joined by a line feed."""
     lines = F.filter(
         F.array(*[F.when(F.col(src) > 0, F.format_string(t, F.col(src))) for _, _, _, src, t in REPORT_CHECKS]),
         lambda x: x.isNotNull(),
     )
     return profile.select(
+        *keep,
         F.col("rows").cast("long").alias("total_rows"),
         F.size(lines).cast("int").alias("issue_count"),
         F.when(F.size(lines) > 0, F.array_join(lines, "\n")).alias("issues"),

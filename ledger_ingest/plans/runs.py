@@ -23,6 +23,7 @@ from ..sources.files import csv_export, csv_read_back, exported_records
 from ..sources.handover import export_with_manifest
 from ..sources.jdbc import read_mark
 from ..sources.store import TableStore
+from ..streaming.backlog import load_backlog
 from ..tables import Inputs, new_run_folder
 from . import jobs, relational
 from .account_versions import account_versions, record_versions
@@ -125,6 +126,13 @@ def backfill_transactions(spark: SparkSession, folder: str, as_of: str = RUN_CLO
     return store.read_version_path(res.version_path).select(*TRANSACTIONS.names)
 
 
+def load_landing_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed files in one run, each judged as if the files before it had been
+    loaded first; returns one audit row per file."""
+    inp, store = open_run(spark, folder, "landing-backlog")
+    return load_backlog(store, inp.txn_landing)
+
+
 def refresh_monthly_balances(spark: SparkSession, folder: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Store month-end balances, backfill the batch, and refresh what it changes; returns
     the balances afterwards with those first stored."""
