@@ -187,6 +187,21 @@ def test_page_text_keeps_the_article_and_drops_shared_lines(spark):
     }
 
 
+def test_shared_lines_are_a_longest_common_subsequence(monkeypatch):
+    draw = np.random.default_rng(4)
+    for limit in (page_text._MATRIX_BITS, 6):
+        monkeypatch.setattr(page_text, "_MATRIX_BITS", limit)
+        for _ in range(300):
+            lines, other = (draw.choice(list("abcdef"), draw.integers(0, 14)).tolist() for _ in range(2))
+            best = np.zeros((len(lines) + 1, len(other) + 1), int)
+            for i, line in enumerate(lines):
+                for j, their in enumerate(other):
+                    best[i + 1, j + 1] = best[i, j] + 1 if line == their else max(best[i, j + 1], best[i + 1, j])
+            shared = [lines[i] for i in sorted(page_text.shared_lines(lines, other))]
+            rest = iter(other)
+            assert len(shared) == best[-1, -1] and all(line in rest for line in shared)
+
+
 def test_article_text_is_not_taken_for_furniture():
     own = '<h2 class="section-header">A</h2><p class="market-share">B</p><p title="the hidden cost">C</p><p data-x="display:none">D</p>'
     gone = "<div class='share big'>x</div><p hidden>x</p><p style='color:red; display: none'>x</p><div id=comments>x</div>"
