@@ -38,6 +38,8 @@ MERCHANT_STATES = ("NSW", "VIC", "QLD", "WA", "SA", "TAS", "ACT", "NT")
 # The only category whose transactions are credits.
 CREDIT_CATEGORY = "Salary"
 MIN_AMOUNT = 0.50
+# Transactions that one task makes, at most about so many.
+ROWS_PER_TASK = 1_000_000
 
 
 def draw(seed: int, purpose: str, key: Column) -> Column:
@@ -67,16 +69,15 @@ def uniform_money(u: Column, lo: float, hi: float) -> Column:
     return F.round(F.lit(lo) + u * F.lit(hi - lo), 2).cast(MONEY)
 
 
-def uuid_text(seed: int, purpose: str, key: Column) -> Column:
-    """UUID-shaped text (8-4-4-4-12 hex) derived from the row key."""
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), key.cast("string")))
+def uuid_shape(digest: Column) -> Column:
+    """UUID-shaped text (8-4-4-4-12 hex) of a 32-digit digest."""
     return F.concat_ws(
         "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.substring(digest, 13, 4),
+        F.substring(digest, 17, 4),
+        F.substring(digest, 21, 12),
     )
 
 
@@ -146,65 +147,76 @@ def generate_transactions(
 
     The fan-out per account is bounded by the parameters (at most
     months * 4.3 * 12 rows), so the per-account running balance is a window over
-    a bounded group.
+    a bounded group.  Accounts are dealt out before the fan-out, so that the rows made
+    from them are never shuffled, and only what the balance needs is sorted.
     """
     bounds = _category_bounds(profiles)
+    # One row per category; every transaction looks its own up where it was made.
     cats = profiles.withColumn("cat_idx", F.row_number().over(Window.orderBy("merchant_category")) - 1).select(
         "cat_idx", "merchant_category", "mean_amount", "sd_amount", "merchants", "channels"
     )
     acct_key = F.col("account_id")
     k = F.lit(PER_WEEK_RANGE[0]) + pick_index(draw(seed, "per-week", acct_key), PER_WEEK_RANGE[1] - PER_WEEK_RANGE[0] + 1)
     n_rows = F.floor(F.lit(float(months)) * F.lit(WEEKS_PER_MONTH) * k).cast("int")
-    fan = accounts.select(
-        "account_id", "bsb", "account_number", "balance", n_rows.alias("_n")
-    ).where(F.col("_n") >= 1)
+    most = math.floor(months * WEEKS_PER_MONTH * PER_WEEK_RANGE[1])
+    parts = max(
+        int(accounts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        math.ceil(accounts.count() * most / ROWS_PER_TASK),
+    )
+    dealt = accounts.select("account_id", "bsb", "account_number", "balance").repartition(parts, "account_id")
+    fan = dealt.withColumn("_n", n_rows).where(F.col("_n") >= 1)
     fan = fan.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_seq")).drop("_n")
 
     row_key = F.concat_ws(":", F.col("account_id"), F.col("_seq").cast("string"))
-    u_cat = draw(seed, "category", row_key)
-    bound_arr = F.array(*[F.lit(b) for b in bounds[:-1]])
-    fan = fan.withColumn("cat_idx", F.size(F.filter(bound_arr, lambda b: b <= u_cat)))
-    fan = fan.join(cats, "cat_idx")
+    # Draws that several comparisons or columns use are columns of their own, so each is made once per row.
+    fan = fan.withColumn("_category", draw(seed, "category", row_key))
+    cat_idx = sum((F.when(F.col("_category") >= bound, 1).otherwise(0) for bound in bounds[:-1]), F.lit(0))
+    fan = fan.withColumn("cat_idx", cat_idx).drop("_category").join(F.broadcast(cats), "cat_idx")
 
     u1 = draw(seed, "amount-1", row_key)
     u2 = draw(seed, "amount-2", row_key)
     z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
     raw_amount = F.greatest(F.lit(MIN_AMOUNT), F.abs(F.col("mean_amount") + F.col("sd_amount") * z))
     amount = (F.floor(raw_amount * 100 + F.lit(0.5)).cast("decimal(14,0)") / F.lit(100)).cast(MONEY)
+    fan = fan.withColumn("amount", amount).drop("mean_amount", "sd_amount")
+    is_credit = F.col("merchant_category") == F.lit(CREDIT_CATEGORY)
+    signed = F.when(is_credit, F.col("amount")).otherwise(-F.col("amount"))
+    so_far = Window.partitionBy("account_id").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    rows = fan.drop("merchants", "channels").withColumn("balance_after", (F.col("balance") + F.sum(signed).over(so_far)).cast(MONEY))
+    rows = rows.join(F.broadcast(cats.select("cat_idx", "merchants", "channels")), "cat_idx")
 
     days = DAYS_PER_MONTH * months
     midnight = _midnight(as_of)
     start = midnight - _dt.timedelta(days=days)
     seconds = pick_index(draw(seed, "time", row_key), days * 86400)
     when = F.timestamp_add("SECOND", seconds, ts_literal(start))
-
-    merchant = F.element_at("merchants", pick_index(draw(seed, "merchant", row_key), F.size("merchants")) + 1)
-    channel = F.element_at("channels", pick_index(draw(seed, "channel", row_key), F.size("channels")) + 1)
-    is_credit = F.col("merchant_category") == F.lit(CREDIT_CATEGORY)
-    rows = fan.select(
+    rows = rows.withColumns(
+        {
+            "_id": F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("txn"), row_key)),
+            "merchant_name": F.element_at("merchants", pick_index(draw(seed, "merchant", row_key), F.size("merchants")) + 1),
+            "channel": F.element_at("channels", pick_index(draw(seed, "channel", row_key), F.size("channels")) + 1),
+            "_status": draw(seed, "status", row_key),
+        }
+    )
+    return rows.select(
+        uuid_shape(F.col("_id")).alias("transaction_id"),
         "account_id",
         "bsb",
         "account_number",
-        "balance",
-        "_seq",
-        uuid_text(seed, "txn", row_key).alias("transaction_id"),
         when.alias("transaction_date"),
-        amount.alias("amount"),
+        "amount",
         F.when(is_credit, F.lit("CREDIT")).otherwise(F.lit("DEBIT")).alias("transaction_type"),
-        merchant.alias("merchant_name"),
+        "merchant_name",
         "merchant_category",
         F.element_at(
             F.array(*[F.lit(s) for s in MERCHANT_STATES]),
             pick_index(draw(seed, "state", row_key), len(MERCHANT_STATES)) + 1,
         ).alias("merchant_state"),
-        F.concat_ws(" - ", merchant, channel).alias("description"),
-        channel.alias("channel"),
-        weighted_choice(draw(seed, "status", row_key), STATUS_SHARES).alias("status"),
-    )
-    signed = F.when(F.col("transaction_type") == "CREDIT", F.col("amount")).otherwise(-F.col("amount"))
-    so_far = Window.partitionBy("account_id").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("balance_after", (F.col("balance") + F.sum(signed).over(so_far)).cast(MONEY))
-    return rows.select(*TRANSACTIONS.file_names)
+        F.concat_ws(" - ", "merchant_name", "channel").alias("description"),
+        "balance_after",
+        "channel",
+        weighted_choice(F.col("_status"), STATUS_SHARES).alias("status"),
+    ).select(*TRANSACTIONS.file_names)
 
 
 def summary(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

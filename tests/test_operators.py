@@ -734,6 +734,19 @@ def test_the_daily_run_sets_rejected_rows_aside(spark, scratch_dir):
         assert set_aside.where("size(missing) = 0").count() == 0
 
 
+def test_generated_transactions_are_made_by_many_tasks_and_not_shuffled(spark):
+    from ledger_ingest.operators.generate import generate_transactions
+
+    profiles = spark.read.parquet(os.path.join(data_dir("sf0.001"), "merchant_profiles.parquet"))
+    accounts = spark.range(40).selectExpr(
+        "concat('ACC', id) account_id", "'062-001' bsb", "'0012345678' account_number", "cast(100 as decimal(12,2)) balance"
+    ).coalesce(1)
+    made = generate_transactions(accounts, profiles, 6, 11, "2025-01-01 00:00:00")
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(account_id" not in plan[: plan.index("Generate explode")]
+    assert made.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_generated_files_ingest_cleanly_through_the_command_line(spark, scratch_dir, capsys):
     from ledger_ingest.__main__ import main
 
