@@ -1,13 +1,16 @@
-"""Ingest transaction files as they land in a folder, one run per file.
+"""Ingest transaction files as they land in a folder, one audited run per file.
 
-A Structured Streaming file source watches the landing folder and hands over
-one new file per micro-batch (maxFilesPerTrigger = 1, oldest first).  Each
-micro-batch is one daily-style run: the file's records are numbered by the line they
+A Structured Streaming file source watches the landing folder and hands over the new
+files.  Each file is one daily-style run: its records are numbered by the line they
 start on, its header is checked and its fields bound by name, unloadable records are set
 aside, the quality profile is taken, new rows are appended behind the ledger's mark, and
 one audit row is written.  The stream's checkpoint records which files were
 processed, so a restart continues with the next file and never rereads one.
 
+Files that wait together come in one micro-batch and are loaded by `backlog.load_backlog`,
+whose number of Spark jobs does not grow with them; each is still judged against the ledger
+as the files before it left it.
+
 A replayed micro-batch does nothing twice.  The rows of a file are published together with
 their counts, so a run that ended before its audit row is not loaded again but audited
 with the rows it really appended; and its audit row is published together with its name.
@@ -15,6 +18,9 @@ with the rows it really appended; and its audit row is published together with i
 
 from __future__ import annotations
 
+import datetime as _dt
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +32,8 @@ from ..schema import RUNS, TRANSACTIONS
 from ..sources.files import number_split_records
 from ..sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 LANDING_DAG = "ledger_landing_ingest"
 QUARANTINE = "txn_landing_quarantine"
 # Names of the files whose run has been audited.
@@ -34,9 +42,15 @@ FINISHED = "txn_landing_finished"
 LOADED = "txn_landing_loaded"
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, file_name: Column | None = None) -> DataFrame:
-    """Lines of newly landed files, one file per micro-batch, with file metadata."""
-    raw = spark.readStream.format("text").option("maxFilesPerTrigger", 1).option("lineSep", "\n").load(landing_dir)
+def landing_stream(
+    spark: SparkSession, landing_dir: str, file_name: Column | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Lines of newly landed files with file metadata; all waiting files come in one
+    micro-batch, or at most `files_per_batch`, oldest first."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(landing_dir)
     name = file_name if file_name is not None else F.col("_metadata.file_name")
     return raw.select(
         name.alias("file_name"),
@@ -46,33 +60,45 @@ def landing_stream(spark: SparkSession, landing_dir: str, file_name: Column | No
     )
 
 
-def process_file(
+def process_files(
     store: TableStore,
     batch: DataFrame,
-    batch_id: int,
     dag_id: str = LANDING_DAG,
     arrivals: DataFrame | None = None,
 ) -> None:
-    """One run for the file(s) of a micro-batch.
+    """One run for each file of a micro-batch, in order of arrival.
 
     `arrivals` (file_name, arrived_at), when given, holds the arrival times the
     delivery system recorded; otherwise a file's modification time is its
     arrival time."""
+    from .backlog import load_backlog
+
     lines = number_split_records(batch)
     if arrivals is not None:
         lines = lines.drop("arrived_at").join(arrivals, "file_name")
     lines = lines.persist()
-    files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).orderBy("arrived_at").collect()
-    if not files:
+    try:
+        files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).orderBy("arrived_at", "file_name").collect()
+        if len(files) > 1:
+            try:
+                load_backlog(store, lines, dag_id)
+                return
+            except Exception as exc:
+                # Nothing was published.  One by one, the files before the one at fault
+                # still load, and its own run is audited as failed.
+                log.warning("Loading %d files together failed, so they are loaded one by one: %s", len(files), exc)
+        for name, clock in files:
+            process_file(store, lines.where(F.col("file_name") == name), name, clock, dag_id)
+    finally:
         lines.unpersist()
-        return
-    clock = max(r["arrived_at"] for r in files)
+
+
+def process_file(store: TableStore, lines: DataFrame, name: str, clock: _dt.datetime, dag_id: str) -> None:
+    """One run for one file, given its numbered records and its time of arrival."""
     stamp = ts_literal(clock)
     store.ensure(FINISHED, T.StructType.fromDDL("file_name string"))
     store.ensure(LOADED, T.StructType.fromDDL(jobs.RECEIPT))
-    names = [r["file_name"] for r in files]
-    run_name = "/".join(sorted(names))
-    already = store.read(FINISHED).where(F.col("file_name").isin(names)).limit(1).count()
+    already = store.read(FINISHED).where(F.col("file_name") == name).limit(1).count()
     rows = landing.loadable_rows(lines).persist()
     qres = jobs.check_quality(rows, clock)
     error = None
@@ -91,8 +117,8 @@ def process_file(
             bad = bad.join(store.read(QUARANTINE).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         if not bad.isEmpty():
             store.append(QUARANTINE, bad.withColumn("quarantined_at", stamp))
-        loaded = store.read(LOADED).where(F.col("name") == run_name).first()
-        res = loaded or jobs.load_transactions(store, good, clock, receipt=(LOADED, run_name))
+        loaded = store.read(LOADED).where(F.col("name") == name).first()
+        res = loaded or jobs.load_transactions(store, good, clock, receipt=(LOADED, name))
     except Exception as exc:
         error = exc
     if not already:
@@ -106,10 +132,9 @@ def process_file(
             None if failed or res is None else res.rejected,
             qres.issues,
             failed,
-            None if failed else (FINISHED, store.spark.createDataFrame([(name,) for name in names], "file_name string").coalesce(1)),
+            None if failed else (FINISHED, store.spark.createDataFrame([(name,)], "file_name string").coalesce(1)),
         )
     rows.unpersist()
-    lines.unpersist()
     if error is not None:
         raise error
 
@@ -122,12 +147,13 @@ def run_landing_stream(
     dag_id: str = LANDING_DAG,
     file_name: Column | None = None,
     arrivals: DataFrame | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every file that landed since the last run, oldest first, then
     stop; returns the audit rows of this pipeline."""
-    stream = landing_stream(spark, landing_dir, file_name)
+    stream = landing_stream(spark, landing_dir, file_name, files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_file(store, df, bid, dag_id, arrivals))
+        stream.writeStream.foreachBatch(lambda df, _: process_files(store, df, dag_id, arrivals))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -81,7 +81,7 @@ def test_backlog_equals_the_stream_and_runs_once(spark, scratch_dir):
     delivered = spark.createDataFrame(lines, LINES)
     one, all_at_once = open_store(spark, os.path.join(scratch_dir, "one")), open_store(spark, os.path.join(scratch_dir, "all"))
     arrivals = delivered.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    expected = run_landing_stream(spark, landing, one, os.path.join(scratch_dir, "ck"), arrivals=arrivals)
+    expected = run_landing_stream(spark, landing, one, os.path.join(scratch_dir, "ck"), arrivals=arrivals, files_per_batch=1)
     # Half the files first: a later run goes on with the others.
     load_backlog(all_at_once, delivered.where("file_name < 'c'"))
     load_backlog(TableStore(spark, all_at_once.root), delivered)

@@ -159,6 +159,37 @@ def test_landed_files_of_one_moment_are_each_audited_and_lose_no_row(spark, scra
     assert bad == [("b.csv", 2, "too_long"), ("b.csv", 4, "field_count")]
 
 
+def test_waiting_files_load_in_one_micro_batch_with_the_outcome_of_one_each(spark, scratch_dir, monkeypatch):
+    """Made-up files; the third one's rows are late after the second, the last repeats an id."""
+    from ledger_ingest.streaming import backlog
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    header = "transaction_id,account_id,bsb,account_number,transaction_date,amount,transaction_type,merchant_name," \
+             "merchant_category,merchant_state,description,balance_after,channel,status"
+    row = "{},ACC1,062-001,0000000001,2030-01-0{} 10:00:00,5.00,DEBIT,Shop,Retail,NSW,d,1.00,ATM,SETTLED"
+    for i, rows in enumerate([[("A", 2)], [("B", 5), ("C", 6)], [("D", 4)], [("B", 7), ("E", 8)]]):
+        path = os.path.join(landing, f"{9 - i}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join([header, *(row.format(*r) for r in rows)]) + "\r\n")
+        os.utime(path, (1_800_000_000 + i, 1_800_000_000 + i))
+
+    def outcome(name, **options):
+        store, checkpoint = _ledger_store(spark, os.path.join(scratch_dir, name)), os.path.join(scratch_dir, name, "ck")
+        runs = run_landing_stream(spark, landing, store, checkpoint, **options).drop("completed_at").orderBy("run_id").collect()
+        ledger = store.read("txn_ledger").where("transaction_date > '2030-01-01'").select("transaction_id", "loaded_at")
+        batches = [f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()]
+        return len(batches), runs, sorted(ledger.collect())
+
+    together, one_each = outcome("together"), outcome("each", files_per_batch=1)
+    assert (together[0], one_each[0]) == (1, 4)
+    assert [r.rows_ingested for r in together[1]] == [1, 2, 0, 1]
+    assert together[1:] == one_each[1:]
+    # Where loading them together fails, they are loaded one by one.
+    monkeypatch.setattr(backlog, "load_backlog", lambda *args: 1 / 0)
+    assert outcome("fallback")[1:] == one_each[1:]
+
+
 def test_values_with_line_breaks_land_whole_and_a_crash_before_the_audit_keeps_the_count(spark, scratch_dir, monkeypatch):
     """A made-up file whose run ends between the append and the audit row."""
     from ledger_ingest.plans import jobs
