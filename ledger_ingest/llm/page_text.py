@@ -1,11 +1,12 @@
-"""Main text of web pages, by page structure and by differencing against the nearest page.
+"""Main text of web pages, by differencing against the nearest pages and by page structure.
 
 A page is read as a list of text lines, one per block element.  Lines inside menus,
 headers, adverts, forms, comments and the like go at once.  Pages of a host are sorted
 by URL path; each is aligned with its neighbours by the longest common subsequence of
 lines, and shared lines are template and are deleted.  Neighbours with the same lines
-are copies of one page, so they are aligned with the nearest pages that differ.  Text a
-page marks as its article stays even where a neighbour quotes it.
+are copies of one page, so they are aligned with the nearest pages that differ.  A check
+against the page's structure follows: text that either page marks as its article is no
+template, so it stays even where the other quotes it.
 """
 
 from __future__ import annotations
@@ -183,9 +184,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     pages has page_id, url and html (null: empty).  White space inside a line becomes one
     space; lines are joined by an empty line, in page order.  Where a page marks an
-    article, that is its text; elsewhere the lines that its neighbours by URL share are
-    deleted (a page without neighbours keeps all).  Neighbours with the same lines count
-    as one page and get the same text.  Returns page_id, url, text, per row.
+    article, all of that stays; of the other lines those that its neighbours by URL share
+    are deleted.  A page without neighbours keeps its article, or all lines if it marks
+    none.  Neighbours with the same lines count as one page and get the same text.
+    Returns page_id, url, text, per row.
     """
     address = F.lower(F.coalesce("url", F.lit("")))
     host = F.regexp_replace(F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1), r"^www\.", "")
@@ -197,7 +199,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         for batch in batches:
             done = []
             for page in batch.to_pylist():
-                lines, article = _chosen_lines(page["html"] or "")
+                lines, article = page_lines(page["html"] or "")
                 after = {"host": page["host"], "lines": lines, "article": article}
                 if here and after != here:
                     done += _results(copies, before, here, after)
@@ -213,25 +215,19 @@ def main_texts(pages: DataFrame) -> DataFrame:
     return neighbours.mapInArrow(extracted, "page_id long, url string, text string")
 
 
-def _chosen_lines(page: str) -> tuple[list[str], bool]:
-    """The lines of the marked article alone, or all lines where a page marks none."""
-    lines, marked = page_lines(page)
-    if any(marked):
-        return [line for line, inside in zip(lines, marked, strict=True) if inside], True
-    return lines, False
-
-
 def _results(copies: list[tuple[int, str]], before: dict | None, here: dict, after: dict | None) -> list[dict]:
     text = _unshared(before, here, after)
     return [{"page_id": page_id, "url": url, "text": text} for page_id, url in copies]
 
 
 def _unshared(before: dict | None, here: dict, after: dict | None) -> str:
-    lines = here["lines"]
-    if not here["article"]:
-        gone: set[int] = set()
-        for other in (before, after):
-            if other and other["host"] == here["host"] and not other["article"]:
-                gone |= shared_lines(lines, other["lines"])
-        lines = [line for i, line in enumerate(lines) if i not in gone]
-    return "\n\n".join(lines)
+    """The page's lines without those it shares with its neighbours, but with its whole article."""
+    lines, article = here["lines"], here["article"]
+    neighbours = [other for other in (before, after) if other and other["host"] == here["host"]]
+    template: set[int] = set()
+    for other in neighbours:
+        quoted = {line for line, inside in zip(other["lines"], other["article"], strict=True) if inside}
+        template |= {i for i in shared_lines(lines, other["lines"]) if not article[i] and lines[i] not in quoted}
+    if not neighbours and any(article):
+        template = {i for i, inside in enumerate(article) if not inside}
+    return "\n\n".join(line for i, line in enumerate(lines) if i not in template)

@@ -216,6 +216,16 @@ def test_page_text_keeps_the_text_of_copies(spark):
     assert {r.page_id: r.text for r in found.collect()} == {0: "One text.", 1: "One text.", 2: "One text.", 3: "Other text.", 4: "Alone", 5: "Alone"}
 
 
+def test_page_text_compares_pages_with_an_article_too(spark):
+    """Made-up pages: the menu is in no telling element, and each page opens before its article."""
+    menu, quote = "<div><p>Home</p><p>All about ducks</p></div>", "<p>Ducks swim.</p>"
+    pages = [(i, f"http://b.example/x/{i}", f"{menu}<p>Lead {i}.</p><article><p>Text {i}.</p>{quote}</article>") for i in range(3)]
+    pages += [(3, "http://b.example/x/3", f"{menu}<p>Text 3.</p>{quote}"), (4, "http://c.example/", f"{menu}<article><p>Alone.</p></article>")]
+    found = page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    expected = {i: f"Lead {i}.\n\nText {i}.\n\nDucks swim." for i in range(3)} | {3: "Text 3.\n\nDucks swim.", 4: "Alone."}
+    assert {r.page_id: r.text for r in found.collect()} == expected
+
+
 def test_pair_counts_of_any_size_are_kept(tmp_path):
     pairs, counts = np.array([1, 2, 3, 4, 5]), np.array([1, 3, 128, 40_000_000, 9_000_000_000])
     part = ngram_model._write_successors(str(tmp_path / "p"), pairs, counts, 8)
