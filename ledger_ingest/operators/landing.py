@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.csv_text import (
-    bind,
     csv_fields,
     header_missing,
     header_names,
@@ -70,28 +69,36 @@ def _typed(name: str, text: Column) -> Column:
 
 
 def bind_lines(
-    lines: DataFrame, spec: TableSpec = TRANSACTIONS, names: Callable[[Column], Column] = header_names
+    lines: DataFrame,
+    spec: TableSpec = TRANSACTIONS,
+    names: Callable[[Column], Column] = header_names,
+    few_files: bool = False,
 ) -> DataFrame:
     """Data lines bound to their file's header, with raw texts and typed values.
 
     Output keeps file_name, line_no, line, the header checks, `count_ok`, the
     text of each declared column as `_t_<name>` and its typed value as `<name>`.
-    A missing optional column takes its declared default.
+    A missing optional column takes its declared default.  With `few_files` every task gets
+    all headers, and the lines are not shuffled.
     """
-    heads = file_headers(lines, spec, names)
+    declared = _declared(spec)
+    # Where each file has the declared columns is looked up once a file, not once a line.
+    places = F.array(*(F.array_position("header", name).cast("int") for name in declared))
+    heads = file_headers(lines, spec, names).withColumn("_places", places)
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
-    bound = data.join(heads, "file_name")
-    fields = csv_fields(F.col("line"))
-    bound = bound.withColumn("_fields", fields).withColumn(
+    bound = data.join(F.broadcast(heads) if few_files else heads, "file_name")
+    # Exploding an array of one keeps a later filter from splitting the line anew for each column it uses.
+    bound = bound.select("*", F.explode(F.array(csv_fields(F.col("line")))).alias("_fields")).withColumn(
         "count_ok", F.size("_fields") == F.size("header")
     )
     cols = []
-    for name in _declared(spec):
-        text = F.when(F.col("count_ok"), bind(F.col("_fields"), F.col("header"), name))
+    for i, name in enumerate(declared):
+        place = F.col("_places")[i]
+        text = F.when(F.col("count_ok") & (place > 0), F.try_element_at("_fields", place))
         cols.append(text.alias(f"_t_{name}"))
     bound = bound.select("*", *cols)
     typed = []
-    for name in _declared(spec):
+    for name in declared:
         value = _typed(name, F.col(f"_t_{name}"))
         if name in spec.defaults and name in OPTIONAL_COLUMNS:
             value = F.when(
@@ -99,7 +106,7 @@ def bind_lines(
                 F.when(F.col("has_status"), value).otherwise(F.lit(spec.defaults[name])),
             )
         typed.append(value.cast(spec.type_of(name)).alias(name))
-    return bound.select("*", *typed).drop("_fields")
+    return bound.select("*", *typed).drop("_fields", "_places")
 
 
 def _bad_text(name: str) -> Column:
@@ -134,29 +141,36 @@ def parse_transaction_files(lines: DataFrame, spec: TableSpec = TRANSACTIONS) ->
     return bound.select("file_name", "line_no", error.alias("error"), *spec.file_names)
 
 
-def quarantine_bad_lines(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
-    """Data lines that cannot be loaded, with the first reason that applies:
-    header, field_count, unparseable:COLUMN or missing:COLUMN."""
-    bound = bind_lines(lines, spec)
-    bad = first_unparseable_in_declared_order()
+def judge_lines(lines: DataFrame, spec: TableSpec = TRANSACTIONS, few_files: bool = False) -> DataFrame:
+    """Every data line with its typed values and what is to become of it.
+
+    `reason` is the first that keeps it from being loaded: header, field_count,
+    unparseable:COLUMN or missing:COLUMN.  `loadable` says whether it passes the header,
+    field-count and parse checks (required values may still be missing; the load rejects those).
+    Persist this where both are needed, so that each line is split and typed once.
+    """
+    bound = bind_lines(lines, spec, few_files=few_files).withColumn("_bad", first_unparseable_in_declared_order())
     missing = F.lit(None).cast("string")
     for c in reversed(spec.required):
         missing = F.when(F.col(c).isNull(), F.lit(c)).otherwise(missing)
     reason = (
         F.when(~F.col("valid"), F.lit("header"))
         .when(~F.col("count_ok"), F.lit("field_count"))
-        .when(bad.isNotNull(), F.concat(F.lit("unparseable:"), bad))
+        .when(F.col("_bad").isNotNull(), F.concat(F.lit("unparseable:"), "_bad"))
         .when(missing.isNotNull(), F.concat(F.lit("missing:"), missing))
     )
-    return bound.select("file_name", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    loadable = F.col("valid") & F.col("count_ok") & F.col("_bad").isNull()
+    return bound.select(*spec.file_names, "file_name", "line_no", "line", reason.alias("reason"), loadable.alias("loadable"))
+
+
+def quarantine_bad_lines(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
+    """Data lines that cannot be loaded, with the first reason that applies."""
+    return judge_lines(lines, spec).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def loadable_rows(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
-    """Typed rows of data lines that pass header, field-count and parse checks
-    (required values may still be missing; the load rejects those)."""
-    bound = bind_lines(lines, spec)
-    ok = F.col("valid") & F.col("count_ok") & first_unparseable_in_declared_order().isNull()
-    return bound.where(ok).select(*spec.file_names, "file_name", "line_no")
+    """Typed rows of data lines that pass header, field-count and parse checks."""
+    return judge_lines(lines, spec).where("loadable").select(*spec.file_names, "file_name", "line_no")
 
 
 def apply_status_default(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:

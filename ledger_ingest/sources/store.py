@@ -49,6 +49,11 @@ class Commit:
     max_ts: _dt.datetime | None = None
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table of one partition; by default each core would get its own."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -140,7 +145,7 @@ class TableStore:
             commits.append(Commit(table, versions[table], action, path, max_ts))
         rows = [(c.table_name, c.version, c.action, c.path, now, c.max_ts) for c in commits]
         name = f"{commits[0].table_name}-v{commits[0].version:08d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{self.log_path}/{name}")
+        small_table(self.spark, rows, LOG_SCHEMA).write.parquet(f"{self.log_path}/{name}")
         self._commits().extend(commits)
         return commits
 

@@ -18,17 +18,18 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.columns import ts_literal
 from ..operators import audit, landing, loads, quality
 from ..operators.joins import BROADCAST_ROWS, absent_from_target
 from ..plans import jobs
 from ..schema import EPOCH, RUN_SUCCESS, RUN_WARNINGS, RUNS, TRANSACTIONS
-from ..sources.store import APPEND, TableStore
+from ..sources.store import APPEND, TableStore, small_table
 from .landing import FINISHED, LANDING_DAG, LOADED, QUARANTINE
 
 _ORDER = ("file_number", "line_no")
+# Most files whose headers are broadcast to every task (about a kilobyte each).
+HEADERS_AT_HAND = 100_000
 
 
 def load_backlog(store: TableStore, lines: DataFrame, dag_id: str = LANDING_DAG) -> DataFrame:
@@ -40,35 +41,40 @@ def load_backlog(store: TableStore, lines: DataFrame, dag_id: str = LANDING_DAG)
     is lost changes nothing, and repeating it adds nothing.
     """
     spark, key = store.spark, TRANSACTIONS.key
-    store.ensure(FINISHED, T.StructType.fromDDL("file_name string"))
-    store.ensure(LOADED, T.StructType.fromDDL(jobs.RECEIPT))
-    found = lines.groupBy("file_name").agg(F.min("arrived_at").alias("as_of")).join(store.read(FINISHED), "file_name", "left_anti")
+    finished = _rows_so_far(store, FINISHED, "file_name string")
+    found = lines.groupBy("file_name").agg(F.min("arrived_at").alias("as_of")).join(finished, "file_name", "left_anti")
     # Files whose load was published, but whose run ended before its audit row.
-    receipts = store.read(LOADED).select(F.col("name").alias("file_name"), F.col("inserted").alias("had"), F.col("rejected").alias("had_rejected"))
+    receipts = _rows_so_far(store, LOADED, jobs.RECEIPT).select(F.col("name").alias("file_name"), F.col("inserted").alias("had"), F.col("rejected").alias("had_rejected"))
     names = found.join(receipts, "file_name", "left").orderBy("as_of", "file_name").collect()
     runs = store.read(jobs.RUN_LOG)
     if names:
         files = _per_file(spark, [(i, *row) for i, row in enumerate(names)], "file_number long, file_name string, as_of timestamp_ntz, had long, had_rejected long")
         waiting = lines.join(files.select("file_name"), "file_name", "left_semi")
-        rows = landing.loadable_rows(waiting).join(files, "file_name").persist()
-        good = rows.where(~loads.too_long(TRANSACTIONS, TRANSACTIONS.file_names) & F.col("had").isNull())
+        too_long = loads.too_long(TRANSACTIONS, TRANSACTIONS.file_names)
+        reason = F.coalesce("reason", F.when(F.col("loadable") & too_long, "too_long"))
+        # Both what is loaded and what is set aside come from here, so every line is split and typed once.
+        judged = landing.judge_lines(waiting, few_files=len(names) <= HEADERS_AT_HAND).withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        judged = judged.join(files, "file_name").persist()
+        rows = judged.where("loadable").drop("line", "reason", "loadable")
+        good = rows.where(~too_long & F.col("had").isNull())
 
         latest = store.latest(jobs.LEDGER, "transaction_date")
         start = latest if latest is not None else _dt.datetime.fromisoformat(EPOCH)
         candidates = loads.load_candidates(good, start, TRANSACTIONS)
         new = absent_from_target(candidates, store.read(jobs.LEDGER), key, candidates.count()).persist()
-        marks = file_marks(new, start, len(names))
+        marks, adds = file_marks(new, start, len(names))
         limits = _per_file(spark, list(enumerate(marks)), "file_number long, mark timestamp_ntz")
-        added = loads.first_per_key(_after_marks(new, limits), key, _ORDER, count_as=None).persist()
-
-        inserted = added.groupBy("file_number").agg(F.count("*").alias("inserted"))
-        rejected = _after_marks(good, limits).where(~loads.all_present(TRANSACTIONS.required)).groupBy("file_number").agg(F.count("*").alias("rejected"))
-        profile = rows.groupBy("file_number").agg(*quality.defect_aggregates(F.col("as_of")))
-        outcome = files
-        for part in (inserted, rejected, quality.issues_from_profile(profile, keep=["file_number"])):
-            outcome = outcome.join(part, "file_number", "left")
-        counts = [F.coalesce(had, now, F.lit(0)) for had, now in (("had", "inserted"), ("had_rejected", "rejected"))]
-        outcome = outcome.select("file_name", "file_number", "as_of", "issues", counts[0].alias("inserted"), counts[1].alias("rejected")).persist()
+        added = loads.first_per_key(_after_marks(new, limits), key, _ORDER, count_as=None)
+
+        incomplete = ~loads.all_present(TRANSACTIONS.required) & ~too_long & (F.col("transaction_date") > F.col("mark"))
+        profile = rows.join(limits, "file_number").groupBy("file_number").agg(*quality.defect_aggregates(F.col("as_of")), F.count_if(incomplete).alias("rejected"))
+        found_in = {row["file_number"]: row for row in quality.issues_from_profile(profile, keep=["file_number", "rejected"]).collect()}
+        outcome = []
+        for i, (name, as_of, had, had_rejected) in enumerate(names):
+            rejected, issues = (found_in[i]["rejected"], found_in[i]["issues"]) if i in found_in else (0, None)
+            counts = (adds[i][0] if i in adds else 0, rejected) if had is None else (had, had_rejected)
+            outcome.append((i, name, as_of, issues, *counts, had is None))
+        outcome = small_table(spark, outcome, "file_number long, file_name string, as_of timestamp_ntz, issues string, inserted long, rejected long, loaded_now boolean")
         last = runs.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
         audited = outcome.select(
             (F.col("file_number") + last + 1).cast("int").alias("run_id"),
@@ -83,34 +89,37 @@ def load_backlog(store: TableStore, lines: DataFrame, dag_id: str = LANDING_DAG)
         )
         tables = {
             jobs.LEDGER: added.select(*TRANSACTIONS.file_names, F.col("as_of").alias("loaded_at")),
-            QUARANTINE: _set_aside(store, waiting, rows).join(files.select("file_name", F.col("as_of").alias("quarantined_at")), "file_name"),
-            LOADED: outcome.join(receipts, "file_name", "left_anti").select(F.col("file_name").alias("name"), "inserted", "rejected"),
+            QUARANTINE: _set_aside(store, judged),
+            LOADED: outcome.where("loaded_now").select(F.col("file_name").alias("name"), "inserted", "rejected"),
             FINISHED: outcome.select("file_name"),
             jobs.RUN_LOG: audit.conform_runs(audited),
         }
-        newest = added.agg(F.max("transaction_date")).first()[0]
+        newest = max((latest for _, latest in adds.values()), default=None)
         if newest is None:
             del tables[jobs.LEDGER]
         store.publish_together([(name, APPEND, store.stage(name, table), newest if name == jobs.LEDGER else None) for name, table in tables.items()])
-        for table in (rows, new, added, outcome):
+        for table in (judged, new):
             table.unpersist()
     return store.read(jobs.RUN_LOG).where(F.col("dag_id") == dag_id).select(*RUNS.names)
 
 
-def file_marks(new: DataFrame, start: _dt.datetime, files: int) -> list[_dt.datetime]:
-    """The mark each file is loaded behind, given the rows the ledger could take at all."""
+def file_marks(
+    new: DataFrame, start: _dt.datetime, files: int
+) -> tuple[list[_dt.datetime], dict[int, tuple[int, _dt.datetime]]]:
+    """The mark each file is loaded behind, given the rows the ledger could take at all, and
+    for each file that adds rows their number and latest time."""
     places = new.select(TRANSACTIONS.key, *_ORDER, "transaction_date")
     marks = [start] * files
     while True:
         limits = _per_file(new.sparkSession, list(enumerate(marks)), "file_number long, mark timestamp_ntz")
         added = loads.first_per_key(_after_marks(places, limits), TRANSACTIONS.key, _ORDER, count_as=None)
-        latest = dict(added.groupBy("file_number").agg(F.max("transaction_date")).collect())
+        adds = {number: (n, latest) for number, n, latest in added.groupBy("file_number").agg(F.count("*"), F.max("transaction_date")).collect()}
         corrected, mark = [], start
         for number in range(files):
             corrected.append(mark)
-            mark = max(mark, latest.get(number, mark))
+            mark = max(mark, adds[number][1]) if number in adds else mark
         if corrected == marks:
-            return marks
+            return marks, adds
         marks = corrected
 
 
@@ -120,15 +129,16 @@ def _after_marks(rows: DataFrame, limits: DataFrame) -> DataFrame:
 
 def _per_file(spark, rows: list[tuple], schema: str) -> DataFrame:
     """A table with one row per file, broadcast unless the files are very many."""
-    table = spark.createDataFrame(rows, schema)
+    table = small_table(spark, rows, schema)
     return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
 
 
-def _set_aside(store: TableStore, lines: DataFrame, rows: DataFrame) -> DataFrame:
+def _rows_so_far(store: TableStore, table: str, schema: str) -> DataFrame:
+    return store.read(table) if store.exists(table) else store.spark.createDataFrame([], schema)
+
+
+def _set_aside(store: TableStore, judged: DataFrame) -> DataFrame:
     """Lines that can't be loaded and aren't set aside yet, each with its first reason."""
-    bad = landing.quarantine_bad_lines(lines)
     place = ["file_name", "line_no"]
-    long_rows = rows.where(loads.too_long(TRANSACTIONS, TRANSACTIONS.file_names)).select(*place)
-    long_lines = lines.join(long_rows, place, "left_semi").join(bad, place, "left_anti")
-    bad = bad.unionByName(long_lines.select(*place, F.lit("too_long").alias("reason"), "line"))
-    return bad.join(store.read(QUARANTINE), place, "left_anti") if store.exists(QUARANTINE) else bad
+    bad = judged.where(F.col("reason").isNotNull()).select(*place, "reason", "line", F.col("as_of").alias("quarantined_at"))
+    return bad.join(store.read(QUARANTINE).select(*place), place, "left_anti") if store.exists(QUARANTINE) else bad

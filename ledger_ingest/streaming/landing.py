@@ -76,7 +76,8 @@ def process_files(
     lines = number_split_records(batch)
     if arrivals is not None:
         lines = lines.drop("arrived_at").join(arrivals, "file_name")
-    lines = lines.persist()
+    # Cached rows keep the partitions of their plan: without this, as many as a shuffle has, however few rows there are.
+    lines = lines.coalesce(batch.rdd.getNumPartitions()).persist()
     try:
         files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).orderBy("arrived_at", "file_name").collect()
         if len(files) > 1:

@@ -97,3 +97,10 @@ def test_backlog_equals_the_stream_and_runs_once(spark, scratch_dir):
     for table in ("txn_ledger", "txn_landing_quarantine", "txn_landing_finished", "txn_landing_loaded"):
         columns = one.read(table).columns
         assert plain(store.read(table).select(columns)) == plain(one.read(table))
+
+
+def test_a_backlog_names_its_finished_files_in_one_part_file(spark, scratch_dir):
+    files = {f"f{i}.csv": [ROW.format(id=f"N{i}", account="A", date=START + dt.timedelta(days=i), shop="S")] for i in range(20)}
+    store = open_store(spark, os.path.join(scratch_dir, "store"))
+    runs = load_backlog(store, spark.createDataFrame(landed(files), LINES))
+    assert runs.count() == 20 and len(store.read("txn_landing_finished").inputFiles()) == 1

@@ -3,7 +3,7 @@ the ledger is never shuffled by the load, and no row-at-a-time Python runs."""
 
 from __future__ import annotations
 
-from ledger_ingest.operators import loads
+from ledger_ingest.operators import landing, loads
 from ledger_ingest.plans import reports
 from ledger_ingest.schema import TRANSACTIONS
 
@@ -41,3 +41,12 @@ def test_quality_report_reads_five_columns_in_one_pass(spark, capsys):
     assert sum(1 for line in text.splitlines() if line.startswith("(") and "Scan parquet" in line) == 1
     assert "ReadSchema: struct<transaction_id:string,account_id:string,transaction_date:timestamp_ntz," \
            "amount:decimal(12,2),transaction_type:string>" in text
+
+
+def test_bad_lines_are_split_once_and_not_for_each_column(spark, capsys):
+    lines = spark.createDataFrame([("a.csv", 1, "transaction_id"), ("a.csv", 2, "T1")], "file_name string, line_no long, line string")
+    for found in (landing.quarantine_bad_lines(lines), landing.loadable_rows(lines)):
+        capsys.readouterr()
+        found.explain("extended")
+        optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert optimized.count("regexp_extract_all") == 1
